@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators import new_rows
 from civiclake.plans import silver
+from civiclake.plans import sqltext as _q
 from civiclake.plans.validation import quarantine
 from civiclake.schemas import FACT_SCHEMA
 from civiclake.session import new_work_folder
@@ -203,3 +204,120 @@ def silver_incremental_build_job(spark: SparkSession, folder: str) -> DataFrame:
     publish_summary(wh)
     rows = [(t, wh.rows_in_load(t, load_id)) for t in silver.SILVER_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_added long")
+
+
+# --- DuckDB reference queries (tests compare the jobs above with them) -----
+
+def _label_dimension_sql(column: str, key: str) -> str:
+    return f"""
+    select {_q.md5('description')} as {key}, description
+    from (select distinct {_q.dim_label(column)} as description from permit_records)
+    """
+
+
+def _token_dimension_sql(column: str, key: str) -> str:
+    return f"""
+    select {_q.md5('description')} as {key}, description
+    from (select distinct unnest({_q.tokens(column)}) as description from permit_records)
+    """
+
+
+def _bridge_sql(column: str, key: str) -> str:
+    return f"""
+    select {_q.pair_key('id_permit', _q.md5('token'))} as id, id_permit, {_q.md5('token')} as {key}
+    from (select distinct permitnumber as id_permit, unnest({_q.tokens(column)}) as token from permit_records)
+    """
+
+
+DIM_WORK_TYPE_SQL = _label_dimension_sql("typeofwork", "id_work_type")
+DIM_PERMIT_CATEGORY_SQL = _label_dimension_sql("permitcategory", "id_permit_category")
+DIM_GEO_LOCAL_AREA_SQL = _label_dimension_sql("geolocalarea", "id_geo_local_area")
+DIM_PROPERTY_USE_SQL = _token_dimension_sql("propertyuse", "id_property_use")
+DIM_USE_CATEGORY_SQL = _token_dimension_sql("specificusecategory", "id_use_category")
+DIM_PERMITS_PROPERTY_USE_SQL = _bridge_sql("propertyuse", "id_property_use")
+DIM_PERMITS_USE_CATEGORY_SQL = _bridge_sql("specificusecategory", "id_use_category")
+
+_APPLICANT_CTE = f"""
+    select {_q.md5('description')} as id_applicant, description, address from (
+      select case when n is null or n = '' then 'Unknown' else n end as description,
+             coalesce({_q.clean_label('applicantaddress')}, 'Unknown') as address
+      from (
+        select {_q.party_name('applicant')} as n, applicantaddress,
+          row_number() over (partition by {_q.party_name('applicant')}
+            order by case when applicantaddress is not null and applicantaddress <> '' then 0 else 1 end,
+                     issuedate desc nulls first, _batch_id, _seq) as rn
+        from permit_records
+      ) where rn = 1
+    )
+"""
+_CONTRACTOR_CTE = f"""
+    select distinct {_q.md5('description')} as id_building_contractor, description, address from (
+      select coalesce({_q.clean_label('buildingcontractor')}, 'Unknown') as description,
+             coalesce({_q.clean_label('buildingcontractoraddress')}, 'Unknown') as address
+      from (
+        select buildingcontractor, buildingcontractoraddress,
+          row_number() over (partition by buildingcontractor
+            order by case when buildingcontractoraddress is not null and trim(buildingcontractoraddress, ' ') <> '' then 0 else 1 end,
+                     issuedate desc nulls first, _batch_id, _seq) as rn
+        from permit_records
+      ) where rn = 1
+    )
+"""
+DIM_APPLICANT_SQL = _APPLICANT_CTE
+DIM_BUILDING_CONTRACTORS_SQL = _CONTRACTOR_CTE
+
+
+def _label_key_sql(column: str) -> str:
+    lk = _q.lookup_label(column)
+    return f"case when {lk} <> '' then md5({lk}) end"
+
+
+FACT_BUILDING_PERMITS_SQL = f"""
+with cur as ({_q.current_permits(where_permit_not_null=False)}),
+app as ({_APPLICANT_CTE}),
+con as ({_CONTRACTOR_CTE}),
+f as (
+  select permitnumber as id_permit,
+         {_q.parse_date('permitnumbercreateddate')} as created_at_date,
+         issue_date, cast(projectvalue as double) as project_value,
+         coalesce(address, 'Unknown') as address, coalesce(projectdescription, 'Unknown') as description,
+         geom, geo_point_2d,
+         {_label_key_sql('typeofwork')} as id_work_type,
+         {_label_key_sql('permitcategory')} as id_permit_category,
+         case when {_q.party_name('applicant')} is null or {_q.party_name('applicant')} = '' then 'Unknown'
+              else {_q.party_name('applicant')} end as applicant,
+         coalesce({_q.clean_label('buildingcontractor')}, 'Unknown') as contractor,
+         {_label_key_sql('geolocalarea')} as id_geo_local_area
+  from cur
+)
+select f.id_permit, f.created_at_date, f.issue_date, f.project_value, f.address, f.description,
+       f.geom, f.geo_point_2d, f.id_work_type, f.id_permit_category, app.id_applicant,
+       con.id_building_contractor, f.id_geo_local_area
+from f
+left join app on app.description = f.applicant
+left join con on con.description = f.contractor
+"""
+
+MONTHLY_PERMITS_SUMMARY_SQL = f"""
+with fact as ({FACT_BUILDING_PERMITS_SQL}),
+dwt as ({DIM_WORK_TYPE_SQL}),
+dga as ({DIM_GEO_LOCAL_AREA_SQL}),
+bpu as ({DIM_PERMITS_PROPERTY_USE_SQL}),
+dpu as ({DIM_PROPERTY_USE_SQL}),
+buc as ({DIM_PERMITS_USE_CATEGORY_SQL}),
+duc as ({DIM_USE_CATEGORY_SQL}),
+u as (
+  select fact.id_permit, cast(date_trunc('month', fact.issue_date) as date) as issue_month,
+         dwt.description as work_type, dga.description as local_area, fact.project_value
+  from fact left join dwt using (id_work_type) left join dga using (id_geo_local_area)
+),
+pu as (select bpu.id_permit, string_agg(description, ', ' order by lower(description), description desc) as property_use
+       from bpu left join dpu using (id_property_use) group by 1),
+uc as (select buc.id_permit, string_agg(description, ', ' order by lower(description), description desc) as use_category
+       from buc left join duc using (id_use_category) group by 1)
+select issue_month, work_type, property_use, use_category, local_area,
+       cast(count(*) as bigint) as issue_permits, sum(project_value) as total_project_value,
+       avg(project_value) as avg_project_value
+from u left join pu using (id_permit) left join uc using (id_permit)
+group by all
+"""

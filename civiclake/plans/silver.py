@@ -63,7 +63,8 @@ NATURAL_KEYS = {
 
 # Version order of one permit: latest issue date first, an undated version
 # counting as latest; ties to the earliest load and position.
-LATEST_FIRST = [F.col("issue_date").desc_nulls_first(), F.col("_batch_id").asc(), F.col("_seq").asc()]
+def latest_first() -> list[Column]:
+    return [F.col("issue_date").desc_nulls_first(), F.col("_batch_id").asc(), F.col("_seq").asc()]
 
 
 def label_dimension(bronze: DataFrame, column: str, key: str) -> DataFrame:
@@ -174,7 +175,7 @@ def current_versions(bronze: DataFrame) -> DataFrame:
     version counting as latest, ties to the earliest load and position.
     Adds the typed issue_date column."""
     typed = valid_rows(bronze).withColumn("issue_date", parse_date_text("issuedate"))
-    return first_per_group(typed, ["permitnumber"], LATEST_FIRST)
+    return first_per_group(typed, ["permitnumber"], latest_first())
 
 
 def _label_key(column: str) -> Column:
