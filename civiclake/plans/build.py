@@ -27,7 +27,9 @@ QUARANTINE_TABLE = "quarantine_permit_records"
 
 
 def new_load_id() -> str:
-    return uuid.uuid4().hex[:16]
+    """A fresh load id; it starts with a letter so the load folder's name is
+    always read back as text."""
+    return "load" + uuid.uuid4().hex[:16]
 
 
 def build_silver(wh: Warehouse, bronze: DataFrame, load_id: str) -> dict[str, str]:
@@ -40,13 +42,13 @@ def build_silver(wh: Warehouse, bronze: DataFrame, load_id: str) -> dict[str, st
     candidates = silver.full_build(bronze)
     written: dict[str, str] = {}
     for table in silver.DIMENSION_TABLES + list(silver.BRIDGES):
-        stored = wh.table(table)
+        stored = wh.table(table, exclude_load=load_id)
         rows = candidates[table]
         if stored is not None:
             rows = new_rows(rows, stored, silver.NATURAL_KEYS[table], null_safe=False)
         written[table] = wh.append(table, rows, load_id)
     fact = silver.fact_candidates(silver.current_versions(bronze))
-    stored_fact = wh.table("fact_building_permits", FACT_SCHEMA)
+    stored_fact = wh.table("fact_building_permits", FACT_SCHEMA, exclude_load=load_id)
     if stored_fact is not None:
         fact = new_rows(fact, stored_fact, ["id_permit"], null_safe=True)
     fact = silver.resolve_party_keys(fact, wh.table("dim_applicant"), wh.table("dim_building_contractors"))

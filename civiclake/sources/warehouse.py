@@ -78,12 +78,15 @@ class Warehouse:
         )
 
     # -- silver tables -----------------------------------------------------
-    def _own_silver(self, table: str, schema: StructType | None) -> DataFrame | None:
+    def _own_silver(self, table: str, schema: StructType | None, exclude_load: str | None = None) -> DataFrame | None:
         try:
-            reader = self.spark.read
-            df = reader.parquet(self.silver_path(table))
+            df = self.spark.read.option("basePath", self.silver_path(table)).parquet(self.silver_path(table))
         except AnalysisException:
             return None
+        if LOAD_COLUMN not in df.columns:
+            return None
+        if exclude_load is not None:
+            df = df.where(F.col(LOAD_COLUMN).cast("string") != F.lit(exclude_load))
         cols = [c for c in df.columns if c != LOAD_COLUMN]
         if schema is not None:
             cols = [f.name for f in schema.fields]
@@ -92,15 +95,21 @@ class Warehouse:
     def has_table(self, table: str) -> bool:
         return table in self.seeds or self._own_silver(table, None) is not None
 
-    def table(self, table: str, schema: StructType | None = None) -> DataFrame | None:
+    def table(self, table: str, schema: StructType | None = None, exclude_load: str | None = None) -> DataFrame | None:
         """Seed rows plus every load's rows; None when the table does not
-        exist yet."""
-        own = self._own_silver(table, schema)
+        exist yet.  exclude_load hides one load's rows, so a load that is
+        re-run after a crash compares its candidates only with what other
+        loads stored and rewrites its own rows whole."""
+        own = self._own_silver(table, schema, exclude_load)
         seed = self.seeds.get(table)
         if seed is not None and own is not None:
             return seed.unionByName(own.select(*seed.columns))
         return own if own is not None else seed
 
+    def table_without_seed(self, table: str, schema: StructType | None = None) -> DataFrame | None:
+        """Only the rows this warehouse's own loads wrote."""
+        return self._own_silver(table, schema)
+
     def append(self, table: str, rows: DataFrame, load_id: str) -> str:
         """Write rows as load `load_id` of the table (replacing an earlier
         attempt of the same load).  Returns the folder written."""
@@ -108,6 +117,12 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(path)
         return path
 
+    def load_rows(self, table: str, load_id: str, schema: StructType | None = None) -> DataFrame:
+        """The rows one load wrote to a table."""
+        path = f"{self.silver_path(table)}/{LOAD_COLUMN}={load_id}"
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
+
     def rows_in_load(self, table: str, load_id: str) -> int:
         path = f"{self.silver_path(table)}/{LOAD_COLUMN}={load_id}"
         try:
@@ -116,6 +131,10 @@ class Warehouse:
             return 0
 
     # -- control -----------------------------------------------------------
+    def own_bronze(self) -> DataFrame | None:
+        """The batches this warehouse loaded itself."""
+        return self._own_bronze()
+
     def loaded_runs(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.control_path("loaded_runs"))
