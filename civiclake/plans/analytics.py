@@ -18,6 +18,7 @@ from civiclake.functions import (
 from civiclake.operators import top_k, top_k_per_group
 from civiclake.operators.components import connected_components
 from civiclake.plans import silver
+from civiclake.plans import sqltext as _q
 from civiclake.sources.tables import read_permit_records
 
 UNKNOWN = "Unknown"
@@ -306,3 +307,129 @@ def contractor_alias_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select("node", "component").distinct().join(per_group, "component").select(
         F.col("node").alias("raw_name"), "group_name", "group_size"
     )
+
+
+# --- DuckDB reference queries ------------------------------------------------
+
+_CUR = f"cur as ({_q.current_permits()})"
+
+ISSUE_LAG_STATS_SQL = f"""
+with {_CUR},
+l as (select cast(year(issue_date) as int) as issue_year, {_q.dim_label('typeofwork')} as work_type,
+             cast(issue_date - {_q.parse_date('permitnumbercreateddate')} as bigint) as lag
+      from cur where issue_date is not null and {_q.parse_date('permitnumbercreateddate')} is not null),
+r as (select *, row_number() over (partition by issue_year, work_type order by lag) as k,
+             count(*) over (partition by issue_year, work_type) as n from l)
+select issue_year, work_type, count(*) as permits, avg(lag) as mean_lag,
+       cast(min(case when 2 * k >= n then lag end) as int) as median_lag, cast(max(lag) as int) as max_lag
+from r group by 1, 2
+"""
+
+YEARLY_AREA_SUMMARY_SQL = f"""
+with {_CUR},
+a as (select cast(year(issue_date) as int) as issue_year, {_q.dim_label('geolocalarea')} as local_area,
+             count(*) as permits, sum(projectvalue) as total_value, avg(projectvalue) as mean_value
+      from cur where issue_date is not null group by 1, 2)
+select *, permits / sum(permits) over (partition by issue_year) as share from a
+"""
+
+ROLLING_TWELVE_MONTH_VALUE_SQL = f"""
+with {_CUR},
+m as (select {_q.dim_label('geolocalarea')} as local_area, cast(date_trunc('month', issue_date) as date) as issue_month,
+             count(*) as month_permits, coalesce(sum(projectvalue), 0) as month_value
+      from cur where issue_date is not null group by 1, 2)
+select *, sum(month_value) over (partition by local_area order by issue_month
+                                 range between interval 11 month preceding and current row) as value_12m
+from m
+"""
+
+MONTH_OVER_MONTH_PERMITS_SQL = f"""
+with {_CUR},
+c as (select cast(date_trunc('month', issue_date) as date) as issue_month, count(*) as permits
+      from cur where issue_date is not null group by 1),
+s as (select cast(unnest(generate_series((select min(issue_month) from c), (select max(issue_month) from c), interval 1 month)) as date) as issue_month),
+x as (select s.issue_month, coalesce(c.permits, 0) as permits from s left join c using (issue_month))
+select issue_month, permits, permits - lag(permits) over w as change,
+       case when lag(permits) over w <> 0 then (permits - lag(permits) over w) / lag(permits) over w end as pct_change
+from x window w as (order by issue_month)
+"""
+
+TOP_CONTRACTORS_BY_VALUE_SQL = f"""
+with {_CUR},
+t as (select cast(year(issue_date) as int) as issue_year, {_q.clean_label('buildingcontractor')} as contractor,
+             coalesce(sum(projectvalue), 0) as total_value, count(*) as permits
+      from cur where issue_date is not null
+        and {_q.clean_label('buildingcontractor')} is not null and {_q.clean_label('buildingcontractor')} <> ''
+      group by 1, 2)
+select issue_year, cast(rank as int) as rank, contractor, total_value, permits from (
+  select *, row_number() over (partition by issue_year order by total_value desc, contractor) as rank from t
+) where rank <= 10
+"""
+
+TOP_APPLICANTS_BY_COUNT_SQL = f"""
+with {_CUR},
+t as (select {_q.party_name('applicant')} as applicant, count(*) as permits, coalesce(sum(projectvalue), 0) as total_value
+      from cur group by 1)
+select cast(rank as int) as rank, applicant, permits, total_value from (
+  select *, row_number() over (order by permits desc, applicant) as rank from t
+  where applicant is not null and applicant <> '' and applicant <> 'Unknown'
+) where rank <= 20
+"""
+
+PROPERTY_USE_PAIRS_SQL = f"""
+with {_CUR},
+t as (select distinct permitnumber, unnest({_q.tokens('propertyuse')}) as token from cur),
+u as (select * from t where token <> '')
+select a.token as token_a, b.token as token_b, count(*) as permits
+from u a join u b on a.permitnumber = b.permitnumber and a.token < b.token
+group by 1, 2
+"""
+
+CONTRACTOR_MONTHLY_ACTIVITY_SQL = f"""
+with {_CUR}
+select {_q.clean_label('buildingcontractor')} as contractor, cast(date_trunc('month', issue_date) as date) as issue_month,
+       count(*) as permits, sum(projectvalue) as total_value
+from cur where issue_date is not null
+  and {_q.clean_label('buildingcontractor')} is not null and {_q.clean_label('buildingcontractor')} <> ''
+group by 1, 2
+"""
+
+APPLICANT_CONTRACTOR_PAIRS_SQL = f"""
+with {_CUR},
+n as (select {_q.party_name('applicant')} as applicant, {_q.clean_label('buildingcontractor')} as contractor, issue_date from cur)
+select applicant, contractor, count(*) as permits, min(issue_date) as first_issue from n
+where applicant is not null and applicant <> '' and applicant <> 'Unknown'
+  and contractor is not null and contractor <> '' and contractor <> 'Unknown'
+group by 1, 2
+"""
+
+USE_CATEGORY_YEARLY_COUNTS_SQL = f"""
+with {_CUR},
+t as (select distinct permitnumber, cast(year(issue_date) as int) as issue_year,
+             unnest({_q.tokens('specificusecategory')}) as use_category
+      from cur where issue_date is not null)
+select issue_year, use_category, count(*) as permits from t where use_category <> '' group by 1, 2
+"""
+
+HIGH_VALUE_PERMITS_PER_AREA_SQL = f"""
+with {_CUR}
+select local_area, cast(rank as int) as rank, permitnumber, project_value from (
+  select {_q.dim_label('geolocalarea')} as local_area, permitnumber, projectvalue as project_value,
+         row_number() over (partition by {_q.dim_label('geolocalarea')} order by projectvalue desc, permitnumber) as rank
+  from cur where projectvalue is not null
+) where rank <= 5
+"""
+
+PERMIT_POINT_GRID_SQL = f"""
+with {_CUR},
+p as (select projectvalue, cast(geo_point_2d as json) as g from cur
+      where geo_point_2d is not null and {_q.valid_json('geo_point_2d')})
+select cast(floor(cast(g->>'$.lon' as double) * 100) as bigint) as cell_x,
+       cast(floor(cast(g->>'$.lat' as double) * 100) as bigint) as cell_y,
+       count(*) as permits, sum(projectvalue) as total_value
+from p
+where json_type(g) = 'OBJECT'
+  and json_type(g, '$.lon') in ('DOUBLE', 'BIGINT', 'UBIGINT')
+  and json_type(g, '$.lat') in ('DOUBLE', 'BIGINT', 'UBIGINT')
+group by 1, 2
+"""

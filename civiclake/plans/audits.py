@@ -25,6 +25,10 @@ from civiclake.functions import (
 )
 from civiclake.operators import first_per_group, new_rows
 from civiclake.plans import silver
+from civiclake.plans import sqltext as _q
+from civiclake.plans.build import DIM_APPLICANT_SQL as _APP
+from civiclake.plans.build import DIM_BUILDING_CONTRACTORS_SQL as _CON
+from civiclake.plans.build import FACT_BUILDING_PERMITS_SQL as _FACT
 from civiclake.plans.build import QUARANTINE_TABLE, new_load_id, stored_label_seeds
 from civiclake.plans.validation import cast_failures, quarantine, valid_rows
 from civiclake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SOURCE_COLUMNS
@@ -494,3 +498,251 @@ def ordered_use_lists_job(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.groupBy("permitnumber").agg(
         sorted_list_text("pu").alias("property_use"), sorted_list_text("uc").alias("use_category")
     )
+
+
+# --- DuckDB reference queries ------------------------------------------------
+
+BRONZE_COMPACTION_SQL = """
+select * exclude (k) from (select *, row_number() over (partition by _batch_id, _seq) as k from permit_records) where k = 1
+"""
+
+DUPLICATE_BRONZE_ROWS_SQL = """
+with c as (select _batch_id, _seq, count(*) as n from permit_records group by 1, 2)
+select _batch_id, max(n) as copies, cast(sum(n) as bigint) as rows, cast(sum(n) - count(*) as bigint) as extra_rows
+from c group by 1 having max(n) > 1
+"""
+
+PERMIT_REVISION_HISTORY_SQL = """
+with d as (select * exclude (k) from (
+  select permitnumber, _batch_id, _seq, issuedate, projectvalue,
+         row_number() over (partition by _batch_id, _seq) as k
+  from permit_records where permitnumber is not null) where k = 1)
+select permitnumber, cast(row_number() over w as int) as version_no, _batch_id, _seq, issuedate, projectvalue,
+       lead(_batch_id) over w as next_batch_id, lead(_batch_id) over w is null as is_current,
+       case when row_number() over w = 1 then false
+            else projectvalue is distinct from lag(projectvalue) over w end as value_changed
+from d window w as (partition by permitnumber order by _batch_id, _seq)
+"""
+
+APPLICANT_ADDRESS_HISTORY_SQL = f"""
+select n as clean_name, a as address, min(_batch_id) as first_batch_id, max(_batch_id) as last_batch_id,
+       count(*) as n_rows, count(distinct permitnumber) as n_permits
+from (select {_q.party_name('applicant')} as n, {_q.clean_label('applicantaddress')} as a, _batch_id, permitnumber
+      from permit_records)
+where n is not null and n <> '' and a is not null and a <> ''
+group by 1, 2
+"""
+
+_NUMERIC_SOURCE = {"permitelapseddays", "projectvalue"}
+BRONZE_QUALITY_PROFILE_SQL = "\nunion all\n".join(
+    f"""select _batch_id, '{c}' as column_name, count(*) as n_rows, count(*) - count({c}) as n_null,
+       {'cast(0 as bigint)' if c in _NUMERIC_SOURCE else f"cast(count(*) filter (where trim({c}, ' ') = '') as bigint)"} as n_blank
+from permit_records group by _batch_id"""
+    for c in SOURCE_COLUMNS
+)
+
+RUN_RECONCILIATION_SQL = """
+with s as (
+  select batch_id, count(*) as success_runs,
+         first(n_records order by triggered_at desc, run_id desc) as reported
+  from load_runs where status = 'success' group by 1
+),
+b as (select _batch_id as batch_id, count(*) as stored_rows, count(distinct _seq) as distinct_rows
+      from permit_records group by 1)
+select s.batch_id, success_runs, reported, coalesce(stored_rows, 0) as stored_rows,
+       coalesce(distinct_rows, 0) as distinct_rows, reported = coalesce(distinct_rows, 0) as matches
+from s left join b using (batch_id)
+"""
+
+MISSING_LOAD_DAYS_SQL = """
+with r as (select *, cast(logical_day as date) as d from load_runs),
+cal as (select cast(unnest(generate_series((select min(d) from r), (select max(d) from r), interval 1 day)) as date) as day),
+pd as (select d, count(*) as attempts, first(status order by triggered_at desc, run_id desc) as last_status,
+              bool_or(status in ('success', 'skipped')) as done
+       from r group by d)
+select cal.day, coalesce(pd.attempts, 0) as attempts, pd.last_status
+from cal left join pd on pd.d = cal.day where not coalesce(pd.done, false)
+"""
+
+LATE_ARRIVING_BATCHES_SQL = f"""
+with s as (select *, row_number() over (partition by batch_id order by triggered_at, run_id) as k
+           from load_runs where status = 'success'),
+f as (select batch_id, logical_day,
+             cast(cast(timezone('America/Vancouver', triggered_at) as date) - cast(logical_day as date) as int) as delay_days
+      from s where k = 1),
+b as (select _batch_id, count(distinct _seq) as records,
+             min(case when {_q.parse_iso('issuedate')} is not null then issuedate end) as min_issuedate
+      from permit_records group by 1)
+select f.batch_id, f.logical_day, f.delay_days, coalesce(b.records, 0) as records, b.min_issuedate
+from f left join b on b._batch_id = f.batch_id where f.delay_days > 1
+"""
+
+PREVIOUS_LOCAL_DAY_SQL = """
+select run_id, triggered_at, cast(timezone('America/Vancouver', triggered_at) as date) as local_day,
+       strftime(cast(timezone('America/Vancouver', triggered_at) as date) - 1, '%Y-%m-%d') as previous_day,
+       strftime(cast(timezone('America/Vancouver', triggered_at) as date) - 1, '%Y-%m-%d') = logical_day as on_schedule
+from load_runs
+"""
+
+
+def _bad(c: str) -> str:
+    return f"not {_q.valid_date(c)}" if c in ("permitnumbercreateddate", "issuedate") else f"not {_q.valid_json(c)}"
+
+
+_CHECKED = ["geo_point_2d", "geom", "issuedate", "permitnumbercreateddate"]
+
+BRONZE_CAST_CHECK_SQL = "select distinct * from (\n" + "\nunion all\n".join(
+    f"select _batch_id, _seq, '{c}' as column_name, {c} as raw_value from permit_records where {_bad(c)}" for c in _CHECKED
+) + "\n)"
+
+INVALID_RECORD_QUARANTINE_SQL = f"""
+select _batch_id, _seq, permitnumber, reasons from (
+  select _batch_id, _seq, permitnumber,
+         list_filter([{', '.join(f"case when {_bad(c)} then '{c}' end" for c in _CHECKED)}], lambda x: x is not null) as reasons,
+         row_number() over (partition by _batch_id, _seq) as k
+  from permit_records
+) where k = 1 and len(reasons) > 0
+"""
+
+LABEL_CLEANING_SQL = "\nunion all\n".join(
+    f"""select '{c}' as column_name, {c} as raw_value, {_q.dim_label(c)} as label, {_q.lookup_label(c)} as lookup_label,
+       count(*) as n_rows from permit_records group by {c}"""
+    for c in LABEL_COLUMNS
+)
+
+CLEAN_PARTY_NAMES_SQL = f"""
+select 'applicant' as role, applicant as raw_name,
+       case when {_q.party_name('applicant')} is null or {_q.party_name('applicant')} = '' then 'Unknown'
+            else {_q.party_name('applicant')} end as clean_name,
+       count(*) as n_rows
+from permit_records group by applicant
+union all
+select 'contractor', buildingcontractor, {_q.lookup_label('buildingcontractor')}, count(*)
+from permit_records group by buildingcontractor
+"""
+
+LABEL_SPELLING_VARIANTS_SQL = (
+    "with raw as (\n"
+    + "\nunion all\n".join(
+        f"select '{c}' as column_name, {c} as raw_value, count(*) as n from permit_records group by {c}" for c in LABEL_COLUMNS
+    )
+    + f"""
+)
+select column_name, label, count(*) as spellings, cast(sum(n) as bigint) as n_rows,
+       first(raw_value order by n desc, raw_value) filter (where raw_value is not null) as top_spelling
+from (select *, {_q.dim_label('raw_value')} as label from raw)
+group by column_name, label
+"""
+)
+
+PROPERTY_USE_TOKENS_SQL = f"""
+select _batch_id, _seq, list_name, cast(pos as int) as position, token from (
+  select _batch_id, _seq, 'propertyuse' as list_name, unnest({_q.tokens('propertyuse')}) as token,
+         generate_subscripts({_q.tokens('propertyuse')}, 1) as pos from permit_records
+  union all
+  select _batch_id, _seq, 'specificusecategory', unnest({_q.tokens('specificusecategory')}),
+         generate_subscripts({_q.tokens('specificusecategory')}, 1) from permit_records
+)
+"""
+
+NEW_PERMIT_KEYS_SQL = """
+select permitnumber, count(*) as n_rows, min(_batch_id) as first_batch_id
+from permit_records p
+where not exists (select 1 from stored_permits s where s.id_permit is not distinct from p.permitnumber)
+group by permitnumber
+"""
+
+NEW_DIMENSION_LABELS_SQL = "\nunion all\n".join(
+    [
+        f"""select '{name}' as dimension, description, md5(description) as id
+from (select distinct {_q.dim_label(col)} as description from permit_records) c
+where not exists (select 1 from stored_labels l where l.dimension = '{name}' and l.description = c.description)"""
+        for col, name in (("typeofwork", "work_type"), ("permitcategory", "permit_category"), ("geolocalarea", "geo_local_area"))
+    ]
+    + [
+        f"""select '{name}' as dimension, description, md5(description) as id
+from (select distinct unnest({_q.tokens(col)}) as description from permit_records) c
+where not exists (select 1 from stored_labels l where l.dimension = '{name}' and l.description = c.description)"""
+        for col, name in (("propertyuse", "property_use"), ("specificusecategory", "use_category"))
+    ]
+)
+
+ORPHAN_FOREIGN_KEYS_SQL = """
+select dimension, key, count(*) as n_rows from (
+  select 'work_type' as dimension, id_work_type as key from stored_permits
+  union all select 'permit_category', id_permit_category from stored_permits
+  union all select 'geo_local_area', id_geo_local_area from stored_permits
+) k
+where key is not null
+  and not exists (select 1 from stored_labels l where l.dimension = k.dimension and l.id = k.key)
+group by 1, 2
+"""
+
+STALE_STORED_PERMITS_SQL = f"""
+with cur as ({_q.current_permits()}),
+s as (select distinct id_permit, issue_date, project_value from stored_permits where id_permit is not null)
+select s.id_permit, s.issue_date as stored_issue_date, c.issue_date as latest_issue_date,
+       s.project_value as stored_value, c.projectvalue as latest_value
+from s join cur c on c.permitnumber = s.id_permit
+where s.issue_date is distinct from c.issue_date or s.project_value is distinct from c.projectvalue
+"""
+
+DIMENSION_KEY_COLLISIONS_SQL = f"""
+with app as ({_APP}), con as ({_CON}), fact as ({_FACT}),
+a as (select id_applicant as key, min(description) as description, count(*) as n_rows,
+             count(distinct address) as n_addresses from app group by 1 having count(*) > 1),
+c as (select id_building_contractor as key, min(description) as description, count(*) as n_rows,
+             count(distinct address) as n_addresses from con group by 1 having count(*) > 1),
+fa as (select id_applicant as key, count(distinct id_permit) + max(case when id_permit is null then 1 else 0 end) as fp
+       from fact group by 1),
+fc as (select id_building_contractor as key, count(distinct id_permit) + max(case when id_permit is null then 1 else 0 end) as fp
+       from fact group by 1)
+select 'applicant' as dimension, a.key, a.description, a.n_rows, a.n_addresses, coalesce(fa.fp, 0) as fact_permits
+from a left join fa using (key)
+union all
+select 'contractor', c.key, c.description, c.n_rows, c.n_addresses, coalesce(fc.fp, 0) from c left join fc using (key)
+"""
+
+ISSUE_DAY_FILTER_SQL = f"""
+select permitnumber, issuedate, projectvalue, _batch_id, _seq from permit_records
+where issuedate = (select max(issuedate) from permit_records where {_q.parse_iso('issuedate')} is not null)
+"""
+
+LATEST_PERMIT_VERSION_SQL = f"""
+with v as (select *, {_q.parse_date('issuedate')} as d from permit_records where {_q.valid_row()}),
+r as (select *, row_number() over (partition by permitnumber order by d desc nulls first, _batch_id, _seq) as k,
+             count(*) over (partition by permitnumber) as versions
+      from v),
+b as (select permitnumber, count(distinct _batch_id) as distinct_batches from v group by 1)
+select r.permitnumber, r._batch_id, r._seq, r.d as issue_date, r.versions, b.distinct_batches
+from r join b on b.permitnumber is not distinct from r.permitnumber where r.k = 1
+"""
+
+BEST_APPLICANT_RECORD_SQL = f"""
+select n as clean_name, _batch_id, _seq, applicantaddress as raw_address from (
+  select {_q.party_name('applicant')} as n, _batch_id, _seq, applicantaddress,
+         row_number() over (partition by {_q.party_name('applicant')}
+           order by case when applicantaddress is not null and applicantaddress <> '' then 0 else 1 end,
+                    issuedate desc nulls first, _batch_id, _seq) as k
+  from permit_records) where k = 1
+"""
+
+BEST_CONTRACTOR_RECORD_SQL = """
+select buildingcontractor as raw_name, _batch_id, _seq, buildingcontractoraddress as raw_address from (
+  select *, row_number() over (partition by buildingcontractor
+           order by case when buildingcontractoraddress is not null and trim(buildingcontractoraddress, ' ') <> '' then 0 else 1 end,
+                    issuedate desc nulls first, _batch_id, _seq) as k
+  from permit_records) where k = 1
+"""
+
+ORDERED_USE_LISTS_SQL = f"""
+with p as (
+  select distinct permitnumber, 0 as l, unnest({_q.tokens('propertyuse')}) as t from permit_records where permitnumber is not null
+  union
+  select distinct permitnumber, 1, unnest({_q.tokens('specificusecategory')}) from permit_records where permitnumber is not null
+)
+select permitnumber,
+       string_agg(t, ', ' order by lower(t), t desc) filter (where l = 0) as property_use,
+       string_agg(t, ', ' order by lower(t), t desc) filter (where l = 1) as use_category
+from p group by permitnumber
+"""

@@ -216,3 +216,90 @@ def archive_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
     archive.write_day_archive(archive_records(landed, runs), target)
     day_batches = pages.loadable_runs(pages.scanned_pages(landed), runs)
     return restore_batches(spark, target, day_batches)
+
+
+# --- DuckDB reference queries ------------------------------------------------
+
+_SCAN_CTE = """
+  scan as (
+    select f.*, coalesce(f.page_offset = s.stop_at, false) as is_final from (
+      select * exclude (rn),
+             (http_status <> 200 or results is null or len(results) = 0) as fin
+      from (select *, row_number() over (partition by run_id, page_offset order by fetched_at, page_id) as rn
+            from permit_pages) where rn = 1
+    ) f join (
+      select run_id, min(case when http_status <> 200 or results is null or len(results) = 0 then page_offset end) as stop_at
+      from (select *, row_number() over (partition by run_id, page_offset order by fetched_at, page_id) as rn
+            from permit_pages) where rn = 1 group by run_id
+    ) s using (run_id)
+    where s.stop_at is null or f.page_offset <= s.stop_at
+  )
+"""
+
+PAGED_RUN_SCAN_SQL = f"""
+with {_SCAN_CTE}
+select run_id, page_offset, page_id, http_status, cast(coalesce(len(results), 0) as int) as n_records, is_final
+from scan
+"""
+
+FLATTEN_PAGES_SQL = """
+select page_id, run_id, cast(position as int) as position, page_offset + position as seq,
+       r.permitnumber, r.issuedate, r.projectvalue, r.applicant, r.propertyuse, r.geo_point_2d
+from (select page_id, run_id, page_offset, unnest(results) as r, generate_subscripts(results, 1) - 1 as position
+      from permit_pages)
+"""
+
+DEDUP_KEEP_FIRST_SQL = f"""
+with {_SCAN_CTE},
+recs as (
+  select run_id, page_offset + pos as seq, r.permitnumber as permitnumber
+  from (select run_id, page_offset, unnest(results) as r, generate_subscripts(results, 1) - 1 as pos
+        from scan where not is_final)
+)
+select run_id, permitnumber, min(seq) as seq, count(*) as n_seen from recs group by run_id, permitnumber
+"""
+
+EMPTY_RUNS_SQL = f"""
+with {_SCAN_CTE},
+firsts as (select * from (select *, row_number() over (partition by run_id order by page_offset) as k from scan)
+           where k = 1 and is_final)
+select f.run_id, l.batch_id, l.logical_day, case when f.http_status = 200 then 'empty' else 'failed' end as reason
+from firsts f left join load_runs l using (run_id)
+"""
+
+PAGE_SEQUENCE_CHECK_SQL = """
+with pr as (
+  select run_id, count(*) as n_pages, count(distinct page_offset) as d,
+         bool_or(http_status <> 200 or results is null or len(results) = 0) as has_final, max(page_offset) as mx
+  from permit_pages group by run_id
+),
+fc as (select * from (select *, row_number() over (partition by run_id, page_offset order by fetched_at, page_id) as rn
+                      from permit_pages) where rn = 1),
+gaps as (
+  select g.run_id, min(g.m) as first_gap
+  from (select run_id, unnest(range(0, mx, 100)) as m from pr) g
+  where not exists (select 1 from fc where fc.run_id = g.run_id and fc.page_offset = g.m)
+  group by g.run_id
+),
+rec as (
+  select run_id, count(*) as records,
+         count(distinct r.permitnumber) + max(case when r.permitnumber is null then 1 else 0 end) as dp
+  from (select run_id, unnest(results) as r from fc) group by run_id
+)
+select pr.run_id, pr.n_pages, pr.n_pages - pr.d as repeated_pages, gaps.first_gap, pr.has_final,
+       coalesce(rec.records, 0) as records, coalesce(rec.records - rec.dp, 0) as repeated_records
+from pr left join gaps using (run_id) left join rec using (run_id)
+"""
+
+RESUME_STOPPED_RUNS_SQL = """
+with st as (select * from (select *, row_number() over (partition by batch_id order by attempt desc, run_id desc) as k
+                           from load_runs where status = 'stopped') where k = 1),
+pl as (select run_id, count(distinct page_offset) as n, max(page_offset) as mx
+       from permit_pages where http_status = 200 group by run_id)
+select s.batch_id, s.logical_day, s.run_id as stopped_run_id, coalesce(pl.n, 0) as pages_landed,
+       coalesce(pl.mx + 100, 0) as next_offset,
+       (select l.run_id from load_runs l
+        where l.batch_id = s.batch_id and l.attempt > s.attempt and l.status in ('fetched', 'success', 'skipped')
+        order by l.attempt, l.run_id limit 1) as resumed_run_id
+from st s left join pl on pl.run_id = s.run_id
+"""
