@@ -18,7 +18,7 @@ from civiclake.plans import silver
 from civiclake.plans import sqltext as _q
 from civiclake.plans.validation import quarantine
 from civiclake.schemas import FACT_SCHEMA
-from civiclake.session import new_work_folder
+from civiclake.session import new_work_folder, run_concurrently
 from civiclake.sources.tables import read_permit_records, read_stored_labels, read_stored_permits
 from civiclake.sources.warehouse import Warehouse
 
@@ -35,25 +35,34 @@ def new_load_id() -> str:
 def build_silver(wh: Warehouse, bronze: DataFrame, load_id: str) -> dict[str, str]:
     """Add the new rows of all ten silver tables for one load.
 
-    Dimensions and bridges are written first, so the fact's party lookups see
+    Dimensions, bridges and the quarantine are independent and are written
+    concurrently; the fact is written after them, so its party lookups see
     the dimensions after this load's additions.  Returns table -> folder of
     the rows this load wrote.
     """
-    candidates = silver.full_build(bronze)
-    written: dict[str, str] = {}
-    for table in silver.DIMENSION_TABLES + list(silver.BRIDGES):
-        stored = wh.table(table, exclude_load=load_id)
-        rows = candidates[table]
-        if stored is not None:
-            rows = new_rows(rows, stored, silver.NATURAL_KEYS[table], null_safe=False)
-        written[table] = wh.append(table, rows, load_id)
+    candidates = silver.dimension_candidates(bronze)
+
+    def write_new(table: str):
+        def action() -> str:
+            stored = wh.table(table, exclude_load=load_id)
+            rows = candidates[table]
+            if stored is not None:
+                rows = new_rows(rows, stored, silver.NATURAL_KEYS[table], null_safe=False)
+            return wh.append(table, rows, load_id)
+
+        return action
+
+    tables = silver.DIMENSION_TABLES + list(silver.BRIDGES)
+    paths = run_concurrently(
+        [write_new(t) for t in tables] + [lambda: wh.append(QUARANTINE_TABLE, quarantine(bronze), load_id)]
+    )
+    written = dict(zip(tables, paths))
     fact = silver.fact_candidates(silver.current_versions(bronze))
     stored_fact = wh.table("fact_building_permits", FACT_SCHEMA, exclude_load=load_id)
     if stored_fact is not None:
         fact = new_rows(fact, stored_fact, ["id_permit"], null_safe=True)
     fact = silver.resolve_party_keys(fact, wh.table("dim_applicant"), wh.table("dim_building_contractors"))
     written["fact_building_permits"] = wh.append("fact_building_permits", fact, load_id)
-    wh.append(QUARANTINE_TABLE, quarantine(bronze), load_id)
     return written
 
 
@@ -194,8 +203,8 @@ def silver_full_build_job(spark: SparkSession, folder: str) -> DataFrame:
     """Full build of all silver tables; one row per table with its row count."""
     wh, load_id = full_build_warehouse(spark, folder)
     publish_summary(wh)
-    rows = [(t, wh.rows_in_load(t, load_id)) for t in silver.SILVER_TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count long")
+    counts = run_concurrently([lambda t=t: wh.rows_in_load(t, load_id) for t in silver.SILVER_TABLES])
+    return spark.createDataFrame(list(zip(silver.SILVER_TABLES, counts)), "table_name string, row_count long")
 
 
 def silver_incremental_build_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,8 +213,8 @@ def silver_incremental_build_job(spark: SparkSession, folder: str) -> DataFrame:
     load_id = new_load_id()
     build_silver(wh, wh.bronze(), load_id)
     publish_summary(wh)
-    rows = [(t, wh.rows_in_load(t, load_id)) for t in silver.SILVER_TABLES]
-    return spark.createDataFrame(rows, "table_name string, rows_added long")
+    counts = run_concurrently([lambda t=t: wh.rows_in_load(t, load_id) for t in silver.SILVER_TABLES])
+    return spark.createDataFrame(list(zip(silver.SILVER_TABLES, counts)), "table_name string, rows_added long")
 
 
 # --- DuckDB reference queries (tests compare the jobs above with them) -----

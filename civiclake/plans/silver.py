@@ -261,8 +261,8 @@ def fact_table(bronze: DataFrame, applicants: DataFrame, contractors: DataFrame)
     return resolve_party_keys(fact_candidates(current_versions(bronze)), applicants, contractors)
 
 
-def full_build(bronze: DataFrame) -> dict[str, DataFrame]:
-    """Candidate rows of all ten silver tables over the given raw rows."""
+def dimension_candidates(bronze: DataFrame) -> dict[str, DataFrame]:
+    """Candidate rows of the seven dimensions and two bridges."""
     out: dict[str, DataFrame] = {}
     for table, (column, key, _) in LABEL_DIMENSIONS.items():
         out[table] = label_dimension(bronze, column, key)
@@ -272,13 +272,23 @@ def full_build(bronze: DataFrame) -> dict[str, DataFrame]:
         out[table] = token_dimension(bronze, column, key)
     for table, (column, key) in BRIDGES.items():
         out[table] = bridge(bronze, column, key)
+    return out
+
+
+def full_build(bronze: DataFrame) -> dict[str, DataFrame]:
+    """Candidate rows of all ten silver tables over the given raw rows."""
+    out = dimension_candidates(bronze)
     out["fact_building_permits"] = fact_table(bronze, out["dim_applicant"], out["dim_building_contractors"])
     return out
 
 
 def permit_token_lists(bridge_rows: DataFrame, tokens: DataFrame, key: str, name: str) -> DataFrame:
-    """Each permit's bridge tokens folded into one sorted ', '-joined text."""
-    labelled = bridge_rows.join(broadcast_if_small(tokens), key, "left")
+    """Each permit's bridge tokens folded into one sorted ', '-joined text.
+
+    The token dimension is a stored table read from Parquet, so Spark sizes
+    it from its files and broadcasts it while it is under the broadcast
+    threshold, falling back to a shuffled join beyond it."""
+    labelled = bridge_rows.join(tokens, key, "left")
     return labelled.groupBy("id_permit").agg(sorted_list_text("description").alias(name))
 
 
@@ -301,8 +311,8 @@ def monthly_summary(tables: dict[str, DataFrame]) -> DataFrame:
             "id_geo_local_area",
             "project_value",
         )
-        .join(broadcast_if_small(work), "id_work_type", "left")
-        .join(broadcast_if_small(area), "id_geo_local_area", "left")
+        .join(work, "id_work_type", "left")
+        .join(area, "id_geo_local_area", "left")
     )
     uses = permit_token_lists(
         tables["dim_permits_property_use"], tables["dim_property_use"], "id_property_use", "property_use"

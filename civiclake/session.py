@@ -64,3 +64,18 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(actions, max_workers: int = 8) -> list:
+    """Run independent Spark actions from several threads so their jobs share
+    the cluster instead of queueing one after another (useful when each job
+    is small, such as writing many dimensions).  Results keep input order;
+    the first failure is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
