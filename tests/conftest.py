@@ -1,6 +1,10 @@
 import os
 
 import pytest
+
+# Python workers import the package and test helpers by module name.
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [_ROOT, os.environ.get("PYTHONPATH", "")] if p)
 from pyspark.sql import SparkSession
 
 
