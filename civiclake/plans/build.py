@@ -35,10 +35,11 @@ def new_load_id() -> str:
 def build_silver(wh: Warehouse, bronze: DataFrame, load_id: str) -> dict[str, str]:
     """Add the new rows of all ten silver tables for one load.
 
-    Dimensions, bridges and the quarantine are independent and are written
-    concurrently; the fact is written after them, so its party lookups see
-    the dimensions after this load's additions.  Returns table -> folder of
-    the rows this load wrote.
+    The tables are independent except that the fact's party lookups must see
+    the party dimensions after this load's additions, so those two are
+    written first and the fact right after them, while the other
+    dimensions, the bridges and the quarantine are written concurrently.
+    Returns table -> folder of the rows this load wrote.
     """
     candidates = silver.dimension_candidates(bronze)
 
@@ -52,17 +53,33 @@ def build_silver(wh: Warehouse, bronze: DataFrame, load_id: str) -> dict[str, st
 
         return action
 
-    tables = silver.DIMENSION_TABLES + list(silver.BRIDGES)
-    paths = run_concurrently(
-        [write_new(t) for t in tables] + [lambda: wh.append(QUARANTINE_TABLE, quarantine(bronze), load_id)]
-    )
-    written = dict(zip(tables, paths))
-    fact = silver.fact_candidates(silver.current_versions(bronze))
-    stored_fact = wh.table("fact_building_permits", FACT_SCHEMA, exclude_load=load_id)
-    if stored_fact is not None:
-        fact = new_rows(fact, stored_fact, ["id_permit"], null_safe=True)
-    fact = silver.resolve_party_keys(fact, wh.table("dim_applicant"), wh.table("dim_building_contractors"))
-    written["fact_building_permits"] = wh.append("fact_building_permits", fact, load_id)
+    def write_quarantine() -> str:
+        rows = quarantine(bronze)
+        stored = wh.table(QUARANTINE_TABLE, exclude_load=load_id)
+        if stored is not None:
+            rows = new_rows(rows, stored, ["_batch_id", "_seq"], null_safe=False)
+        return wh.append(QUARANTINE_TABLE, rows, load_id)
+
+    def write_fact() -> str:
+        fact = silver.fact_candidates(silver.current_versions(bronze))
+        stored_fact = wh.table("fact_building_permits", FACT_SCHEMA, exclude_load=load_id)
+        if stored_fact is not None:
+            fact = new_rows(fact, stored_fact, ["id_permit"], null_safe=True)
+        fact = silver.resolve_party_keys(fact, wh.table("dim_applicant"), wh.table("dim_building_contractors"))
+        return wh.append("fact_building_permits", fact, load_id)
+
+    # Party dimensions first: the fact looks names up in them after this
+    # load's additions.  Everything else runs alongside.
+    party = list(silver.PARTY_DIMENSIONS)
+    others = [t for t in silver.DIMENSION_TABLES + list(silver.BRIDGES) if t not in party]
+
+    def party_then_fact() -> list[str]:
+        paths = run_concurrently([write_new(t) for t in party])
+        return paths + [write_fact()]
+
+    results = run_concurrently([party_then_fact] + [write_new(t) for t in others] + [write_quarantine])
+    written = dict(zip(party + ["fact_building_permits"], results[0]))
+    written.update(zip(others, results[1 : 1 + len(others)]))
     return written
 
 
@@ -96,6 +113,7 @@ def full_build_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, s
     wh = Warehouse(spark, new_work_folder(spark, "full-build"), {"permit_records": read_permit_records(spark, folder)})
     load_id = new_load_id()
     build_silver(wh, wh.bronze(), load_id)
+    wh.mark_modelled()
     return wh, load_id
 
 

@@ -141,6 +141,21 @@ class Warehouse:
         except AnalysisException:
             return None
 
+    def is_modelled(self) -> bool:
+        """Whether a load has modelled the whole raw table into silver."""
+        try:
+            self.spark.read.parquet(self.control_path("modelled"))
+            return True
+        except AnalysisException:
+            return False
+
+    def mark_modelled(self) -> None:
+        self.spark.createDataFrame([(1,)], "modelled int").write.mode("overwrite").parquet(self.control_path("modelled"))
+
+    def batches(self, batch_ids: DataFrame) -> DataFrame:
+        """Raw rows of the given batches (a partition-pruned read)."""
+        return self.bronze().join(batch_ids.select("_batch_id").distinct(), "_batch_id", "left_semi").select(*BRONZE_COLUMNS)
+
     def mark_loaded(self, runs: DataFrame) -> None:
         """Record runs as completely loaded; called after all tables are written."""
         runs.select(F.col("run_id").cast("long"), F.current_timestamp().alias("loaded_at")).write.mode(

@@ -89,3 +89,15 @@ def test_fact_merge_latest_actions(spark, sf001):
 
 def test_ingest_job_matches_archive_roundtrip(spark, sf001):
     assert landing.ingest_run_to_bronze_job(spark, sf001).count() == landing.archive_roundtrip_job(spark, sf001).count()
+
+
+def test_batch_scoped_loads_equal_full_rescans(spark, sf001):
+    landed, runs = read_permit_pages(spark, sf001), read_load_runs(spark, sf001)
+    results = {}
+    for scope in ("full", "auto"):
+        wh = incremental_warehouse(spark, sf001)
+        loading.backfill(wh, landed, runs, "2024-11-01", "2024-12-31", f"{wh.root}/archive", scope=scope)
+        results[scope] = {t: wh.table_without_seed(t) for t in ["fact_building_permits", "dim_applicant", "dim_building_contractors", "dim_permits_property_use", "dim_work_type", "dim_use_category"]}
+    for table, df in results["full"].items():
+        other = results["auto"][table]
+        assert df.exceptAll(other).count() == 0 and other.exceptAll(df).count() == 0, table
