@@ -9,7 +9,13 @@ from civiclake.functions.dates import (
     previous_local_day,
 )
 from civiclake.functions.keys import surrogate_key
-from civiclake.functions.lists import array_to_literal, sorted_list_text, split_tokens, strip_array_syntax
+from civiclake.functions.lists import (
+    array_to_literal,
+    literal_elements,
+    sorted_list_text,
+    split_tokens,
+    strip_array_syntax,
+)
 from civiclake.functions.locations import is_valid_json, json_point, nested_to_json
 from civiclake.functions.text import (
     UNKNOWN,
@@ -36,6 +42,7 @@ __all__ = [
     "is_valid_date_text",
     "is_valid_json",
     "json_point",
+    "literal_elements",
     "local_date",
     "lookup_label",
     "month_start",

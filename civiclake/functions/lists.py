@@ -58,3 +58,28 @@ def sorted_list_text(column_name: str) -> Column:
     NULL for a group without values."""
     q = f"`{column_name}`"
     return F.expr(f"listagg({q}, ', ') within group (order by lower({q}), {q} desc)")
+
+
+# One element of an array literal: a double-quoted string (with backslash
+# escapes) or an unquoted run, each preceded by '{' or ','.
+_ELEMENT = r'(?<=[{,])\s*("(?:[^"\\]|\\.)*"|[^,{}"]*)'
+
+
+def literal_elements(c: Column | str) -> Column:
+    """Elements of an array-literal text, read the way it was written:
+    quoted elements keep their commas and lose their quotes and escapes,
+    unquoted elements are trimmed, an unquoted NULL is NULL.  '{}' and NULL
+    give an empty array."""
+    text = _col(c)
+    parts = F.regexp_extract_all(text, F.lit(_ELEMENT), 1)
+
+    def element(e: Column) -> Column:
+        quoted = F.regexp_replace(F.substring(e, 2, 1 << 30), r'"$', "")
+        return (
+            F.when(e.startswith('"'), F.regexp_replace(quoted, r"\\(.)", "$1"))
+            .when(F.upper(F.trim(e)) == "NULL", F.lit(None).cast("string"))
+            .otherwise(F.trim(e))
+        )
+
+    empty = text.isNull() | (F.regexp_replace(text, r"\s", "") == "{}")
+    return F.when(empty, F.array().cast("array<string>")).otherwise(F.transform(parts, element))

@@ -32,7 +32,7 @@ def new_load_id() -> str:
     return "load" + uuid.uuid4().hex[:16]
 
 
-def build_silver(wh: Warehouse, bronze: DataFrame, load_id: str) -> dict[str, str]:
+def build_silver(wh: Warehouse, bronze: DataFrame, load_id: str, mode: str = silver.FAITHFUL) -> dict[str, str]:
     """Add the new rows of all ten silver tables for one load.
 
     The tables are independent except that the fact's party lookups must see
@@ -41,7 +41,7 @@ def build_silver(wh: Warehouse, bronze: DataFrame, load_id: str) -> dict[str, st
     dimensions, the bridges and the quarantine are written concurrently.
     Returns table -> folder of the rows this load wrote.
     """
-    candidates = silver.dimension_candidates(bronze)
+    candidates = silver.dimension_candidates(bronze, mode)
 
     def write_new(table: str):
         def action() -> str:
@@ -61,7 +61,7 @@ def build_silver(wh: Warehouse, bronze: DataFrame, load_id: str) -> dict[str, st
         return wh.append(QUARANTINE_TABLE, rows, load_id)
 
     def write_fact() -> str:
-        fact = silver.fact_candidates(silver.current_versions(bronze))
+        fact = silver.fact_candidates(silver.current_versions(bronze), mode)
         stored_fact = wh.table("fact_building_permits", FACT_SCHEMA, exclude_load=load_id)
         if stored_fact is not None:
             fact = new_rows(fact, stored_fact, ["id_permit"], null_safe=True)
@@ -108,11 +108,11 @@ def stored_label_seeds(labels: DataFrame) -> dict[str, DataFrame]:
     return seeds
 
 
-def full_build_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, str]:
+def full_build_warehouse(spark: SparkSession, folder: str, mode: str = silver.FAITHFUL) -> tuple[Warehouse, str]:
     """First build of every silver table from the raw table of `folder`."""
     wh = Warehouse(spark, new_work_folder(spark, "full-build"), {"permit_records": read_permit_records(spark, folder)})
     load_id = new_load_id()
-    build_silver(wh, wh.bronze(), load_id)
+    build_silver(wh, wh.bronze(), load_id, mode)
     wh.mark_modelled()
     return wh, load_id
 
@@ -217,6 +217,14 @@ def monthly_permits_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return publish_summary(wh)
 
 
+def monthly_permits_summary_clean_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly summary over a clean-mode full build: one 'Unknown'
+    applicant, one row per contractor name, blank labels as 'Unknown' and use
+    lists split as written, so no permit is counted twice."""
+    wh, _ = full_build_warehouse(spark, folder, silver.CLEAN)
+    return publish_summary(wh, view="monthly_permits_summary_clean")
+
+
 def silver_full_build_job(spark: SparkSession, folder: str) -> DataFrame:
     """Full build of all silver tables; one row per table with its row count."""
     wh, load_id = full_build_warehouse(spark, folder)

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions import (
-
     clean_label,
+    literal_elements,
     clean_party_name,
     default_blank,
     default_null,
@@ -31,6 +31,16 @@ from civiclake.operators import broadcast_if_small, first_per_group
 from civiclake.plans.validation import valid_rows
 from civiclake.schemas import FACT_COLUMNS
 
+# Modes: "faithful" reproduces the established warehouse exactly, defects
+# included; "clean" is the opt-in correction of four of them:
+#  - NULL, blank and literal 'Unknown' applicants form one 'Unknown' group;
+#  - contractors are ranked by their cleaned name, one row per name;
+#  - a blank work type, category or area is looked up as 'Unknown';
+#  - use lists are split as written (quoted commas stay inside an element)
+#    and an empty element becomes 'Unknown'.
+FAITHFUL = "faithful"
+CLEAN = "clean"
+
 # Label dimensions: table -> (raw column, key column, stored dimension name).
 LABEL_DIMENSIONS = {
     "dim_work_type": ("typeofwork", "id_work_type", "work_type"),
@@ -77,21 +87,29 @@ def label_dimension(bronze: DataFrame, column: str, key: str) -> DataFrame:
     return labels.select(surrogate_key("description").alias(key), "description")
 
 
-def token_dimension(bronze: DataFrame, column: str, key: str) -> DataFrame:
+def list_tokens(column: str, mode: str = FAITHFUL) -> Column:
+    """Tokens of a stored list text: faithful splits on every comma and
+    keeps '' tokens; clean splits as written and names empty ones 'Unknown'."""
+    if mode == CLEAN:
+        return F.transform(literal_elements(column), lambda t: default_blank(t))
+    return split_tokens(column)
+
+
+def token_dimension(bronze: DataFrame, column: str, key: str, mode: str = FAITHFUL) -> DataFrame:
     """Distinct trimmed tokens of a list column, case kept, '' kept."""
     tokens = (
         bronze.select(column)
         .distinct()
-        .select(F.explode(split_tokens(column)).alias("description"))
+        .select(F.explode(list_tokens(column, mode)).alias("description"))
         .distinct()
     )
     return tokens.select(surrogate_key("description").alias(key), "description")
 
 
-def bridge(bronze: DataFrame, column: str, key: str) -> DataFrame:
+def bridge(bronze: DataFrame, column: str, key: str, mode: str = FAITHFUL) -> DataFrame:
     """Distinct (permit, token) pairs over every version of every permit."""
     pairs = bronze.select(
-        F.col("permitnumber").alias("id_permit"), F.explode(split_tokens(column)).alias("token")
+        F.col("permitnumber").alias("id_permit"), F.explode(list_tokens(column, mode)).alias("token")
     ).distinct()
     return pairs.select(
         surrogate_key("id_permit", surrogate_key("token")).alias("id"),
@@ -100,7 +118,7 @@ def bridge(bronze: DataFrame, column: str, key: str) -> DataFrame:
     )
 
 
-def applicant_dimension(bronze: DataFrame) -> DataFrame:
+def applicant_dimension(bronze: DataFrame, mode: str = FAITHFUL) -> DataFrame:
     """One row per cleaned applicant name with the address of its best record.
 
     Best record: one with a raw address that is not NULL or '' (a blank ' '
@@ -113,7 +131,8 @@ def applicant_dimension(bronze: DataFrame) -> DataFrame:
     cleaning runs once per spelling.
     """
     best_raw = first_per_group(bronze, ["applicant"], _applicant_order())
-    named = best_raw.select(clean_party_name("applicant").alias("clean_name"), "applicantaddress", *_tie_columns())
+    name = clean_party_name("applicant") if mode == FAITHFUL else applicant_lookup_name()
+    named = best_raw.select(name.alias("clean_name"), "applicantaddress", *_tie_columns())
     best = first_per_group(named, ["clean_name"], _applicant_order())
     description = default_blank("clean_name")
     return best.select(
@@ -157,13 +176,17 @@ def best_contractor_records(bronze: DataFrame) -> DataFrame:
     return first_per_group(bronze, ["buildingcontractor"], _contractor_order())
 
 
-def contractor_dimension(bronze: DataFrame) -> DataFrame:
+def contractor_dimension(bronze: DataFrame, mode: str = FAITHFUL) -> DataFrame:
     """Title-cased contractor names with the address of the best record per
     raw spelling.  Spellings that clean to one name but picked different
-    addresses keep one row each, sharing a key."""
+    addresses keep one row each, sharing a key (clean mode ranks the
+    spellings' best records again per cleaned name, one row per name)."""
     best = best_contractor_records(bronze)
+    if mode == CLEAN:
+        named = best.withColumn("__name", contractor_lookup_name(mode=CLEAN))
+        best = first_per_group(named, ["__name"], _contractor_order())
     rows = best.select(
-        default_null(clean_label("buildingcontractor")).alias("description"),
+        contractor_lookup_name(mode=mode).alias("description"),
         default_null(clean_label("buildingcontractoraddress")).alias("address"),
     ).distinct()
     return rows.select(surrogate_key("description").alias("id_building_contractor"), "description", "address")
@@ -178,9 +201,12 @@ def current_versions(bronze: DataFrame) -> DataFrame:
     return first_per_group(typed, ["permitnumber"], latest_first())
 
 
-def _label_key(column: str) -> Column:
+def _label_key(column: str, mode: str = FAITHFUL) -> Column:
     """Key the fact finds for a raw label: the key of the cleaned label, NULL
-    label as 'Unknown'; a blank label has no dimension row, so no key."""
+    label as 'Unknown'; a blank label has no dimension row, so no key (clean
+    mode looks a blank label up as 'Unknown')."""
+    if mode == CLEAN:
+        return surrogate_key(dimension_label(column))
     label = lookup_label(column)
     return F.when(label != "", surrogate_key(label))
 
@@ -191,13 +217,15 @@ def applicant_lookup_name(column: str = "applicant") -> Column:
     return default_blank(clean_party_name(column))
 
 
-def contractor_lookup_name(column: str = "buildingcontractor") -> Column:
+def contractor_lookup_name(column: str = "buildingcontractor", mode: str = FAITHFUL) -> Column:
     """The name the fact looks the contractor up by: trim(title-case), NULL as
-    'Unknown', '' kept."""
+    'Unknown', '' kept ('' as 'Unknown' too in clean mode)."""
+    if mode == CLEAN:
+        return default_blank(clean_label(column))
     return default_null(clean_label(column))
 
 
-def fact_candidates(current: DataFrame) -> DataFrame:
+def fact_candidates(current: DataFrame, mode: str = FAITHFUL) -> DataFrame:
     """Typed fact columns of each permit's current version, with the party
     names still unresolved (__applicant, __contractor)."""
     return current.select(
@@ -209,11 +237,11 @@ def fact_candidates(current: DataFrame) -> DataFrame:
         default_null("projectdescription").alias("description"),
         "geom",
         "geo_point_2d",
-        _label_key("typeofwork").alias("id_work_type"),
-        _label_key("permitcategory").alias("id_permit_category"),
+        _label_key("typeofwork", mode).alias("id_work_type"),
+        _label_key("permitcategory", mode).alias("id_permit_category"),
         applicant_lookup_name().alias("__applicant"),
-        contractor_lookup_name().alias("__contractor"),
-        _label_key("geolocalarea").alias("id_geo_local_area"),
+        contractor_lookup_name(mode=mode).alias("__contractor"),
+        _label_key("geolocalarea", mode).alias("id_geo_local_area"),
     )
 
 
@@ -256,29 +284,29 @@ def resolve_party_keys(candidates: DataFrame, applicants: DataFrame, contractors
     return repeated.select(*FACT_COLUMNS)
 
 
-def fact_table(bronze: DataFrame, applicants: DataFrame, contractors: DataFrame) -> DataFrame:
+def fact_table(bronze: DataFrame, applicants: DataFrame, contractors: DataFrame, mode: str = FAITHFUL) -> DataFrame:
     """The permit fact as a first full build over the raw table."""
-    return resolve_party_keys(fact_candidates(current_versions(bronze)), applicants, contractors)
+    return resolve_party_keys(fact_candidates(current_versions(bronze), mode), applicants, contractors)
 
 
-def dimension_candidates(bronze: DataFrame) -> dict[str, DataFrame]:
+def dimension_candidates(bronze: DataFrame, mode: str = FAITHFUL) -> dict[str, DataFrame]:
     """Candidate rows of the seven dimensions and two bridges."""
     out: dict[str, DataFrame] = {}
     for table, (column, key, _) in LABEL_DIMENSIONS.items():
         out[table] = label_dimension(bronze, column, key)
-    out["dim_applicant"] = applicant_dimension(bronze)
-    out["dim_building_contractors"] = contractor_dimension(bronze)
+    out["dim_applicant"] = applicant_dimension(bronze, mode)
+    out["dim_building_contractors"] = contractor_dimension(bronze, mode)
     for table, (column, key, _) in TOKEN_DIMENSIONS.items():
-        out[table] = token_dimension(bronze, column, key)
+        out[table] = token_dimension(bronze, column, key, mode)
     for table, (column, key) in BRIDGES.items():
-        out[table] = bridge(bronze, column, key)
+        out[table] = bridge(bronze, column, key, mode)
     return out
 
 
-def full_build(bronze: DataFrame) -> dict[str, DataFrame]:
+def full_build(bronze: DataFrame, mode: str = FAITHFUL) -> dict[str, DataFrame]:
     """Candidate rows of all ten silver tables over the given raw rows."""
-    out = dimension_candidates(bronze)
-    out["fact_building_permits"] = fact_table(bronze, out["dim_applicant"], out["dim_building_contractors"])
+    out = dimension_candidates(bronze, mode)
+    out["fact_building_permits"] = fact_table(bronze, out["dim_applicant"], out["dim_building_contractors"], mode)
     return out
 
 
