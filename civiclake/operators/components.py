@@ -1,13 +1,16 @@
-"""Connected components of a bipartite graph by iterative minimum-label
-propagation on DataFrames.
+"""Connected components of a bipartite graph with DataFrames.
 
 Nodes link to keys (for example a firm spelling to its name and to each
 address it used); two nodes are connected when a chain of shared keys joins
-them.  Every round each key takes the smallest label among its nodes and
-each node the smallest label among its keys, until no label changes.  The
-work per round is two aggregations and two joins, all partitioned; lineage
-is cut with a reliable checkpoint in the shared checkpoint folder every few
-rounds, so a lost executor recomputes at most those rounds.
+them.  Each key is first turned into a star: every node of the key links to
+the key's smallest node, so a key shared by many nodes gives as many edges,
+never all pairs.  Then, every round, each node takes the smallest label among
+itself and its neighbours and jumps to its label's own label (pointer
+jumping), so long chains collapse in a logarithmic number of rounds.  The
+work per round is partitioned joins and aggregations; hot labels are handled
+by adaptive skew-join splitting.  Lineage is cut with a reliable checkpoint
+in the shared checkpoint folder every few rounds, so a lost executor
+recomputes at most those rounds.
 """
 
 from __future__ import annotations
@@ -16,31 +19,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 200
+MAX_ROUNDS = 100
 
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """(node, component) where component is the smallest node id in the node's
     connected component.  Nodes must appear in edges (an isolated node can
     link to a key of its own)."""
-    e = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().persist()
-    labels = e.groupBy("node").agg(F.min("node").alias("label"))
+    e = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
+    hub = e.groupBy("key").agg(F.min("node").alias("hub"))
+    star = e.join(hub, "key").where(F.col("node") != F.col("hub")).select("node", F.col("hub").alias("nb"))
+    links = star.unionByName(star.select(F.col("nb").alias("node"), F.col("node").alias("nb"))).distinct().persist()
+    labels = e.select("node").distinct().withColumn("label", F.col("node"))
     for i in range(MAX_ROUNDS):
-        key_labels = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("label"))
-        new_labels = e.join(key_labels, "key").groupBy("node").agg(F.min("label").alias("label"))
+        seen = links.join(labels.withColumnRenamed("node", "nb").withColumnRenamed("label", "nb_label"), "nb").groupBy(
+            "node"
+        ).agg(F.min("nb_label").alias("nb_label"))
+        hooked = labels.join(seen, "node", "left").select(
+            "node", F.least("label", F.coalesce("nb_label", "label")).alias("label")
+        )
+        target = hooked.select(F.col("node").alias("label"), F.col("label").alias("jump"))
+        jumped = hooked.join(target, "label", "left").select("node", F.coalesce("jump", "label").alias("label"))
         if (i + 1) % CHECKPOINT_EVERY == 0:
-            new_labels = new_labels.checkpoint()
+            jumped = jumped.checkpoint()
         changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+            jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
         )
-        labels = new_labels
+        labels = jumped
         if changed == 0:
             break
     else:
         raise RuntimeError("connected components did not converge")
-    e.unpersist()
+    links.unpersist()
     return labels.select(F.col("node").alias(node), F.col("label").alias("component"))

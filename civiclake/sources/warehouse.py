@@ -27,6 +27,10 @@ from civiclake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 
 LOAD_COLUMN = "load"
 
+# A batch is written by tasks of at most this many records each, so one very
+# large batch is spread over several writers instead of one.
+RECORDS_PER_WRITE_TASK = 1_000_000
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, seeds: dict[str, DataFrame] | None = None):
@@ -52,9 +56,21 @@ class Warehouse:
             return None
         return df.select(*BRONZE_COLUMNS)
 
+    def own_batch_ids(self) -> list[int]:
+        """Batch ids this warehouse loaded, from the raw table's partition
+        folders (file-system metadata; one entry per loaded batch)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.bronze_path())
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.bronze_path()}/_batch_id=*")) or []
+        return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in statuses)
+
     def bronze(self) -> DataFrame:
         """The raw table: seed rows of batches not reloaded here, plus every
-        batch this warehouse loaded."""
+        batch this warehouse loaded.  Reloaded batches are dropped from the
+        seed with a predicate on _batch_id, which reaches the seed's scan."""
         own = self._own_bronze()
         seed = self.seeds.get("permit_records")
         if seed is None:
@@ -62,15 +78,18 @@ class Warehouse:
         seed = seed.select(*BRONZE_COLUMNS)
         if own is None:
             return seed
-        reloaded = own.select("_batch_id").distinct()
-        return seed.join(reloaded, "_batch_id", "left_anti").select(*BRONZE_COLUMNS).unionByName(own)
+        reloaded = self.own_batch_ids()
+        if reloaded:
+            seed = seed.where(~F.col("_batch_id").isin(reloaded))
+        return seed.unionByName(own)
 
     def load_batches(self, batches: DataFrame) -> None:
         """Write whole batches into the raw table, replacing any earlier copy
         of the same _batch_id."""
+        chunk = F.floor(F.col("_seq") / RECORDS_PER_WRITE_TASK)
         (
             batches.select(*BRONZE_COLUMNS)
-            .repartition("_batch_id")
+            .repartition("_batch_id", chunk)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_batch_id")
