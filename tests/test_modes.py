@@ -1,4 +1,4 @@
-"""The four reference defects in both modes.  All permits and names are
+"""The four known defects of the established model, in both modes.  All permits and names are
 made up for the tests."""
 
 from pyspark.sql import functions as F
