@@ -7,11 +7,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session time (dates derived from
-# instants are computed explicitly in the schedule's zone), adaptive query
+# Settings every job relies on: no web UI, UTC session time (dates derived
+# from instants are computed explicitly in the schedule's zone), adaptive query
 # execution with partition coalescing and skew-join splitting, and ANSI casts
 # so a bad value fails loudly instead of becoming NULL.
 DEFAULT_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -33,12 +34,6 @@ def build_session(master: str | None = None, app_name: str = "civiclake", **conf
     return builder.getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Apply the runtime-settable defaults to an existing session."""
-    for k, v in DEFAULT_CONF.items():
-        spark.conf.set(k, v)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir.
 
