@@ -174,7 +174,7 @@ def run_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_load_days_job(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar days without a successful or skipped load, with what was tried."""
-    runs = read_load_runs(spark, folder).withColumn("day", F.to_date("logical_day"))
+    runs = read_load_runs(spark, folder).withColumn("day", parse_iso_date("logical_day")).where(F.col("day").isNotNull())
     span = runs.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     per_day = runs.groupBy("day").agg(
@@ -193,7 +193,7 @@ def late_arriving_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     """Batches whose first successful load came more than a day after their
     issue day, with the raw records they brought."""
     runs = read_load_runs(spark, folder).where(F.col("status") == "success")
-    delay = F.datediff(local_date("triggered_at"), F.to_date("logical_day"))
+    delay = F.datediff(local_date("triggered_at"), parse_iso_date("logical_day"))
     first_success = first_per_group(
         runs.withColumn("delay_days", delay), ["batch_id"], [F.col("triggered_at"), F.col("run_id")]
     ).where(F.col("delay_days") > 1)
