@@ -79,3 +79,19 @@ def test_clean_summary_counts_each_permit_once(spark, sf001):
     total = df.agg(F.sum("issue_permits")).first()[0]
     current = silver.current_versions(spark.read.parquet(f"{sf001}/permit_records.parquet")).count()
     assert total == current
+
+
+def test_clean_keys_are_unique_and_resolve(spark, sf001):
+    bronze = spark.read.parquet(f"{sf001}/permit_records.parquet")
+    tables = silver.full_build(bronze, silver.CLEAN)
+    for name, key in [("dim_applicant", "id_applicant"), ("dim_building_contractors", "id_building_contractor"),
+                      ("dim_work_type", "id_work_type"), ("dim_property_use", "id_property_use")]:
+        df = tables[name]
+        assert df.count() == df.select(key).distinct().count(), name
+    fact = tables["fact_building_permits"]
+    assert fact.count() == fact.select("id_permit").distinct().count()
+    for dim, key in [("dim_applicant", "id_applicant"), ("dim_building_contractors", "id_building_contractor"),
+                     ("dim_work_type", "id_work_type"), ("dim_geo_local_area", "id_geo_local_area"),
+                     ("dim_permit_category", "id_permit_category")]:
+        orphans = fact.join(tables[dim], key, "left_anti").count()
+        assert orphans == 0, dim

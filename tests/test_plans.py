@@ -38,3 +38,11 @@ def test_top_one_per_permit_is_limited_before_the_shuffle(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in text
+
+
+def test_models_have_no_unpartitioned_window(spark, sf001):
+    from civiclake.plans import silver
+
+    tables = silver.full_build(read_permit_records(spark, sf001))
+    for name, df in tables.items():
+        assert "SinglePartition" not in plan_text(df), name
