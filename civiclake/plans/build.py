@@ -153,53 +153,54 @@ def _build_one(table: str, spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_work_type_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Work-type label dimension, first full build."""
+    """Distinct cleaned work-type labels (blank as Unknown) with their MD5 keys, over every raw row."""
     return _build_one("dim_work_type", spark, folder)
 
 
 def dim_permit_category_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Permit-category label dimension, first full build."""
+    """Distinct cleaned permit-category labels (blank as Unknown) with their MD5 keys, over every raw row."""
     return _build_one("dim_permit_category", spark, folder)
 
 
 def dim_geo_local_area_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Local-area label dimension, first full build."""
+    """Distinct cleaned local-area labels (blank as Unknown) with their MD5 keys, over every raw row."""
     return _build_one("dim_geo_local_area", spark, folder)
 
 
 def dim_property_use_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Property-use token dimension, first full build."""
+    """Distinct trimmed property-use tokens (case kept) with their MD5 keys, over every raw row."""
     return _build_one("dim_property_use", spark, folder)
 
 
 def dim_use_category_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Use-category token dimension, first full build."""
+    """Distinct trimmed use-category tokens (case kept) with their MD5 keys, over every raw row."""
     return _build_one("dim_use_category", spark, folder)
 
 
 def dim_permits_property_use_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Permit to property-use bridge, first full build."""
+    """Distinct (permit, property-use token) pairs over every version of every permit, with pair keys."""
     return _build_one("dim_permits_property_use", spark, folder)
 
 
 def dim_permits_use_category_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Permit to use-category bridge, first full build."""
+    """Distinct (permit, use-category token) pairs over every version of every permit, with pair keys."""
     return _build_one("dim_permits_use_category", spark, folder)
 
 
 def dim_applicant_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Applicant dimension, first full build."""
+    """One row per cleaned applicant name with the address of its best record (an address first, then the latest issue day)."""
     return _build_one("dim_applicant", spark, folder)
 
 
 def dim_building_contractors_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Contractor dimension, first full build."""
+    """Title-cased contractor names with the address of the best record of each raw spelling."""
     return _build_one("dim_building_contractors", spark, folder)
 
 
 def fact_building_permits_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Permit fact, first full build (with its party dimensions and the
-    quarantine of untypable rows written alongside)."""
+    """The latest typable version of every permit with its five dimension
+    keys (party dimensions and the quarantine of untypable rows are written
+    alongside)."""
     bronze = read_permit_records(spark, folder)
     wh = Warehouse(spark, new_work_folder(spark, "fact"))
     load_id = new_load_id()
@@ -212,7 +213,7 @@ def fact_building_permits_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_permits_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Full build of the silver tables, then the summary view over them."""
+    """Permits, total and mean value by month, work type, use lists and area: a full silver build, then the summary view over it."""
     wh, _ = full_build_warehouse(spark, folder)
     return publish_summary(wh)
 
