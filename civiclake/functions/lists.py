@@ -62,7 +62,7 @@ def sorted_list_text(column_name: str) -> Column:
 
 # One element of an array literal: a double-quoted string (with backslash
 # escapes) or an unquoted run, each preceded by '{' or ','.
-_ELEMENT = r'(?<=[{,])\s*("(?:[^"\\]|\\.)*"|[^,{}"]*)'
+_ELEMENT = r'(?<=[{,]) *("(?:[^"\\]|\\.)*"|[^,{}"]*)'
 
 
 def literal_elements(c: Column | str) -> Column:
@@ -81,5 +81,5 @@ def literal_elements(c: Column | str) -> Column:
             .otherwise(F.trim(e))
         )
 
-    empty = text.isNull() | (F.regexp_replace(text, r"\s", "") == "{}")
+    empty = text.isNull() | (F.regexp_replace(text, " ", "") == "{}")
     return F.when(empty, F.array().cast("array<string>")).otherwise(F.transform(parts, element))

@@ -61,10 +61,9 @@ def build_silver(wh: Warehouse, bronze: DataFrame, load_id: str, mode: str = sil
         return wh.append(QUARANTINE_TABLE, rows, load_id)
 
     def write_fact() -> str:
-        fact = silver.fact_candidates(silver.current_versions(bronze), mode)
         stored_fact = wh.table("fact_building_permits", FACT_SCHEMA, exclude_load=load_id)
-        if stored_fact is not None:
-            fact = new_rows(fact, stored_fact, ["id_permit"], null_safe=True)
+        stored_ids = None if stored_fact is None else stored_fact.select("id_permit")
+        fact = silver.fact_candidates(silver.current_versions(bronze, stored_ids), mode)
         fact = silver.resolve_party_keys(fact, wh.table("dim_applicant"), wh.table("dim_building_contractors"))
         return wh.append("fact_building_permits", fact, load_id)
 

@@ -192,13 +192,28 @@ def contractor_dimension(bronze: DataFrame, mode: str = FAITHFUL) -> DataFrame:
     return rows.select(surrogate_key("description").alias("id_building_contractor"), "description", "address")
 
 
-def current_versions(bronze: DataFrame) -> DataFrame:
+def permit_key() -> list[Column]:
+    """Grouping key of a permit number that keeps NULL apart from every text
+    (the same expressions a null-safe equi-join partitions on)."""
+    return [F.coalesce(F.col("permitnumber"), F.lit("")), F.col("permitnumber").isNull()]
+
+
+def current_versions(bronze: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
     """The version of each permit (NULL number one permit) the fact keeps:
     among rows that can be typed, the latest issue date with an undated
     version counting as latest, ties to the earliest load and position.
-    Adds the typed issue_date column."""
+    Adds the typed issue_date column.
+
+    With stored_ids (a column id_permit), permits already stored are dropped
+    before the versions are ranked, so only new permits are sorted; the
+    ranking window is partitioned on the same null-safe key the anti-join
+    shuffles on, so the raw rows are shuffled once.
+    """
     typed = valid_rows(bronze).withColumn("issue_date", parse_date_text("issuedate"))
-    return first_per_group(typed, ["permitnumber"], latest_first())
+    if stored_ids is not None:
+        stored = stored_ids.select(F.col("id_permit").alias("__stored"))
+        typed = typed.join(stored, typed["permitnumber"].eqNullSafe(stored["__stored"]), "left_anti")
+    return first_per_group(typed, permit_key(), latest_first())
 
 
 def _label_key(column: str, mode: str = FAITHFUL) -> Column:
