@@ -47,9 +47,17 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(_col(c), "month")
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
 def local_date(ts: Column | str, zone: str = SCHEDULE_ZONE) -> Column:
-    """Calendar date of a UTC instant in the given zone (with its DST rules)."""
-    return F.to_date(F.from_utc_timestamp(_col(ts), zone))
+    """Calendar date of an instant in the given zone (with its DST rules).
+
+    The instant is shifted by the zone's offset and the day is counted from
+    the shifted epoch microseconds, so the result does not depend on the
+    session time zone."""
+    shifted = F.unix_micros(F.from_utc_timestamp(_col(ts), zone))
+    return F.date_from_unix_date(F.floor(shifted / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
 def previous_local_day(ts: Column | str, zone: str = SCHEDULE_ZONE) -> Column:

@@ -121,3 +121,17 @@ def test_sorted_list_text_order(spark):
     df = spark.createDataFrame([(1, "b"), (1, "Z"), (1, "a"), (1, "B"), (2, None)], "k int, t string")
     got = dict(df.groupBy("k").agg(C.sorted_list_text("t").alias("s")).collect())
     assert got == {1: "a, b, B, Z", 2: None}
+
+
+def test_local_day_does_not_depend_on_session_zone(spark):
+    # 2024-03-11 06:30 UTC as epoch microseconds
+    micros = 1710138600 * 1_000_000
+    df = spark.range(1).select(F.timestamp_micros(F.lit(micros)).alias("x"))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            r = df.select(C.local_date("x").alias("d"), C.previous_local_day("x").alias("p")).first()
+            assert (r.d, r.p) == (dt.date(2024, 3, 10), "2024-03-09"), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
