@@ -173,7 +173,7 @@ class PermitApiReader(DataSourceReader):
                     raw = (body or {}).get("results") or []
                     records = [to_record(r) for r in raw if isinstance(r, dict)]
                 yield (run_id * 10000 + page_no, run_id, day, offset, self.page_size, status,
-                       dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), records)
+                       dt.datetime.now(dt.timezone.utc), records)
                 if status != 200 or not records:
                     break
                 offset += self.page_size
