@@ -101,3 +101,12 @@ def test_batch_scoped_loads_equal_full_rescans(spark, sf001):
     for table, df in results["full"].items():
         other = results["auto"][table]
         assert df.exceptAll(other).count() == 0 and other.exceptAll(df).count() == 0, table
+
+
+def test_daily_refresh_defaults_to_the_scheduled_day(spark, sf001):
+    day = loading.scheduled_day(spark)
+    assert len(day) == 10 and day[4] == "-" and day[7] == "-"
+    wh = incremental_warehouse(spark, sf001)
+    landed, runs = read_permit_pages(spark, sf001), read_load_runs(spark, sf001)
+    assert loading.daily_refresh(wh, landed, runs, f"{wh.root}/archive", day="2024-11-27") == ["run2024112700001"]
+    assert {r._batch_id for r in wh.own_bronze().select("_batch_id").distinct().collect()} == {20241127000}
