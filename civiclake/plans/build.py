@@ -203,9 +203,13 @@ def fact_building_permits_job(spark: SparkSession, folder: str) -> DataFrame:
     bronze = read_permit_records(spark, folder)
     wh = Warehouse(spark, new_work_folder(spark, "fact"))
     load_id = new_load_id()
-    wh.append("dim_applicant", silver.applicant_dimension(bronze), load_id)
-    wh.append("dim_building_contractors", silver.contractor_dimension(bronze), load_id)
-    wh.append(QUARANTINE_TABLE, quarantine(bronze), load_id)
+    run_concurrently(
+        [
+            lambda: wh.append("dim_applicant", silver.applicant_dimension(bronze), load_id),
+            lambda: wh.append("dim_building_contractors", silver.contractor_dimension(bronze), load_id),
+            lambda: wh.append(QUARANTINE_TABLE, quarantine(bronze), load_id),
+        ]
+    )
     fact = silver.fact_table(bronze, wh.table("dim_applicant"), wh.table("dim_building_contractors"))
     wh.append("fact_building_permits", fact, load_id)
     return wh.table("fact_building_permits", FACT_SCHEMA)
