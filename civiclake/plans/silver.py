@@ -325,14 +325,27 @@ def full_build(bronze: DataFrame, mode: str = FAITHFUL) -> dict[str, DataFrame]:
     return out
 
 
-def permit_token_lists(bridge_rows: DataFrame, tokens: DataFrame, key: str, name: str) -> DataFrame:
-    """Each permit's bridge tokens folded into one sorted ', '-joined text.
-
-    The token dimension is a stored table read from Parquet, so Spark sizes
-    it from its files and broadcasts it while it is under the broadcast
-    threshold, falling back to a shuffled join beyond it."""
-    labelled = bridge_rows.join(tokens, key, "left")
-    return labelled.groupBy("id_permit").agg(sorted_list_text("description").alias(name))
+def permit_use_lists(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each permit's property-use and use-category tokens folded into two
+    sorted ', '-joined texts (NULL for a list without tokens).
+
+    Both bridges are labelled from their token dimensions (stored tables read
+    from Parquet, which Spark broadcasts while under its size threshold),
+    tagged and folded in a single aggregation, so the permit-keyed shuffle
+    happens once for both lists."""
+    uses = (
+        tables["dim_permits_property_use"]
+        .join(tables["dim_property_use"], "id_property_use", "left")
+        .select("id_permit", F.col("description").alias("pu"), F.lit(None).cast("string").alias("uc"))
+    )
+    cats = (
+        tables["dim_permits_use_category"]
+        .join(tables["dim_use_category"], "id_use_category", "left")
+        .select("id_permit", F.lit(None).cast("string").alias("pu"), F.col("description").alias("uc"))
+    )
+    return uses.unionByName(cats).groupBy("id_permit").agg(
+        sorted_list_text("pu").alias("property_use"), sorted_list_text("uc").alias("use_category")
+    )
 
 
 def monthly_summary(tables: dict[str, DataFrame]) -> DataFrame:
@@ -357,16 +370,9 @@ def monthly_summary(tables: dict[str, DataFrame]) -> DataFrame:
         .join(work, "id_work_type", "left")
         .join(area, "id_geo_local_area", "left")
     )
-    uses = permit_token_lists(
-        tables["dim_permits_property_use"], tables["dim_property_use"], "id_property_use", "property_use"
-    )
-    cats = permit_token_lists(
-        tables["dim_permits_use_category"], tables["dim_use_category"], "id_use_category", "use_category"
-    )
     keys = ["issue_month", "work_type", "property_use", "use_category", "local_area"]
     return (
-        universe.join(uses, "id_permit", "left")
-        .join(cats, "id_permit", "left")
+        universe.join(permit_use_lists(tables), "id_permit", "left")
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("issue_permits"),
