@@ -32,23 +32,33 @@ def new_load_id() -> str:
     return "load" + uuid.uuid4().hex[:16]
 
 
-def build_silver(wh: Warehouse, bronze: DataFrame, load_id: str, mode: str = silver.FAITHFUL) -> dict[str, str]:
+# A load whose candidates hold at most this many keys per table probes the
+# stored table with them instead of shuffling it (see new_rows).
+PROBE_MAX_KEYS = 1_000_000
+
+
+def build_silver(
+    wh: Warehouse, bronze: DataFrame, load_id: str, mode: str = silver.FAITHFUL, probe_stored: bool = False
+) -> dict[str, str]:
     """Add the new rows of all ten silver tables for one load.
 
     The tables are independent except that the fact's party lookups must see
     the party dimensions after this load's additions, so those two are
     written first and the fact right after them, while the other
     dimensions, the bridges and the quarantine are written concurrently.
-    Returns table -> folder of the rows this load wrote.
+    With probe_stored (loads of a few new batches), stored tables are probed
+    with the candidate keys instead of being shuffled.  Returns table ->
+    folder of the rows this load wrote.
     """
     candidates = silver.dimension_candidates(bronze, mode)
+    probe = PROBE_MAX_KEYS if probe_stored else None
 
     def write_new(table: str):
         def action() -> str:
             stored = wh.table(table, exclude_load=load_id)
             rows = candidates[table]
             if stored is not None:
-                rows = new_rows(rows, stored, silver.NATURAL_KEYS[table], null_safe=False)
+                rows = new_rows(rows, stored, silver.NATURAL_KEYS[table], null_safe=False, probe_max_keys=probe)
             return wh.append(table, rows, load_id)
 
         return action
@@ -57,13 +67,13 @@ def build_silver(wh: Warehouse, bronze: DataFrame, load_id: str, mode: str = sil
         rows = quarantine(bronze)
         stored = wh.table(QUARANTINE_TABLE, exclude_load=load_id)
         if stored is not None:
-            rows = new_rows(rows, stored, ["_batch_id", "_seq"], null_safe=False)
+            rows = new_rows(rows, stored, ["_batch_id", "_seq"], null_safe=False, probe_max_keys=probe)
         return wh.append(QUARANTINE_TABLE, rows, load_id)
 
     def write_fact() -> str:
         stored_fact = wh.table("fact_building_permits", FACT_SCHEMA, exclude_load=load_id)
         stored_ids = None if stored_fact is None else stored_fact.select("id_permit")
-        fact = silver.fact_candidates(silver.current_versions(bronze, stored_ids), mode)
+        fact = silver.fact_candidates(silver.current_versions(bronze, stored_ids, probe), mode)
         fact = silver.resolve_party_keys(fact, wh.table("dim_applicant"), wh.table("dim_building_contractors"))
         return wh.append("fact_building_permits", fact, load_id)
 

@@ -27,7 +27,7 @@ from civiclake.functions import (
     split_tokens,
     surrogate_key,
 )
-from civiclake.operators import broadcast_if_small, first_per_group
+from civiclake.operators import broadcast_if_small, first_per_group, new_rows
 from civiclake.plans.validation import valid_rows
 from civiclake.schemas import FACT_COLUMNS
 
@@ -198,7 +198,9 @@ def permit_key() -> list[Column]:
     return [F.coalesce(F.col("permitnumber"), F.lit("")), F.col("permitnumber").isNull()]
 
 
-def current_versions(bronze: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
+def current_versions(
+    bronze: DataFrame, stored_ids: DataFrame | None = None, probe_max_keys: int | None = None
+) -> DataFrame:
     """The version of each permit (NULL number one permit) the fact keeps:
     among rows that can be typed, the latest issue date with an undated
     version counting as latest, ties to the earliest load and position.
@@ -207,12 +209,13 @@ def current_versions(bronze: DataFrame, stored_ids: DataFrame | None = None) ->
     With stored_ids (a column id_permit), permits already stored are dropped
     before the versions are ranked, so only new permits are sorted; the
     ranking window is partitioned on the same null-safe key the anti-join
-    shuffles on, so the raw rows are shuffled once.
+    shuffles on, so the raw rows are shuffled once.  probe_max_keys narrows
+    the stored ids first when the raw rows hold few permits (see new_rows).
     """
     typed = valid_rows(bronze).withColumn("issue_date", parse_date_text("issuedate"))
     if stored_ids is not None:
-        stored = stored_ids.select(F.col("id_permit").alias("__stored"))
-        typed = typed.join(stored, typed["permitnumber"].eqNullSafe(stored["__stored"]), "left_anti")
+        stored = stored_ids.select(F.col("id_permit").alias("permitnumber"))
+        typed = new_rows(typed, stored, ["permitnumber"], null_safe=True, probe_max_keys=probe_max_keys)
     return first_per_group(typed, permit_key(), latest_first())
 
 
