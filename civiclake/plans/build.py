@@ -74,7 +74,9 @@ def build_silver(
         stored_fact = wh.table("fact_building_permits", FACT_SCHEMA, exclude_load=load_id)
         stored_ids = None if stored_fact is None else stored_fact.select("id_permit")
         fact = silver.fact_candidates(silver.current_versions(bronze, stored_ids, probe), mode)
-        fact = silver.resolve_party_keys(fact, wh.table("dim_applicant"), wh.table("dim_building_contractors"))
+        fact = silver.resolve_party_keys(
+            fact, wh.table("dim_applicant"), wh.table("dim_building_contractors"), probe
+        )
         return wh.append("fact_building_permits", fact, load_id)
 
     # Party dimensions first: the fact looks names up in them after this

@@ -273,19 +273,33 @@ def shared_descriptions(dimension: DataFrame) -> DataFrame:
     )
 
 
-def resolve_party_keys(candidates: DataFrame, applicants: DataFrame, contractors: DataFrame) -> DataFrame:
+def _names_of(candidates: DataFrame, column: str, dimension: DataFrame, probe_max_keys: int | None) -> DataFrame:
+    """The dimension, narrowed to the candidates' names when those are few."""
+    if probe_max_keys is None:
+        return dimension
+    names = candidates.select(F.col(column).alias("description")).distinct()
+    if names.limit(probe_max_keys + 1).count() > probe_max_keys:
+        return dimension
+    return dimension.join(F.broadcast(names), "description", "left_semi")
+
+
+def resolve_party_keys(
+    candidates: DataFrame, applicants: DataFrame, contractors: DataFrame, probe_max_keys: int | None = None
+) -> DataFrame:
     """Attach applicant and contractor keys to fact candidates.
 
     A party key is the MD5 of its name, and every name of the raw table is in
     its dimension, so the lookup joins are needed only for names that several
     dimension rows share: the fact repeats once per matching row pair.  Those
     shared names are few, so only they are joined (broadcast when small);
-    the fact side is not shuffled.
+    the fact side is not shuffled.  With probe_max_keys, the dimensions are
+    first narrowed to the candidates' names when those are few, so a daily
+    run does not aggregate the whole stored dimension.
     """
-    app = shared_descriptions(applicants).select(
+    app = shared_descriptions(_names_of(candidates, "__applicant", applicants, probe_max_keys)).select(
         F.col("description").alias("__a_name"), F.col("copies").alias("__a_copies")
     )
-    con = shared_descriptions(contractors).select(
+    con = shared_descriptions(_names_of(candidates, "__contractor", contractors, probe_max_keys)).select(
         F.col("description").alias("__c_name"), F.col("copies").alias("__c_copies")
     )
     joined = candidates.join(
