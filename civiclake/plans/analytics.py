@@ -50,10 +50,6 @@ def _applicant() -> Column:
     return clean_party_name("applicant")
 
 
-def _value_total() -> Column:
-    return F.sum("projectvalue")
-
-
 def issue_lag_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """Days from creation to issue by issue year and work type: count, mean,
     exact lower median and maximum.

@@ -4,7 +4,6 @@ batch of values evaluated in one Spark job."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from civiclake import functions as C
 
