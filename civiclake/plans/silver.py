@@ -27,7 +27,7 @@ from civiclake.functions import (
     split_tokens,
     surrogate_key,
 )
-from civiclake.operators import broadcast_if_small, first_per_group, new_rows
+from civiclake.operators import broadcast_if_small, first_per_group
 from civiclake.plans.validation import valid_rows
 from civiclake.schemas import FACT_COLUMNS
 
@@ -192,10 +192,11 @@ def contractor_dimension(bronze: DataFrame, mode: str = FAITHFUL) -> DataFrame:
     return rows.select(surrogate_key("description").alias("id_building_contractor"), "description", "address")
 
 
-def permit_key() -> list[Column]:
-    """Grouping key of a permit number that keeps NULL apart from every text
-    (the same expressions a null-safe equi-join partitions on)."""
-    return [F.coalesce(F.col("permitnumber"), F.lit("")), F.col("permitnumber").isNull()]
+def with_permit_key(df: DataFrame, column: str = "permitnumber") -> DataFrame:
+    """Add __pk/__pn, a grouping key of a permit number that keeps NULL apart
+    from every text, as plain columns so a window and a later equi-join on
+    them share one partitioning."""
+    return df.withColumns({"__pk": F.coalesce(F.col(column), F.lit("")), "__pn": F.col(column).isNull()})
 
 
 def current_versions(
@@ -206,17 +207,26 @@ def current_versions(
     version counting as latest, ties to the earliest load and position.
     Adds the typed issue_date column.
 
-    With stored_ids (a column id_permit), permits already stored are dropped
-    before the versions are ranked, so only new permits are sorted; the
-    ranking window is partitioned on the same null-safe key the anti-join
-    shuffles on, so the raw rows are shuffled once.  probe_max_keys narrows
-    the stored ids first when the raw rows hold few permits (see new_rows).
+    With stored_ids (a column id_permit), permits already stored are left
+    out.  Versions are ranked first, with a partial limit before the shuffle
+    so a hot permit key is cut down map-side; the anti-join with the stored
+    ids then reuses the ranking's partitioning (both use the same key
+    columns), so the raw rows are shuffled once.  probe_max_keys narrows the
+    stored ids with a broadcast of the ranked keys when those are few.
     """
-    typed = valid_rows(bronze).withColumn("issue_date", parse_date_text("issuedate"))
+    typed = with_permit_key(valid_rows(bronze).withColumn("issue_date", parse_date_text("issuedate")))
+    ranked = first_per_group(typed, ["__pk", "__pn"], latest_first())
     if stored_ids is not None:
-        stored = stored_ids.select(F.col("id_permit").alias("permitnumber"))
-        typed = new_rows(typed, stored, ["permitnumber"], null_safe=True, probe_max_keys=probe_max_keys)
-    return first_per_group(typed, permit_key(), latest_first())
+        stored = with_permit_key(stored_ids, "id_permit").select(
+            F.col("__pk").alias("__spk"), F.col("__pn").alias("__spn")
+        )
+        if probe_max_keys is not None:
+            wanted = ranked.select(F.col("__pk").alias("__spk"), F.col("__pn").alias("__spn")).distinct()
+            if wanted.limit(probe_max_keys + 1).count() <= probe_max_keys:
+                stored = stored.join(F.broadcast(wanted), ["__spk", "__spn"], "left_semi")
+        match = (ranked["__pk"] == stored["__spk"]) & (ranked["__pn"] == stored["__spn"])
+        ranked = ranked.join(stored, match, "left_anti")
+    return ranked.drop("__pk", "__pn")
 
 
 def _label_key(column: str, mode: str = FAITHFUL) -> Column:
