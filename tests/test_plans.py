@@ -46,3 +46,20 @@ def test_models_have_no_unpartitioned_window(spark, sf001):
     tables = silver.full_build(read_permit_records(spark, sf001))
     for name, df in tables.items():
         assert "SinglePartition" not in plan_text(df), name
+
+
+def test_incremental_versions_shuffle_raw_rows_once(spark, sf001):
+    from civiclake.plans import silver
+    from civiclake.sources.tables import read_stored_permits
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = silver.current_versions(read_permit_records(spark, sf001), read_stored_permits(spark, sf001).select("id_permit"))
+        text = plan_text(df)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert text.count("WindowGroupLimit") == 2
+    # one exchange for the raw rows (after the partial limit), one for the narrow stored ids
+    assert text.count("Exchange hashpartitioning") == 2
