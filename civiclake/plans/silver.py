@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from civiclake.functions import (
     clean_label,
-    literal_elements,
     clean_party_name,
     default_blank,
     default_null,
     dimension_label,
+    literal_elements,
     lookup_label,
     month_start,
     parse_date_text,
@@ -71,9 +71,9 @@ NATURAL_KEYS = {
     "fact_building_permits": ["id_permit"],
 }
 
-# Version order of one permit: latest issue date first, an undated version
-# counting as latest; ties to the earliest load and position.
 def latest_first() -> list[Column]:
+    """Version order of one permit: latest issue date first, an undated
+    version counting as latest; ties to the earliest load and position."""
     return [F.col("issue_date").desc_nulls_first(), F.col("_batch_id").asc(), F.col("_seq").asc()]
 
 
