@@ -130,10 +130,8 @@ def applicant_dimension(bronze: DataFrame, mode: str = FAITHFUL) -> DataFrame:
     cleans to one name, the best per name is the best among those, and the
     cleaning runs once per spelling.
     """
-    best_raw = first_per_group(bronze, ["applicant"], _applicant_order())
     name = clean_party_name("applicant") if mode == FAITHFUL else applicant_lookup_name()
-    named = best_raw.select(name.alias("clean_name"), "applicantaddress", *_tie_columns())
-    best = first_per_group(named, ["clean_name"], _applicant_order())
+    best = _best_per_name(bronze, name)
     description = default_blank("clean_name")
     return best.select(
         surrogate_key(description).alias("id_applicant"),
@@ -142,12 +140,18 @@ def applicant_dimension(bronze: DataFrame, mode: str = FAITHFUL) -> DataFrame:
     )
 
 
+def _best_per_name(bronze: DataFrame, name: Column) -> DataFrame:
+    """Best applicant record per name: first per raw spelling, then per name
+    among those survivors (each spelling maps to one name)."""
+    best_raw = first_per_group(bronze, ["applicant"], _applicant_order())
+    named = best_raw.select(name.alias("clean_name"), "applicantaddress", *_tie_columns())
+    return first_per_group(named, ["clean_name"], _applicant_order())
+
+
 def best_applicant_records(bronze: DataFrame) -> DataFrame:
     """Per cleaned applicant name (NULL one group), the record whose address
     the applicant dimension keeps."""
-    best_raw = first_per_group(bronze, ["applicant"], _applicant_order())
-    named = best_raw.select(clean_party_name("applicant").alias("clean_name"), "applicantaddress", *_tie_columns())
-    return first_per_group(named, ["clean_name"], _applicant_order()).select(
+    return _best_per_name(bronze, clean_party_name("applicant")).select(
         "clean_name", "_batch_id", "_seq", F.col("applicantaddress").alias("raw_address")
     )
 
