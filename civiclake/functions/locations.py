@@ -18,9 +18,21 @@ def nested_to_json(c: Column | str) -> Column:
 
 
 def is_valid_json(c: Column | str) -> Column:
-    """NULL or text that parses as JSON ('null' included, 'NaN' not)."""
+    """NULL or text that parses as one JSON value ('null' included, 'NaN'
+    not).  The parser stops after the first complete value, so the trimmed
+    text must also end where that value ends: a value opened with '{', '['
+    or '"' closes with the matching character, and a bare scalar holds no
+    whitespace ('{} x' and '1 2' are rejected)."""
     c = _col(c)
-    return c.isNull() | F.try_parse_json(c).isNotNull()
+    t = F.regexp_replace(c, r"^\s+|\s+$", "")
+    first, last = F.left(t, F.lit(1)), F.right(t, F.lit(1))
+    ends_well = (
+        F.when(first == "{", last == "}")
+        .when(first == "[", last == "]")
+        .when(first == '"', last == '"')
+        .otherwise(~t.rlike(r"\s"))
+    )
+    return c.isNull() | (F.try_parse_json(c).isNotNull() & ends_well)
 
 
 def json_point(c: Column | str) -> Column:

@@ -99,7 +99,11 @@ def test_parse_date_text(spark, raw, expected):
     assert one(spark, C.parse_date_text("x"), raw) == expected
 
 
-@pytest.mark.parametrize("raw, ok", [("null", True), ('{"lon": 1.5}', True), ("NaN", False), ("{x", False), (None, True), ("", False)])
+@pytest.mark.parametrize(
+    "raw, ok",
+    [("null", True), ('{"lon": 1.5}', True), ("NaN", False), ("{x", False), (None, True), ("", False),
+     ("{} x", False), ("1 2", False), (' {"a": [1, 2]}\n', True), ('"s p"', True), ("[1] x", False), ("12", True)],
+)
 def test_is_valid_json(spark, raw, ok):
     assert one(spark, C.is_valid_json("x"), raw) is ok
 
