@@ -1,16 +1,13 @@
-"""Connected components of a bipartite graph with DataFrames.
-
-Nodes link to keys (for example a firm spelling to its name and to each
-address it used); two nodes are connected when a chain of shared keys joins
-them.  Each key is first turned into a star: every node of the key links to
-the key's smallest node, so a key shared by many nodes gives as many edges,
-never all pairs.  Then, every round, each node takes the smallest label among
-itself and its neighbours and jumps to its label's own label (pointer
-jumping), so long chains collapse in a logarithmic number of rounds.  The
-work per round is partitioned joins and aggregations; hot labels are handled
-by adaptive skew-join splitting.  Lineage is cut with a reliable checkpoint
-in the shared checkpoint folder every few rounds, so a lost executor
-recomputes at most those rounds.
+"""Connected components with DataFrames.
+
+Nodes carry a label, at first their own id.  In every round each node looks up
+its neighbours' labels and hands the smallest one to itself and to the node its
+own label names (its root), then jumps to its label's label.  Handing labels to
+roots joins whole trees at once, so chains of any length and order collapse in
+about a logarithmic number of rounds; the loop ends when no label changes.
+
+Every round writes its labels to the shared work folder and the next one reads
+them back, so a lost executor repeats at most one round.
 """
 
 from __future__ import annotations
@@ -18,37 +15,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 100
+from civiclake.session import new_work_folder
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """(node, component) for links of two columns (a, b).
+
+    component is the smallest node id that a chain of links reaches.  Links
+    with a NULL end are ignored, repeated links and self-links are harmless,
+    and a node without a link to another node appears if it has a self-link.
+    """
+    spark = links.sparkSession
+    folder = new_work_folder(spark, "components")
+    a, b = links.columns[:2]
+    one_way = links.select(F.col(a).alias("node"), F.col(b).alias("nb")).dropna()
+    one_way.unionByName(one_way.select(F.col("nb").alias("node"), F.col("node").alias("nb"))).distinct().write.parquet(
+        f"{folder}/links"
+    )
+    links = spark.read.parquet(f"{folder}/links")
+    # The first labels need no lookup: the smallest id among a node and its neighbours.
+    links.groupBy("node").agg(F.min("nb").alias("nb")).select(
+        "node", F.least("node", "nb").alias("label"), F.lit(True).alias("changed")
+    ).write.parquet(f"{folder}/labels-0")
+    labels = spark.read.parquet(f"{folder}/labels-0")
+    links = links.where(F.col("node") != F.col("nb"))
+    done = 0
+    while labels.where("changed").limit(1).count():
+        seen = (
+            links.join(labels.select(F.col("node").alias("nb"), F.col("label").alias("nb_label")), "nb")
+            .groupBy("node")
+            .agg(F.min("nb_label").alias("offer"))
+        )
+        offered = labels.join(seen, "node").where(F.col("offer") < F.col("label"))
+        offers = (
+            offered.select("node", "offer")
+            .unionByName(offered.select(F.col("label").alias("node"), "offer"))
+            .groupBy("node")
+            .agg(F.min("offer").alias("offer"))
+        )
+        hooked = labels.join(offers, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        target = hooked.select(F.col("node").alias("label"), F.col("label").alias("jump"))
+        done += 1
+        hooked.join(target, "label", "left").select(
+            "node", F.coalesce("jump", "label").alias("label"), (F.coalesce("jump", "label") != F.col("old")).alias("changed")
+        ).write.parquet(f"{folder}/labels-{done}")
+        labels = spark.read.parquet(f"{folder}/labels-{done}")
+    return labels.select("node", F.col("label").alias("component"))
 
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
-    """(node, component) where component is the smallest node id in the node's
-    connected component.  Nodes must appear in edges (an isolated node can
-    link to a key of its own)."""
+    """(node, component) of nodes that share keys (for example a firm spelling
+    with its name and each address it used); component is the smallest node id
+    in the node's connected component.
+
+    Each key becomes a star: its nodes link to its smallest node, so a key
+    shared by many nodes gives as many links, never all pairs.  A node alone
+    with its keys is a component of its own.
+    """
     e = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
     hub = e.groupBy("key").agg(F.min("node").alias("hub"))
-    star = e.join(hub, "key").where(F.col("node") != F.col("hub")).select("node", F.col("hub").alias("nb"))
-    links = star.unionByName(star.select(F.col("nb").alias("node"), F.col("node").alias("nb"))).distinct().persist()
-    labels = e.select("node").distinct().withColumn("label", F.col("node"))
-    for i in range(MAX_ROUNDS):
-        seen = links.join(labels.withColumnRenamed("node", "nb").withColumnRenamed("label", "nb_label"), "nb").groupBy(
-            "node"
-        ).agg(F.min("nb_label").alias("nb_label"))
-        hooked = labels.join(seen, "node", "left").select(
-            "node", F.least("label", F.coalesce("nb_label", "label")).alias("label")
-        )
-        target = hooked.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = hooked.join(target, "label", "left").select("node", F.coalesce("jump", "label").alias("label"))
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            jumped = jumped.checkpoint()
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    links.unpersist()
-    return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+    found = link_components(e.join(hub, "key").select("node", "hub"))
+    return found.select(F.col("node").alias(node), "component")

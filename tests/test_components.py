@@ -1,15 +1,31 @@
-"""Connected components on chains, stars and isolated nodes."""
+"""Connected components on chains in several orders, stars and isolated nodes."""
 
-from civiclake.operators.components import connected_components
+import random
 
+import pytest
 
-def test_long_chain_and_star(spark):
-    # chain n000 - n001 - ... - n199 through shared keys, plus a star and a loner
-    chain = [(f"n{i:03d}", f"k{i}") for i in range(200)] + [(f"n{i + 1:03d}", f"k{i}") for i in range(199)]
+from civiclake.operators.components import connected_components, link_components
+
+
+def test_star_and_isolated_node(spark):
     star = [(f"s{i:02d}", "hub") for i in range(30)]
-    loner = [("z", "own")]
-    df = spark.createDataFrame(chain + star + loner, "node string, key string")
+    df = spark.createDataFrame(star + [("z", "own"), ("z", "own")], "node string, key string")
     got = {r.node: r.component for r in connected_components(df).collect()}
-    assert all(got[f"n{i:03d}"] == "n000" for i in range(200))
     assert all(got[f"s{i:02d}"] == "s00" for i in range(30))
     assert got["z"] == "z"
+
+
+def chain(order):
+    return list(zip(order, order[1:]))
+
+
+@pytest.mark.parametrize("order", ["ascending", "shuffled", "two smallest at opposite ends"])
+def test_long_chain(spark, order):
+    ids = list(range(300))
+    if order == "shuffled":
+        random.Random(5).shuffle(ids)
+    elif order != "ascending":
+        ids = [0, *range(2, 300), 1]
+    df = spark.createDataFrame(chain(ids) + [(None, 3), (500, 500)], "a long, b long")
+    got = {r.node: r.component for r in link_components(df).collect()}
+    assert got == {**{i: 0 for i in range(300)}, 500: 500}
