@@ -15,20 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
 BLOCK_ROWS = 1 << 16  # a row's place in its block fits 16 bits
 HELD_OCCURRENCES = 2_000_000
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """docs with row_key, a number of its own for every row, also for rows that
-    repeat.  Numbers follow file order, so docs should be read from a table: then
-    a task that runs again gives the same ones."""
-    return docs.withColumn("row_key", F.monotonically_increasing_id())
-
-
 def blocks(batch: pa.RecordBatch, text: str = "text", most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of about `most` bytes of text each (a longer text has its own slice)."""
     size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -78,28 +70,55 @@ def term_postings(keyed: DataFrame, split: Callable[[str], list]) -> DataFrame:
 
 
 def summed(batches: Iterator[tuple[pa.Array, pa.Array, list[np.ndarray]]], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """(row_key, sums) of the values that come with postings, for as many
-    occurrences at a time as memory may hold; a row_key can come several times."""
+    """Sums by document of the values that come with (block, places), for as many
+    occurrences at a time as memory may hold.  A block's sums are one packed row:
+    (block, places, and a list of 64-bit numbers under each name)."""
     held: list = []
     count = 0
 
+    def packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+        at = (ends * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(values))])
+
     def flush() -> pa.RecordBatch:
-        keys = np.concatenate([k for k, _ in held])
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        sums = [np.add.reduceat(np.concatenate([v[i] for _, v in held])[order], first) for i in range(len(names))]
+        block, place = (np.concatenate([h[i] for h in held]) for i in (0, 1))
+        order = np.argsort(block + place, kind="stable")
+        block, place = block[order], place[order]
+        first = np.flatnonzero(np.concatenate([[True], (block[1:] != block[:-1]) | (place[1:] != place[:-1])]))
+        sums = [np.add.reduceat(np.concatenate([h[2][i] for h in held])[order], first) for i in range(len(names))]
         held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(keys[first]), *map(pa.array, sums)], ["row_key", *names])
+        block, place = block[first], place[first]
+        starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
+        ends = np.concatenate([starts, [len(block)]])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(block[starts]), packed(place, ends), *(packed(x, ends) for x in sums)], ["block", "places", *names]
+        )
 
     for block, places, values in batches:
         each = pc.binary_length(places).to_numpy(zero_copy_only=False) // 2
         ends = np.frombuffer(places.buffers()[1], np.int32)[places.offset : places.offset + len(places) + 1]
-        at = np.frombuffer(places.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(np.uint16) if ends[-1] > ends[0] else []
-        held.append((np.repeat(block.to_numpy(), each) + at, [np.repeat(v, each) for v in values]))
+        at = np.frombuffer(places.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(np.uint16)
+        held.append((np.repeat(block.to_numpy(), each), at, [np.repeat(v, each) for v in values]))
         count += len(at)
         if count >= HELD_OCCURRENCES:
             yield flush()
             count = 0
     if count:
         yield flush()
+
+
+def sums_by_row(packed: DataFrame, names: dict[str, str]) -> DataFrame:
+    """(row_key, and the sum under each name) from the rows that summed() made.
+    names maps to long or double.  A group holds one block's sums only."""
+
+    def combine(part: pa.Table) -> pa.Table:
+        place = np.frombuffer(b"".join(part.column("places").to_pylist()), np.uint16)
+        rows, at = np.unique(place, return_inverse=True)
+        out = [pa.array(rows + np.int64(part.column("block")[0].as_py()))]
+        for name, kind in names.items():
+            total = np.zeros(len(rows), np.int64 if kind == "long" else np.float64)
+            np.add.at(total, at, np.frombuffer(b"".join(part.column(name).to_pylist()), total.dtype))
+            out.append(pa.array(total))
+        return pa.Table.from_arrays(out, ["row_key", *names])
+
+    return packed.groupBy("block").applyInArrow(combine, ", ".join(["row_key long", *(f"{n} {k}" for n, k in names.items())]))

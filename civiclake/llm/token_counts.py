@@ -12,7 +12,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm.postings import summed, term_postings, with_row_key
+from civiclake.llm.postings import summed, sums_by_row, term_postings
+from civiclake.llm.rows import with_row_key
 
 # How byte-level BPE cuts text before merging: contractions, then words, numbers
 # and other signs with at most one space before them, then white space.
@@ -88,13 +89,14 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 512) -> Data
 
         yield from summed(values(), ["n_tokens"])
 
-    counts = (
+    packed = (
         term_postings(keyed.withColumn("learn", F.lit(False)), split)
         .select("term", "block", "places")
         .repartition("term")
         .sortWithinPartitions("term")
-        .mapInArrow(count, "row_key long, n_tokens long")
+        .mapInArrow(count, "block long, places binary, n_tokens binary")
     )
+    counts = sums_by_row(packed, {"n_tokens": "long"})
     rows = keyed.select("row_key", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_tokens"))
     none = F.lit(None).cast("long")
     return (
