@@ -1,15 +1,16 @@
 """Exact de-duplication by distributed most-significant-digit radix partitioning.
 
-Documents are split by their leading bytes, then each group again by the bytes
-that follow, until a group has one document or its texts have ended.  Texts that
-ended together are equal byte for byte, so no digest decides equality.  A digit
-is a run of bytes, four times as long in each round: few documents share long
-beginnings, and a text of any length takes a logarithmic number of rounds.
-
-A round counts its groups with map-side aggregation and joins the groups of two
-and more back to the documents, so a group that holds a third of all rows is one
-row on the one side and is split by adaptive execution on the other.  Each round
-writes its outcome to the shared work folder.
+Documents are split by the length of their text and its leading bytes, then each
+group again by the bytes that follow, until a group has one document or its texts
+have ended.  Texts that ended together are equal byte for byte, so no digest
+decides equality.  A digit is a run of bytes, longer in each round: a text of any
+length takes a logarithmic number of rounds.
+
+A bitmap of fixed size tells which first digits may occur twice; all other
+documents are alone and never move.  A round counts its groups with map-side
+aggregation and joins them back to the documents, so a group that holds a third of
+all rows is one row on the one side and is split by adaptive execution on the
+other.  Each round writes its outcome to the shared work folder.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.llm.marks import hash_marks, may_hold
 from civiclake.llm.rows import keep_rows, with_row_key
 from civiclake.session import new_work_folder
 
 FIRST_DIGIT = 64
-GROWTH = 4
+GROWTH = 16
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -42,19 +44,11 @@ def equal_text_groups(docs: DataFrame) -> DataFrame:
     folder = new_work_folder(spark, "exact-dedup")
     text = normalised("text").cast("binary")
     rows = with_row_key(docs.select("doc_id", "text")).select("row_key", "doc_id", text.alias("rest"))
-    digit = F.substring("rest", 1, FIRST_DIGIT)
-
-    # Most documents are alone after the first digit and leave here.
-    shared = rows.groupBy(digit.alias("digit")).agg(F.count("*").alias("n")).where("n > 1")
-    shared.select("digit", F.monotonically_increasing_id().alias("group")).write.parquet(f"{folder}/groups-0")
-    first = rows.withColumn("digit", digit).join(spark.read.parquet(f"{folder}/groups-0"), "digit", "left")
-    first.select(
-        "row_key",
-        "doc_id",
-        "group",
-        F.when(F.col("group").isNotNull(), F.col("rest")).alias("rest"),
-        F.sha2("rest", 256).alias("text_sha256"),
-        F.col("group").isNotNull().alias("open"),
+    rows = rows.select("*", F.octet_length("rest").cast("long").alias("group"))
+    start = F.xxhash64("group", F.substring("rest", 1, FIRST_DIGIT)).alias("start")
+    repeated = hash_marks(rows.groupBy(start).count().where("count > 1"))
+    rows.withColumn("open", may_hold(repeated, start)).select(
+        "row_key", "doc_id", "group", F.when(F.col("open"), F.col("rest")).alias("rest"), F.sha2("rest", 256).alias("text_sha256"), "open"
     ).write.partitionBy("open").parquet(f"{folder}/rows-0")
 
     schema = "row_key long, doc_id long, group long, rest binary, text_sha256 string, open boolean"
@@ -62,7 +56,7 @@ def equal_text_groups(docs: DataFrame) -> DataFrame:
     alone = rows.where("not open").select(
         "row_key", "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
-    settled, at, width, done = [alone], 1 + FIRST_DIGIT, FIRST_DIGIT * GROWTH, 0
+    settled, at, width, done = [alone], 1, FIRST_DIGIT, 0
     rows = rows.where("open")
     while rows.limit(1).count():
         done += 1
