@@ -16,8 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.llm.rows import sample_rows
+
 FEATURES = 1 << 13
-TRAINING_ROWS = 6000  # the classifier learns from at most so many labelled texts
+TRAINING_ROWS = 3000  # the classifier learns from at most so many labelled texts
 UNDETERMINED = "und"
 ROWS_AT_ONCE = 256
 # Learning rate, its damping, and the penalties on absolute and squared weights.
@@ -104,10 +106,10 @@ def temperature(logits: np.ndarray, y: np.ndarray) -> float:
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict | None:
     """A model of the languages in labelled (text, lang); rows without either are
     left out, and None comes back if nothing is left.  n-gram statistics cover all
-    rows; the weights learn from the `rows` with the smallest hash of their text,
-    a tenth of which sets the temperature."""
+    rows; the weights learn from a sample of at most `rows`, a tenth of which sets
+    the temperature."""
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sample = labelled.orderBy(F.xxhash64("text"), "lang").limit(rows).toPandas()
+    sample = sample_rows(labelled, rows).toPandas()
     if sample.empty:
         return None
     idf = inverse_document_frequency(labelled)

@@ -19,8 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.llm.rows import sample_rows
+
 TRAINING_ROWS = 8000  # at most so many good texts, and as many unlabelled ones
 GOOD = 0.3
+FEATURES = 19
 HIDDEN, STEPS, BATCH, RATE, DECAY = 16, 800, 512, 0.01, 1e-4
 LETTER, DIGIT, SPACE, SIGN = range(4)
 
@@ -69,7 +72,7 @@ def text_features(text: str | None) -> list[float]:
 
 
 def feature_matrix(texts) -> np.ndarray:
-    return np.array([text_features(t) for t in texts], np.float64).reshape(len(texts), -1)
+    return np.array([text_features(t) for t in texts], np.float64).reshape(len(texts), FEATURES)
 
 
 class Network:
@@ -117,21 +120,23 @@ def minimise_pu_risk(good: np.ndarray, unlabelled: np.ndarray, prior: float, see
     return net
 
 
-def train(labelled: DataFrame, unlabelled: DataFrame, rows: int = TRAINING_ROWS) -> dict | None:
-    """A model from labelled (text, quality) and unlabelled (text).
+def sampled_features(docs: DataFrame, rows: int) -> np.ndarray:
+    """Features, worked out in tasks, of at most `rows` texts."""
+    features = F.pandas_udf(lambda t: pd.Series(list(feature_matrix(t))), "array<double>")
+    found = sample_rows(docs.select("text"), rows).select(features("text").alias("x")).collect()
+    return np.array([r.x for r in found]).reshape(len(found), FEATURES)
+
 
-    Only rows of quality 1 teach the model what a label means; the share of good
-    text is the mean label.  At most `rows` texts of either kind are used, those
-    with the smallest hashes.  None if there is no good example.
-    """
-    prior = labelled.agg(F.avg("quality")).first()[0]
-    few = lambda d: feature_matrix([r.text for r in d.select("text").orderBy(F.xxhash64("text")).limit(rows).collect()])
-    good, rest = few(labelled.where("quality = 1")), few(unlabelled)
-    if not len(good) or not len(rest):
+def train(good: DataFrame, unlabelled: DataFrame, prior: float | None, rows: int = TRAINING_ROWS) -> dict | None:
+    """A model from good texts, unlabelled texts and the share of good ones among
+    the latter.  At most `rows` texts of either kind are used.  None comes back if
+    there is no good example or no text."""
+    positive, rest = sampled_features(good, rows), sampled_features(unlabelled, rows)
+    if not len(positive) or not len(rest):
         return None
     mean, spread = rest.mean(0), rest.std(0) + 1e-6
-    shaped = [np.clip((x - mean) / spread, -8, 8) for x in (good, rest)]
-    return {"mean": mean, "spread": spread, "network": minimise_pu_risk(*shaped, prior=min(prior, 0.99)), "prior": prior}
+    shaped = [np.clip((x - mean) / spread, -8, 8) for x in (positive, rest)]
+    return {"mean": mean, "spread": spread, "network": minimise_pu_risk(*shaped, prior=min(prior, 0.99))}
 
 
 def score_quality(docs: DataFrame, model: dict | None, good: float = GOOD) -> DataFrame:
@@ -158,7 +163,10 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 5 == 0
-    learn = docs.where(~held_out).select("doc_id", "text")
-    labelled = learn.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-    model = train(labelled, learn)
+    known = labels.where(~held_out & F.col("quality").isNotNull())
+    prior = known.agg(F.avg("quality")).first()[0]
+    # The sample's ids are few, so the documents need no shuffle to find its texts.
+    trusted = sample_rows(known.where("quality = 1").select("doc_id"), TRAINING_ROWS)
+    good = docs.join(F.broadcast(trusted), "doc_id", "left_semi")
+    model = train(good, docs.where(~held_out), prior)
     return score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")

@@ -21,3 +21,17 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     while name in docs.columns:
         name += "_"
     return with_row_key(docs, name).join(keys.select(F.col("row_key").alias(name)), name, "left_semi").select(docs.columns)
+
+
+def sample_rows(docs: DataFrame, rows: int) -> DataFrame:
+    """At most `rows` rows of docs, spread evenly and the same ones in every run.
+
+    Rows are taken by a hash of their number, so copies don't come or go together.
+    A first cut leaves little more than `rows`, which keeps the final choice small.
+    """
+    total = docs.count()
+    keyed = with_row_key(docs, "_row").withColumn("_draw", F.xxhash64("_row"))
+    if total > rows:
+        share = min(1.0, (rows + 4 * rows**0.5) / total)
+        keyed = keyed.where(F.col("_draw") < int((share - 0.5) * 2**64 * (1 - 1e-12)))
+    return keyed.orderBy("_draw").limit(rows).drop("_row", "_draw")

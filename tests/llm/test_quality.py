@@ -23,9 +23,9 @@ def test_held_out_ranking(spark, data_root):
 
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 5.0), (1, None, 5.0), (2, "", 5.0), (3, "word " * 50000, 5.0), (4, "\n | !", 5.0)], "doc_id long, text string, score double")
-    labelled = docs.selectExpr("text", "cast(doc_id < 3 as int) as quality")
-    got = score_quality(docs, train(labelled, docs)).collect()
+    good = docs.where("doc_id < 3")
+    got = score_quality(docs, train(good, docs, 0.6)).collect()
     assert len(got) == 5 and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in got)
-    assert train(labelled.limit(0), docs) is None
+    assert train(docs.limit(0), docs, None) is None
     assert {r.score for r in score_quality(docs, None).collect()} == {0.5}
     assert score_quality(docs.limit(0), None).count() == 0
