@@ -36,6 +36,7 @@ PERCENT = 85
 BANDS, ROWS = 28, 5  # (1 - 0.85**5)**28 = 7e-8 of the links at the threshold share no band
 SKETCH_BITS = 512
 SAMPLES = BANDS * ROWS
+SEEDS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 # Samples that differ between sets at the threshold: 15 % are expected; 6 standard
 # deviations more still count, so a sketch hardly ever hides a link.
 DIFFERING = SAMPLES * (1 - PERCENT / 100) + 6 * (SAMPLES * PERCENT / 100 * (1 - PERCENT / 100)) ** 0.5
@@ -51,13 +52,9 @@ def shingle_set(words: np.ndarray) -> np.ndarray:
 
 def min_hashes(shingles: np.ndarray) -> np.ndarray:
     """The smallest of the set's hashes under each of SAMPLES hash functions."""
-    seeds = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
     least = np.full(SAMPLES, np.iinfo(np.uint64).max)
-    for i in range(0, len(shingles), 4096):
-        part = shingles[i : i + 4096]
-        for k, s in enumerate(seeds):
-            h = part * s
-            least[k] = min(least[k], (h ^ (h >> np.uint64(32))).min())
+    for i in range(0, len(shingles), 512):
+        least = np.minimum(least, (shingles[i : i + 512, None] * SEEDS).min(axis=0))
     return least
 
 
@@ -128,11 +125,10 @@ def tiled(rows: DataFrame, group: str, size: int) -> DataFrame:
     )
 
 
-def sketch_links(part: pd.DataFrame) -> pd.DataFrame:
-    """Pairs that join the bucket's documents into clusters of likely links."""
-    sketches = np.frombuffer(b"".join(part["sketch"]), np.uint64).reshape(len(part), -1)
-    ids, groups, out = part["id"].to_numpy(), Groups(len(part)), []
-    for i in range(len(part) - 1):
+def join_likely(ids: np.ndarray, sketches: np.ndarray, out: list) -> None:
+    """Adds to out the pairs that join a bucket's documents into clusters of likely links."""
+    groups = Groups(len(ids))
+    for i in range(len(ids) - 1):
         rest = i + 1 + np.flatnonzero(groups.label[i + 1 :] != groups.label[i])
         if len(rest):
             bits = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1)
@@ -140,7 +136,34 @@ def sketch_links(part: pd.DataFrame) -> pd.DataFrame:
                 if groups.label[i] != groups.label[j]:
                     groups.join(i, j)
                     out.append((ids[i], ids[j]))
-    return pd.DataFrame(out, columns=["a", "b"]).astype("int64")
+
+
+def sketch_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """join_likely for rows sorted by (bucket, tile_a, tile_b).  Most buckets have two or
+    three rows, so many are done for each batch; the last one may go on in the next."""
+    held: pa.Table | None = None
+
+    def links(rows: pa.Table, whole: bool) -> tuple[pa.RecordBatch, pa.Table]:
+        keys = np.column_stack([rows.column(c).to_numpy() for c in ("bucket", "tile_a", "tile_b")])
+        starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
+        ends = np.append(starts[1:], len(keys))
+        last = len(keys) if whole else starts[-1]
+        ids = rows.column("id").to_numpy()
+        sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
+        out: list = []
+        for a, b in zip(starts, ends):
+            if b <= last:
+                join_likely(ids[a:b], sketches[a:b], out)
+        pairs = np.array(out, np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"]), rows.slice(last)
+
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([batch])
+            found, held = links(rows if held is None else pa.concat_tables([held, rows]), False)
+            yield found
+    if held is not None and len(held):
+        yield links(held, True)[0]
 
 
 def set_links(part: pd.DataFrame) -> pd.DataFrame:
@@ -191,8 +214,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = in_band.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     in_band.join(shared, "bucket").write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets").join(sets.select("id", "sketch"), "id")
-    tiled(buckets, "bucket", BUCKET_TILE).groupBy("bucket", "tile_a", "tile_b").applyInPandas(
-        lambda part: sketch_links(part), "a long, b long"
+    place = ["bucket", "tile_a", "tile_b"]
+    tiled(buckets, "bucket", BUCKET_TILE).select("id", "sketch", *place).repartition(*place).sortWithinPartitions(*place).mapInArrow(
+        sketch_links, "a long, b long"
     ).distinct().write.parquet(f"{folder}/likely")
     clusters = link_components(spark.read.parquet(f"{folder}/likely"))
 
