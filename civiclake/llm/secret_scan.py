@@ -38,8 +38,9 @@ def found_spans(text: Column, kind: str, rank: int, pattern: str, keep) -> Colum
     The engine returns matched texts, not positions, so each match is taken with
     the text before it: lengths then add up to positions, in code points.
     """
-    piece = F.regexp_extract_all(text, F.lit(f"(?s)(.*?)({pattern})"), 0)
-    match = F.regexp_extract_all(text, F.lit(f"(?s)(.*?)({pattern})"), 2)
+    onward = F.lit(f"\\G(?s:(.*?))({pattern})")  # \G: from the last match on, so a text is read once
+    piece = F.regexp_extract_all(text, onward, 0)
+    match = F.regexp_extract_all(text, onward, 2)
     none = F.array().cast(SPAN)
 
     def add(done: Column, pair: Column) -> Column:
