@@ -244,6 +244,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """docs without those that are near copies of a document that stays; columns unchanged."""
+    gone = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
+    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+
+
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the group of near copies that it belongs to."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
