@@ -6,10 +6,8 @@ occurrence of every piece comes out at once.  These occurrences, sorted by where
 end, are the edges of a lattice, and one pass over it settles the best way to each
 position, for all words of the batch together.
 
-For a vocabulary with probabilities, the best way has the largest sum of scores.  For a
-merge (BPE) vocabulary it is the one that merging gives: an edge may follow another only
-if merging the two pieces' text alone yields just these two.  Both agree with the
-reference encoder of the vocabulary's own library.
+The vocabulary is one of merges (BPE), so the best way is the one that merging gives: an
+edge may follow another only if merging the two pieces' text alone yields just these two.
 """
 
 from __future__ import annotations
@@ -26,7 +24,8 @@ from pyspark.sql import functions as F
 
 from civiclake.llm.postings import blocks
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
+REMEMBERED = 200_000  # words, and pairs of pieces, that a worker keeps between batches
 
 
 class Pieces:
@@ -38,7 +37,7 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_proto=model_proto)
         ids = range(model.get_piece_size())
         self.text: list[bytes] = [b""] * len(ids)
-        self.byte_id = np.zeros(256, np.int64)
+        self.byte_id = np.zeros(256, np.int32)
         self.rank: dict[str, float] = {}
         self.id: dict[str, int] = {}
         for i in ids:
@@ -57,6 +56,7 @@ class Pieces:
         self.parts = regex.compile(f" *[{signs}]+| +|[^ ]")
         self.strings = sorted(self.id, key=lambda p: p.encode())
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.words: dict[str, np.ndarray] = {}
         self.plain = [t.decode(errors="replace") for t in self.text]
 
     def merge(self, text: str) -> list[str]:
@@ -134,7 +134,7 @@ def encode_words(words: list[str], pieces: Pieces) -> list[np.ndarray]:
     at, piece = occurrences(text, pieces.strings)
     ids = np.array([pieces.id[p] for p in pieces.strings])[piece]
     ends = at + np.array([len(p) for p in pieces.strings])[piece]
-    # Shorter edges last: of edges to the same place the longest is tried first.
+    # Of edges to the same place the longest is tried first.
     order = np.lexsort((at, ends))
     begins = np.zeros(len(text) + 1, bool)
     begins[first] = True
@@ -156,7 +156,7 @@ def encode_words(words: list[str], pieces: Pieces) -> list[np.ndarray]:
             place, i = last[place]
             back.append(i)
         # Characters without a piece stand alone and become their bytes.
-        out.append(np.array(back[::-1]) if place == a else pieces.byte_id[np.frombuffer(word.encode(), np.uint8)])
+        out.append(np.array(back[::-1], np.int32) if place == a else pieces.byte_id[np.frombuffer(word.encode(), np.uint8)])
     return out
 
 
@@ -176,9 +176,14 @@ def encode(docs: DataFrame, model_proto: bytes) -> DataFrame:
             out: list = []
             for block in blocks(column, most=BATCH_BYTES):
                 words = [pieces.parts.findall(f" {t}") if t else [] for t in block.column("text").to_pylist()]
-                distinct = sorted(set().union(*words))
-                found = dict(zip(distinct, encode_words(distinct, pieces)))
-                out += [np.concatenate([found[w] for w in text]).astype(np.int32) if text else np.zeros(0, np.int32) for text in words]
+                if len(pieces.words) > REMEMBERED:
+                    pieces.words.clear()
+                if len(pieces.pairs) > REMEMBERED:
+                    pieces.pairs.clear()
+                new = sorted(set().union(*words).difference(pieces.words))
+                pieces.words.update(zip(new, encode_words(new, pieces)))
+                found = pieces.words
+                out += [np.concatenate([found[w] for w in text]).astype(np.int32, copy=False) if text else np.zeros(0, np.int32) for text in words]
             yield pd.Series(out)
 
     return docs.withColumn("pieces", run(F.col("text")))
