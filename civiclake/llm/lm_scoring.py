@@ -68,7 +68,6 @@ class Lattice:
     def forward(self, edges: list, n: int) -> np.ndarray:
         """Log probability of each word's beginnings: row i has those up to position i."""
         weight = np.append(self.log_p, -np.inf)  # id -1 is no piece
-        weight[-2] = weight[-2]
         sums = np.full((len(edges), n), -np.inf)
         sums[0] = 0
         for end in range(1, len(edges)):
