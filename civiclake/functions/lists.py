@@ -31,7 +31,7 @@ def split_tokens(c: Column | str) -> Column:
 
 # An element is double-quoted when it is empty, spells NULL in any case, or
 # holds a space, comma, double quote, curly brace or backslash.
-_NEEDS_QUOTES = r'^$|[ ,"{}\\]|^(?i:null)$'
+_NEEDS_QUOTES = r'\A\z|[ ,"{}\\]|\A(?i:null)\z'
 
 
 def array_to_literal(c: Column | str) -> Column:

@@ -139,3 +139,7 @@ def test_local_day_does_not_depend_on_session_zone(spark):
             assert (r.d, r.p) == (dt.date(2024, 3, 10), "2024-03-09"), zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_final_newline_needs_no_quotes(spark):
+    assert one(spark, C.array_to_literal("x"), ["\n", "null\n", "", "NULL"], "x array<string>") == '{\n,null\n,"","NULL"}'

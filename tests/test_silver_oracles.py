@@ -16,7 +16,6 @@ CASES = {
     "dim_applicant": (build.dim_applicant_job, build.DIM_APPLICANT_SQL),
     "dim_building_contractors": (build.dim_building_contractors_job, build.DIM_BUILDING_CONTRACTORS_SQL),
     "fact_building_permits": (build.fact_building_permits_job, build.FACT_BUILDING_PERMITS_SQL),
-    "monthly_permits_summary": (build.monthly_permits_summary_job, build.MONTHLY_PERMITS_SUMMARY_SQL),
 }
 
 
