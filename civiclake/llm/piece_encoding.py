@@ -12,20 +12,36 @@ edge may follow another only if merging the two pieces' text alone yields just t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm.postings import blocks
 
-BATCH_BYTES = 1 << 20
-REMEMBERED = 200_000  # words, and pairs of pieces, that a worker keeps between batches
+BATCH_BYTES = 2 << 20
+REMEMBERED = 400_000  # words, and pairs of pieces, that a worker keeps between batches
+
+
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Splits text at places that no piece reaches over.
+
+    A word is a run of letters or of other signs with the spaces before it.  Signs that
+    no longer piece holds (digits, often) and characters without a piece stand alone.
+    """
+    longer = [p.lstrip(" ") for p in pieces if len(p.lstrip(" ")) > 1]
+    joined = set().union(*longer)
+    runs = [{c for c in joined if c.isalpha()}, {c for c in joined if not c.isalpha()}]
+    if not all(runs[0].issuperset(p) or runs[1].issuperset(p) for p in longer):
+        runs = [joined]
+    alone = {p for p in pieces if len(p) == 1 and p != " "} - joined
+    spaced = [f" *[{re.escape(''.join(sorted(r)))}]{many}" for r, many in [*((r, "+") for r in runs), (alone, "")] if r]
+    return re.compile("|".join([*spaced, " +", "[^ ]"]))
 
 
 class Pieces:
@@ -50,13 +66,11 @@ class Pieces:
                 if " " in plain.lstrip(" "):
                     raise ValueError("pieces that reach over the start of a word are not supported")
                 self.text[i], self.rank[plain], self.id[plain] = plain.encode(), model.get_score(i), i
-        # A word with the spaces before it, spaces alone, or a character without a piece:
-        # no piece goes from other signs on into a space.
-        signs = "".join(regex.escape(p) for p in self.id if len(p) == 1 and p != " ")
-        self.parts = regex.compile(f" *[{signs}]+| +|[^ ]")
-        self.strings = sorted(self.id, key=lambda p: p.encode())
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, np.ndarray] = {}
+        self.parts = word_pattern(self.id)
+        self.strings = np.array([p.encode() for p in self.id])
+        self.string_ids = np.array(list(self.id.values()))
+        self.pairs: dict[int, bool] = {}
+        self.words: dict[str, bytes] = {}
         self.plain = [t.decode(errors="replace") for t in self.text]
 
     def merge(self, text: str) -> list[str]:
@@ -71,10 +85,11 @@ class Pieces:
 
     def may_follow(self, before: int, piece: int) -> bool:
         """Whether merging leaves the two pieces apart; before is -1 at a word's start."""
-        known = self.pairs.get((before, piece))
+        pair = (before + 1) * len(self.text) + piece
+        known = self.pairs.get(pair)
         if known is None:
             parts = [self.plain[piece]] if before < 0 else [self.plain[before], self.plain[piece]]
-            known = self.pairs[before, piece] = self.merge("".join(parts)) == parts
+            known = self.pairs[pair] = self.merge("".join(parts)) == parts
         return known
 
 
@@ -84,56 +99,46 @@ def load_pieces(model_proto: bytes) -> Pieces:
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of text sorted by the `depth` characters that begin there."""
-    rank = np.unique(text, return_inverse=True)[1].astype(np.int64) + 1
-    length = 1
-    while True:
-        after = np.zeros_like(rank)
-        after[:-length] = rank[length:]
-        both = rank * (rank.max() + 1) + after
+    """Positions of text (bytes) sorted by the `depth` bytes that begin there."""
+    padded = np.concatenate([text, np.zeros(8, np.uint8)])
+    eight = np.zeros(len(text), np.uint64)
+    for k in range(8):
+        eight = eight << np.uint64(8) | padded[k : k + len(text)]
+    order = np.argsort(eight, kind="stable")
+    changed, length = np.diff(eight[order]) != 0, 8
+    while length < depth and not changed.all():
+        rank = np.zeros(len(text) + length, np.int64)
+        rank[order] = np.cumsum(np.concatenate([[1], changed]))
+        both = rank[: len(text)] * (len(text) + 1) + rank[length:]
         order = np.argsort(both, kind="stable")
-        length *= 2
-        if length >= depth or length >= len(text):
-            return order
-        changed = np.concatenate([[1], (np.diff(both[order]) != 0).astype(np.int64)])
-        rank[order] = np.cumsum(changed)
-
-
-def occurrences(text: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(positions, piece numbers) of every occurrence of every piece in text (code points).
-    Pieces narrow their ranges of the suffix array by one character at a time, all together."""
-    suffixes = suffix_array(text, max(map(len, pieces)))
-    low, high = np.zeros(len(pieces), np.int64), np.full(len(pieces), len(text), np.int64)
-    size = np.array([len(p) for p in pieces])
-    padded = np.concatenate([text, np.zeros(size.max(), text.dtype)])
-    for k in range(size.max()):
-        live = np.flatnonzero((size > k) & (low < high))
-        wanted = np.array([ord(pieces[i][k]) for i in live], np.int64)
-        bounds = []
-        for target in (wanted, wanted + 1):
-            a, b = low[live].copy(), high[live].copy()
-            while (a < b).any():
-                middle = (a + b) // 2
-                smaller = (padded[suffixes[np.minimum(middle, len(text) - 1)] + k] < target) & (a < b)
-                a, b = np.where(smaller, middle + 1, a), np.where(smaller | (a >= b), b, middle)
-            bounds.append(a)
-        low[live], high[live] = bounds
-    found = high - low
+        changed, length = np.diff(both[order]) != 0, length * 2
+    return order
+
+
+def occurrences(text: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(positions, piece numbers) of every occurrence of every piece in text (bytes)."""
+    depth = pieces.dtype.itemsize + 1
+    suffixes = suffix_array(text, depth)
+    padded = np.concatenate([text, np.zeros(depth, np.uint8)])
+    begins = np.lib.stride_tricks.sliding_window_view(padded, depth)[suffixes].view(f"S{depth}").ravel()
+    low = np.searchsorted(begins, pieces)
+    # No byte of UTF-8 is as large as 255: a piece with it added comes after all that begins with the piece.
+    found = np.searchsorted(begins, np.char.add(pieces, b"\xff")) - low
     starts = np.repeat(low - np.concatenate([[0], np.cumsum(found)[:-1]]), found)
     return suffixes[starts + np.arange(found.sum())], np.repeat(np.arange(len(pieces)), found)
 
 
-def encode_words(words: list[str], pieces: Pieces) -> list[np.ndarray]:
-    """Piece ids of each word."""
+def encode_words(words: list[str], pieces: Pieces) -> list[bytes]:
+    """Piece ids of each word, as 32-bit numbers."""
     if not words:
         return []
-    text = np.frombuffer("\0".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
-    text = np.append(text, 0)
-    size = np.fromiter(map(len, words), np.int64, len(words))
+    coded = [w.encode() for w in words]
+    text = np.frombuffer(b"\0".join(coded) + b"\0", np.uint8)
+    size = np.fromiter(map(len, coded), np.int64, len(coded))
     first = np.concatenate([[0], np.cumsum(size + 1)[:-1]])
     at, piece = occurrences(text, pieces.strings)
-    ids = np.array([pieces.id[p] for p in pieces.strings])[piece]
-    ends = at + np.array([len(p) for p in pieces.strings])[piece]
+    ids = pieces.string_ids[piece]
+    ends = at + np.char.str_len(pieces.strings)[piece]
     # Of edges to the same place the longest is tried first.
     order = np.lexsort((at, ends))
     begins = np.zeros(len(text) + 1, bool)
@@ -150,13 +155,13 @@ def encode_words(words: list[str], pieces: Pieces) -> list[np.ndarray]:
         elif a in last and may_follow(last[a][1], i):
             last[e] = (a, i)
     out = []
-    for word, a, n in zip(words, first.tolist(), size.tolist()):
+    for word, a, n in zip(coded, first.tolist(), size.tolist()):
         back, place = [], a + n
         while place > a and place in last:
             place, i = last[place]
             back.append(i)
         # Characters without a piece stand alone and become their bytes.
-        out.append(np.array(back[::-1], np.int32) if place == a else pieces.byte_id[np.frombuffer(word.encode(), np.uint8)])
+        out.append(array("i", back[::-1]).tobytes() if place == a else pieces.byte_id[np.frombuffer(word, np.uint8)].tobytes())
     return out
 
 
@@ -168,13 +173,11 @@ def encode(docs: DataFrame, model_proto: bytes) -> DataFrame:
     empty texts have no pieces.
     """
 
-    @F.pandas_udf("array<int>")
-    def run(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = load_pieces(model_proto)
         for part in parts:
-            column = pa.RecordBatch.from_arrays([pa.array(part, pa.string())], ["text"])
-            out: list = []
-            for block in blocks(column, most=BATCH_BYTES):
+            for block in blocks(pa.RecordBatch.from_arrays([part], ["text"]), most=BATCH_BYTES):
                 words = [pieces.parts.findall(f" {t}") if t else [] for t in block.column("text").to_pylist()]
                 if len(pieces.words) > REMEMBERED:
                     pieces.words.clear()
@@ -182,9 +185,9 @@ def encode(docs: DataFrame, model_proto: bytes) -> DataFrame:
                     pieces.pairs.clear()
                 new = sorted(set().union(*words).difference(pieces.words))
                 pieces.words.update(zip(new, encode_words(new, pieces)))
-                found = pieces.words
-                out += [np.concatenate([found[w] for w in text]).astype(np.int32, copy=False) if text else np.zeros(0, np.int32) for text in words]
-            yield pd.Series(out)
+                ids = [b"".join(map(pieces.words.__getitem__, w)) for w in words]
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     return docs.withColumn("pieces", run(F.col("text")))
 
@@ -192,12 +195,13 @@ def encode(docs: DataFrame, model_proto: bytes) -> DataFrame:
 def decode(encoded: DataFrame, model_proto: bytes) -> DataFrame:
     """encoded with decoded, the text of its pieces; NULL pieces give an empty text."""
 
-    @F.pandas_udf("string")
-    def run(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         text = load_pieces(model_proto).text
         for part in parts:
             # The first byte is the space that encoding put before the text.
-            yield pd.Series(["" if ids is None else b"".join([text[i] for i in ids])[1:].decode(errors="replace") for ids in part], dtype=object)
+            joined = (b"".join(map(text.__getitem__, ids.as_py() or ()))[1:] for ids in part)
+            yield pa.array([t.decode(errors="replace") for t in joined], pa.string())
 
     return encoded.withColumn("decoded", run(F.col("pieces")))
 
