@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from civiclake.llm.postings import blocks
 
-BATCH_BYTES = 2 << 20
-REMEMBERED = 400_000  # words, and pairs of pieces, that a worker keeps between batches
+BATCH_BYTES = 1 << 20
+REMEMBERED = 250_000  # words, and pairs of pieces, that a worker keeps between batches
+EDGES = 1 << 16  # edges that are Python numbers at a time
+UNREACHED, WORD_START = -2, -1
 
 
 def word_pattern(pieces: Iterable[str]) -> re.Pattern:
@@ -84,11 +86,11 @@ class Pieces:
         return parts
 
     def may_follow(self, before: int, piece: int) -> bool:
-        """Whether merging leaves the two pieces apart; before is -1 at a word's start."""
+        """Whether merging leaves the two pieces apart; before is WORD_START at a word's start."""
         pair = (before + 1) * len(self.text) + piece
         known = self.pairs.get(pair)
         if known is None:
-            parts = [self.plain[piece]] if before < 0 else [self.plain[before], self.plain[piece]]
+            parts = [self.plain[piece]] if before == WORD_START else [self.plain[before], self.plain[piece]]
             known = self.pairs[pair] = self.merge("".join(parts)) == parts
         return known
 
@@ -141,25 +143,20 @@ def encode_words(words: list[str], pieces: Pieces) -> list[bytes]:
     ends = at + np.char.str_len(pieces.strings)[piece]
     # Of edges to the same place the longest is tried first.
     order = np.lexsort((at, ends))
-    begins = np.zeros(len(text) + 1, bool)
-    begins[first] = True
-    last: dict[int, tuple[int, int]] = {}  # position -> (where its last piece starts, piece)
-    may_follow = pieces.may_follow
-    starts = begins.tolist()
-    for a, e, i in zip(at[order].tolist(), ends[order].tolist(), ids[order].tolist()):
-        if e in last:
-            continue
-        if starts[a]:
-            if may_follow(-1, i):
-                last[e] = (a, i)
-        elif a in last and may_follow(last[a][1], i):
-            last[e] = (a, i)
+    reached = np.full(len(text) + 1, UNREACHED, np.int32)  # the piece that leads to each position
+    reached[first] = WORD_START
+    reached, came_from = array("i", reached.tobytes()), array("i", bytes(4 * len(reached)))
+    for k in range(0, len(order), EDGES):
+        some = order[k : k + EDGES]
+        for a, e, i in zip(at[some].tolist(), ends[some].tolist(), ids[some].tolist()):
+            if reached[e] == UNREACHED and reached[a] != UNREACHED and pieces.may_follow(reached[a], i):
+                reached[e], came_from[e] = i, a
     out = []
     for word, a, n in zip(coded, first.tolist(), size.tolist()):
         back, place = [], a + n
-        while place > a and place in last:
-            place, i = last[place]
-            back.append(i)
+        while place > a and reached[place] != UNREACHED:
+            back.append(reached[place])
+            place = came_from[place]
         # Characters without a piece stand alone and become their bytes.
         out.append(array("i", back[::-1]).tobytes() if place == a else pieces.byte_id[np.frombuffer(word, np.uint8)].tobytes())
     return out
