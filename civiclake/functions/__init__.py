@@ -12,11 +12,12 @@ from civiclake.functions.keys import surrogate_key
 from civiclake.functions.lists import (
     array_to_literal,
     literal_elements,
+    sorted_list_sql,
     sorted_list_text,
     split_tokens,
     strip_array_syntax,
 )
-from civiclake.functions.locations import is_valid_json, json_point, nested_to_json
+from civiclake.functions.locations import is_valid_json, nested_to_json
 from civiclake.functions.text import (
     UNKNOWN,
     clean_label,
@@ -41,7 +42,6 @@ __all__ = [
     "is_blank",
     "is_valid_date_text",
     "is_valid_json",
-    "json_point",
     "literal_elements",
     "local_date",
     "lookup_label",
@@ -50,6 +50,7 @@ __all__ = [
     "parse_date_text",
     "parse_iso_date",
     "previous_local_day",
+    "sorted_list_sql",
     "sorted_list_text",
     "split_tokens",
     "strip_array_syntax",

@@ -52,12 +52,17 @@ def array_to_literal(c: Column | str) -> Column:
     )
 
 
-def sorted_list_text(column_name: str) -> Column:
-    """Aggregate: join a group's texts with ', ', ordered by lower-cased text
+def sorted_list_sql(column_name: str) -> str:
+    """SQL text of an aggregate: join a group's texts with ', ', ordered by lower-cased text
     with lower case before upper case on ties ('a, b, Z'); '' sorts first.
     NULL for a group without values."""
     q = f"`{column_name}`"
-    return F.expr(f"listagg({q}, ', ') within group (order by lower({q}), {q} desc)")
+    return f"listagg({q}, ', ') within group (order by lower({q}), {q} desc)"
+
+
+def sorted_list_text(column_name: str) -> Column:
+    """The aggregate of sorted_list_sql as a column."""
+    return F.expr(sorted_list_sql(column_name))
 
 
 # One element of an array literal: a double-quoted string (with backslash

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,28 +18,15 @@ def nested_to_json(c: Column | str) -> Column:
 
 
 def is_valid_json(c: Column | str) -> Column:
-    """NULL or text that parses as one JSON value ('null' included, 'NaN'
-    not).  The parser stops after the first complete value, so the trimmed
-    text must also end where that value ends: a value opened with '{', '['
-    or '"' closes with the matching character, and a bare scalar holds no
-    whitespace ('{} x' and '1 2' are rejected)."""
+    """NULL or text that parses as one JSON value ('null' included, 'NaN' not).
+
+    The parser stops after the first complete value.  So the text is also read as the
+    only element of an array and as the only field of an object: text that goes on after
+    its value breaks at least one of the two.  Objects may repeat a key, as JSON allows;
+    that is a setting of the session, which this function makes.
+    """
     c = _col(c)
-    t = F.regexp_replace(c, r"^\s+|\s+$", "")
-    first, last = F.left(t, F.lit(1)), F.right(t, F.lit(1))
-    ends_well = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .otherwise(~t.rlike(r"\s"))
-    )
-    return c.isNull() | (F.try_parse_json(c).isNotNull() & ends_well)
-
-
-def json_point(c: Column | str) -> Column:
-    """Struct<lon double, lat double> of a point JSON text; NULL fields where the
-    text is not an object with numeric lon and lat."""
-    v = F.try_parse_json(_col(c))
-    return F.struct(
-        F.try_variant_get(v, "$.lon", "double").alias("lon"),
-        F.try_variant_get(v, "$.lat", "double").alias("lat"),
-    )
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    in_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    return c.isNull() | (in_array.isNotNull() & in_object.isNotNull())

@@ -94,19 +94,17 @@ def build_silver(
     return written
 
 
-def silver_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    """Fresh reads of the stored silver tables (file listings taken now)."""
-    out = {t: wh.table(t) for t in silver.SILVER_TABLES}
-    out["fact_building_permits"] = wh.table("fact_building_permits", FACT_SCHEMA)
-    return out
-
-
 def publish_summary(wh: Warehouse, view: str = SUMMARY_VIEW) -> DataFrame:
-    """(Re)register the monthly summary as a temporary view over the stored
-    tables; a query of the view recomputes it from the tables as they are
-    now."""
-    summary = silver.monthly_summary(silver_tables(wh))
-    summary.createOrReplaceTempView(view)
+    """Register the monthly summary, and each silver table under its own name,
+    as views for SQL users.
+
+    The views are SQL over the table folders, so each query of one reads the
+    tables as they are then, later loads included.  The tables' names stand
+    for the warehouse published last; each summary keeps its own warehouse.
+    """
+    tables = {t: wh.table_sql(t, wh.table(t).columns) for t in silver.SILVER_TABLES}
+    for name, query in {**tables, view: silver.monthly_summary_sql(tables)}.items():
+        wh.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
     return wh.spark.table(view)
 
 

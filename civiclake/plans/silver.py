@@ -21,9 +21,8 @@ from civiclake.functions import (
     dimension_label,
     literal_elements,
     lookup_label,
-    month_start,
     parse_date_text,
-    sorted_list_text,
+    sorted_list_sql,
     split_tokens,
     surrogate_key,
 )
@@ -356,60 +355,37 @@ def full_build(bronze: DataFrame, mode: str = FAITHFUL) -> dict[str, DataFrame]:
     return out
 
 
-def permit_use_lists(tables: dict[str, DataFrame]) -> DataFrame:
-    """Each permit's property-use and use-category tokens folded into two
-    sorted ', '-joined texts (NULL for a list without tokens).
-
-    Both bridges are labelled from their token dimensions (stored tables read
-    from Parquet, which Spark broadcasts while under its size threshold),
-    tagged and folded in a single aggregation, so the permit-keyed shuffle
-    happens once for both lists."""
-    uses = (
-        tables["dim_permits_property_use"]
-        .join(tables["dim_property_use"], "id_property_use", "left")
-        .select("id_permit", F.col("description").alias("pu"), F.lit(None).cast("string").alias("uc"))
-    )
-    cats = (
-        tables["dim_permits_use_category"]
-        .join(tables["dim_use_category"], "id_use_category", "left")
-        .select("id_permit", F.lit(None).cast("string").alias("pu"), F.col("description").alias("uc"))
-    )
-    return uses.unionByName(cats).groupBy("id_permit").agg(
-        sorted_list_text("pu").alias("property_use"), sorted_list_text("uc").alias("use_category")
-    )
-
-
-def monthly_summary(tables: dict[str, DataFrame]) -> DataFrame:
+def monthly_summary_sql(tables: dict[str, str]) -> str:
     """Count, total and mean project value by issue month, work type,
     property-use list, use-category list and local area.
 
-    Each bridge is folded to one row per permit before it meets the fact, so
-    many-to-many rows never multiply the measures.  Every fact row counts
-    once, duplicates included; NULL keys form their own groups.
+    tables gives a query for each silver table.  Each bridge is folded to one
+    row per permit before it meets the fact, so many-to-many rows never
+    multiply the measures; both are folded in one aggregation, so rows move by
+    permit once for both lists.  Every fact row counts once, duplicates
+    included; NULL keys form their own groups.
     """
-    fact = tables["fact_building_permits"]
-    work = tables["dim_work_type"].select("id_work_type", F.col("description").alias("work_type"))
-    area = tables["dim_geo_local_area"].select("id_geo_local_area", F.col("description").alias("local_area"))
-    universe = (
-        fact.select(
-            "id_permit",
-            month_start("issue_date").alias("issue_month"),
-            "id_work_type",
-            "id_geo_local_area",
-            "project_value",
-        )
-        .join(work, "id_work_type", "left")
-        .join(area, "id_geo_local_area", "left")
-    )
-    keys = ["issue_month", "work_type", "property_use", "use_category", "local_area"]
-    return (
-        universe.join(permit_use_lists(tables), "id_permit", "left")
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("issue_permits"),
-            F.sum("project_value").alias("total_project_value"),
-            F.avg("project_value").alias("avg_project_value"),
-        )
-    )
-
-
+    named = ",\n".join(f"{name} AS ({query})" for name, query in tables.items())
+    return f"""
+WITH {named},
+tagged_use AS (
+  SELECT id_permit, description AS property_use, CAST(NULL AS STRING) AS use_category
+  FROM dim_permits_property_use LEFT JOIN dim_property_use USING (id_property_use)
+  UNION ALL
+  SELECT id_permit, NULL, description
+  FROM dim_permits_use_category LEFT JOIN dim_use_category USING (id_use_category)
+),
+permit_lists AS (
+  SELECT id_permit, {sorted_list_sql("property_use")} AS property_use, {sorted_list_sql("use_category")} AS use_category
+  FROM tagged_use
+  GROUP BY id_permit
+)
+SELECT trunc(issue_date, 'MONTH') AS issue_month, dim_work_type.description AS work_type,
+  property_use, use_category, dim_geo_local_area.description AS local_area,
+  count(*) AS issue_permits, sum(project_value) AS total_project_value, avg(project_value) AS avg_project_value
+FROM fact_building_permits
+LEFT JOIN dim_work_type USING (id_work_type)
+LEFT JOIN dim_geo_local_area USING (id_geo_local_area)
+LEFT JOIN permit_lists USING (id_permit)
+GROUP BY ALL
+"""

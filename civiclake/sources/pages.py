@@ -20,9 +20,8 @@ PAGE_SIZE = 100
 
 
 def is_final_page() -> Column:
-    """A page that ends the scan: failed, or without records."""
-    results = F.col("results")
-    return (F.col("http_status") != 200) | results.isNull() | (F.size(results) == 0)
+    """A page that ends the scan: failed, or without records (n_records)."""
+    return (F.col("http_status") != 200) | (F.col("n_records") == 0)
 
 
 def scanned_pages(pages: DataFrame) -> DataFrame:
@@ -31,9 +30,11 @@ def scanned_pages(pages: DataFrame) -> DataFrame:
     and including the first final page.  Adds is_final and n_records.
 
     Pages are clustered by run once; both windows below reuse that
-    partitioning, so the scan costs one shuffle.
+    partitioning, so the scan costs one shuffle.  Records are counted before
+    it, so they are shuffled only for callers that go on to read them.
     """
-    by_run = pages.repartition("run_id")
+    counted = pages.withColumn("n_records", F.coalesce(F.array_size("results"), F.lit(0)))
+    by_run = counted.repartition("run_id")
     copies = Window.partitionBy("run_id", "page_offset").orderBy("fetched_at", "page_id")
     first_copy = by_run.withColumn("__copy", F.row_number().over(copies)).where(F.col("__copy") == 1).drop("__copy")
     run = Window.partitionBy("run_id")
@@ -44,7 +45,6 @@ def scanned_pages(pages: DataFrame) -> DataFrame:
     return read.withColumns(
         {
             "is_final": F.coalesce(F.col("page_offset") == F.col("__stop"), F.lit(False)),
-            "n_records": F.coalesce(F.size("results"), F.lit(0)),
             "has_final": F.col("__stop").isNotNull(),
         }
     ).drop("__stop")

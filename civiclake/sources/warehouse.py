@@ -18,6 +18,8 @@ warehouse writes itself.
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,6 +127,17 @@ class Warehouse:
             return seed.unionByName(own.select(*seed.columns))
         return own if own is not None else seed
 
+    def table_sql(self, table: str, columns: list[str]) -> str:
+        """A query of the table's stored rows.  It names the table's folder, so
+        every run of it also reads loads written after the text was made."""
+        names = ", ".join(columns)
+        query = f"SELECT {names} FROM parquet.`{self.silver_path(table)}`"
+        if table in self.seeds:
+            seed = f"seed_{table}_{md5(self.root.encode()).hexdigest()[:12]}"
+            self.seeds[table].createOrReplaceTempView(seed)
+            query += f" UNION ALL SELECT {names} FROM {seed}"
+        return query
+
     def table_without_seed(self, table: str, schema: StructType | None = None) -> DataFrame | None:
         """Only the rows this warehouse's own loads wrote."""
         return self._own_silver(table, schema)
@@ -171,9 +184,9 @@ class Warehouse:
     def mark_modelled(self) -> None:
         self.spark.createDataFrame([(1,)], "modelled int").write.mode("overwrite").parquet(self.control_path("modelled"))
 
-    def batches(self, batch_ids: DataFrame) -> DataFrame:
-        """Raw rows of the given batches (a partition-pruned read)."""
-        return self.bronze().join(batch_ids.select("_batch_id").distinct(), "_batch_id", "left_semi").select(*BRONZE_COLUMNS)
+    def batches(self, batch_ids: list[int]) -> DataFrame:
+        """Raw rows of the given batches; only their partitions are read."""
+        return self.bronze().where(F.col("_batch_id").isin(batch_ids))
 
     def mark_loaded(self, runs: DataFrame) -> None:
         """Record runs as completely loaded; called after all tables are written."""

@@ -102,7 +102,9 @@ def test_parse_date_text(spark, raw, expected):
 @pytest.mark.parametrize(
     "raw, ok",
     [("null", True), ('{"lon": 1.5}', True), ("NaN", False), ("{x", False), (None, True), ("", False),
-     ("{} x", False), ("1 2", False), (' {"a": [1, 2]}\n', True), ('"s p"', True), ("[1] x", False), ("12", True)],
+     ("{} x", False), ("1 2", False), (' {"a": [1, 2]}\n', True), ('"s p"', True), ("[1] x", False), ("12", True),
+     ("{} {}", False), ('{"a":1}{"b":2}', False), ('{"a":1}x}', False), ('{"a":1,"a":2}', True), ("1,2", False),
+     ("1],[2", False), ('1},{"v":2', False)],
 )
 def test_is_valid_json(spark, raw, ok):
     assert one(spark, C.is_valid_json("x"), raw) is ok

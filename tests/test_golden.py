@@ -89,3 +89,14 @@ def test_rerun_of_a_half_written_load_is_whole(spark, tmp_path):
     before = wh.table("fact_building_permits").count()
     build_silver(wh, b, "load1")
     assert wh.table("fact_building_permits").count() == before == 5
+
+
+def test_published_views_show_later_loads(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    build_silver(wh, bronze(spark, runs=(1,)), "load1")
+    publish_summary(wh, "by_month")
+    count = "select sum(issue_permits) as n from by_month"
+    assert spark.sql(count).first().n == 4
+    build_silver(wh, bronze(spark), "load2")
+    assert spark.sql(count).first().n == 5
+    assert spark.sql("select * from fact_building_permits where id_permit = 'BP5'").count() == 1

@@ -1,8 +1,10 @@
 """Physical plans: no Python in the model plans, no cartesian products,
 filters reach the Parquet scan, top-1 windows are limited before the shuffle."""
 
-from civiclake.plans import analytics, audits, build
-from civiclake.sources.tables import read_permit_records
+from civiclake.plans import analytics, audits, build, landing
+from civiclake.sources import pages
+from civiclake.sources.tables import read_load_runs, read_permit_pages, read_permit_records
+from civiclake.sources.warehouse import Warehouse
 
 
 def plan_text(df):
@@ -63,3 +65,21 @@ def test_incremental_versions_shuffle_raw_rows_once(spark, sf001):
     assert text.count("WindowGroupLimit") == 2
     # one exchange for the raw rows (after the partial limit), one for the narrow stored ids
     assert text.count("Exchange hashpartitioning") == 2
+
+
+def test_choosing_pages_does_not_move_their_records(spark, sf001):
+    landed, runs = read_permit_pages(spark, sf001), read_load_runs(spark, sf001)
+    scan = pages.scanned_pages(landed)
+    for df in (pages.page_scan_report(landed), pages.loadable_runs(scan, runs), landing.empty_runs_job(spark, sf001)):
+        below = df._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+        moved = below.splitlines()[1]
+        assert "n_records" in moved and ", results#" not in moved and "[results#" not in moved, moved
+
+
+def test_batches_are_read_by_partition(spark, sf001, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.load_batches(read_permit_records(spark, sf001).limit(500))
+    batch = wh.own_batch_ids()[0]
+    text = plan_text(wh.batches([batch]))
+    filters = text.split("PartitionFilters: [")[1].split("]")[0]
+    assert str(batch) in filters and "Exchange" not in text
