@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from civiclake.llm.postings import blocks
 
 BATCH_BYTES = 1 << 20
 REMEMBERED = 250_000  # words, and pairs of pieces, that a worker keeps between batches
+DECODED_ROWS = 512
 EDGES = 1 << 16  # edges that are Python numbers at a time
 UNREACHED, WORD_START = -2, -1
 
@@ -53,21 +55,18 @@ class Pieces:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_proto=model_proto)
-        ids = range(model.get_piece_size())
-        self.text: list[bytes] = [b""] * len(ids)
+        self.text = piece_bytes(model_proto).to_pylist()
         self.byte_id = np.zeros(256, np.int32)
         self.rank: dict[str, float] = {}
         self.id: dict[str, int] = {}
-        for i in ids:
-            piece = model.id_to_piece(i)
+        for i, text in enumerate(self.text):
             if model.is_byte(i):
-                self.byte_id[int(piece[3:5], 16)] = i
-                self.text[i] = bytes([int(piece[3:5], 16)])
-            elif not (model.is_control(i) or model.is_unknown(i)):
-                plain = piece.replace("▁", " ")
+                self.byte_id[text[0]] = i
+            elif text:
+                plain = text.decode()
                 if " " in plain.lstrip(" "):
                     raise ValueError("pieces that reach over the start of a word are not supported")
-                self.text[i], self.rank[plain], self.id[plain] = plain.encode(), model.get_score(i), i
+                self.rank[plain], self.id[plain] = model.get_score(i), i
         self.parts = word_pattern(self.id)
         self.strings = np.array([p.encode() for p in self.id])
         self.string_ids = np.array(list(self.id.values()))
@@ -189,16 +188,34 @@ def encode(docs: DataFrame, model_proto: bytes) -> DataFrame:
     return docs.withColumn("pieces", run(F.col("text")))
 
 
+def piece_bytes(model_proto: bytes) -> pa.Array:
+    """The text of every piece id as bytes, with a space for the mark of word starts."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_proto=model_proto)
+    text = []
+    for i in range(model.get_piece_size()):
+        piece = model.id_to_piece(i)
+        if model.is_byte(i):
+            text.append(bytes([int(piece[3:5], 16)]))
+        else:
+            text.append(b"" if model.is_control(i) or model.is_unknown(i) else piece.replace("▁", " ").encode())
+    return pa.array(text, pa.binary())
+
+
 def decode(encoded: DataFrame, model_proto: bytes) -> DataFrame:
     """encoded with decoded, the text of its pieces; NULL pieces give an empty text."""
 
     @F.arrow_udf("string")
     def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        text = load_pieces(model_proto).text
+        text = piece_bytes(model_proto)
         for part in parts:
-            # The first byte is the space that encoding put before the text.
-            joined = (b"".join(map(text.__getitem__, ids.as_py() or ()))[1:] for ids in part)
-            yield pa.array([t.decode(errors="replace") for t in joined], pa.string())
+            for start in range(0, len(part), DECODED_ROWS):
+                some = part.slice(start, DECODED_ROWS)
+                ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(some), 0).to_pylist()])
+                joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), text.take(some.flatten())), b"")
+                # The first byte is the space that encoding put before the text.
+                yield pa.array([t[1:].decode(errors="replace") for t in joined.to_pylist()], pa.string())
 
     return encoded.withColumn("decoded", run(F.col("pieces")))
 
