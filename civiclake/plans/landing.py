@@ -179,8 +179,8 @@ def ingest_run_to_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_records(landed: DataFrame, runs: DataFrame) -> DataFrame:
     """Records of the loadable runs as the archive stores them: not
-    de-duplicated, nested fields encoded, with request_day and seq."""
-    return pages.encode_record(pages.loaded_records(landed, runs)).select("request_day", "seq", *SOURCE_COLUMNS)
+    de-duplicated, nested fields encoded, with request_day, batch_id and seq."""
+    return pages.encode_record(pages.loaded_records(landed, runs)).select("request_day", "batch_id", "seq", *SOURCE_COLUMNS)
 
 
 def csv_daily_archive_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,27 +195,20 @@ def csv_daily_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def restore_batches(spark: SparkSession, archive_folder: str, day_batches: DataFrame) -> DataFrame:
-    """Raw batches rebuilt from archived days: rows read with the declared
-    schema, _seq = position in the day (pages are full except the last),
-    _batch_id from the day's run, first record per permit number."""
-    restored = archive.read_day_archive(spark, archive_folder).withColumns(
-        {"request_day": archive.archive_day_column(), "seq": F.col("row_no") - 1}
-    )
-    with_batch = restored.join(day_batches.select("request_day", "batch_id"), "request_day")
-    kept = pages.first_record_per_permit(with_batch, run_key="batch_id")
-    return kept.select(*SOURCE_COLUMNS, F.col("batch_id").alias("_batch_id"), F.col("seq").alias("_seq"))
+def restore_batches(spark: SparkSession, archive_folder: str) -> DataFrame:
+    """Raw batches rebuilt from the archived days alone: the first record of
+    each permit number in each batch."""
+    restored = archive.read_day_archive(spark, archive_folder).withColumnRenamed("_seq", "seq")
+    kept = pages.first_record_per_permit(restored, run_key="_batch_id")
+    return kept.select(*SOURCE_COLUMNS, "_batch_id", F.col("seq").alias("_seq"))
 
 
 def archive_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the loadable runs as CSV, then rebuild the raw batches from the
-    archive alone (plus the run list); equals loading the runs directly."""
-    landed = read_permit_pages(spark, folder)
-    runs = read_load_runs(spark, folder)
+    archive alone; equals loading the runs directly."""
     target = new_work_folder(spark, "archive")
-    archive.write_day_archive(archive_records(landed, runs), target)
-    day_batches = pages.loadable_runs(pages.scanned_pages(landed), runs)
-    return restore_batches(spark, target, day_batches)
+    archive.write_day_archive(archive_records(read_permit_pages(spark, folder), read_load_runs(spark, folder)), target)
+    return restore_batches(spark, target)
 
 
 # --- DuckDB reference queries ------------------------------------------------

@@ -35,6 +35,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from civiclake.schemas import PAGE_SCHEMA, RECORD_FIELDS
 
 RETRY_STATUSES = {429, 500, 502, 503, 504}
+PAGES_PER_RUN = 1_000_000  # page ids of different runs lie this far apart
 
 
 def http_fetch(url: str, timeout: float):
@@ -58,64 +59,46 @@ def _load_fetcher(spec: str | None):
     return getattr(importlib.import_module(module), name)
 
 
-def _as_str_list(v):
-    if v is None:
-        return None
-    if not isinstance(v, list):
-        return None
-    return [None if x is None else str(x) for x in v]
+def _checked(v, kind):
+    """v, which must be of the given type; its parts are looked at next."""
+    if not isinstance(v, kind):
+        raise TypeError(f"expected {kind.__name__}")
+    return v
 
 
-def _as_float(v):
-    try:
-        return None if v is None else float(v)
-    except (TypeError, ValueError):
-        return None
-
-
-def _as_int(v):
-    try:
-        return None if v is None else int(v)
-    except (TypeError, ValueError):
-        return None
-
-
-def _geom(v):
-    if not isinstance(v, dict):
-        return None
-    g = v.get("geometry")
-    geometry = None
-    if isinstance(g, dict):
-        coords = g.get("coordinates")
-        coords = [_as_float(c) for c in coords] if isinstance(coords, list) else None
-        geometry = (coords, None if g.get("type") is None else str(g.get("type")))
-    return (None if v.get("type") is None else str(v.get("type")), geometry)
-
+def _optional(convert):
+    """The conversion for a field that may be missing."""
+    return lambda v: None if v is None else convert(v)
 
-def _point(v):
-    if not isinstance(v, dict):
-        return None
-    return (_as_float(v.get("lon")), _as_float(v.get("lat")))
 
+_text, _float, _int = _optional(str), _optional(float), _optional(int)
+_texts = _optional(lambda v: [_text(x) for x in _checked(v, list)])
+_geometry = _optional(
+    lambda v: (_optional(lambda c: [_float(x) for x in _checked(c, list)])(_checked(v, dict).get("coordinates")), _text(v.get("type")))
+)
+_geom = _optional(lambda v: (_text(_checked(v, dict).get("type")), _geometry(v.get("geometry"))))
+_point = _optional(lambda v: (_float(_checked(v, dict).get("lon")), _float(v.get("lat"))))
 
 _CONVERT = {
-    "permitelapseddays": _as_int,
-    "projectvalue": _as_float,
-    "propertyuse": _as_str_list,
-    "specificusecategory": _as_str_list,
+    "permitelapseddays": _int,
+    "projectvalue": _float,
+    "propertyuse": _texts,
+    "specificusecategory": _texts,
     "geom": _geom,
     "geo_point_2d": _point,
 }
 
 
 def to_record(obj: dict) -> tuple:
-    """An API record as a tuple in the record schema's field order; fields of
-    the wrong type become NULL, missing fields NULL."""
+    """An API record as a tuple in the record schema's field order.  Missing
+    fields are NULL; one of an unexpected type is an error, so that a change of
+    the API is noticed instead of stored as missing values."""
     out = []
     for name, _ in RECORD_FIELDS:
-        v = obj.get(name)
-        conv = _CONVERT.get(name)
-        out.append(conv(v) if conv else (None if v is None else str(v)))
+        try:
+            out.append(_CONVERT.get(name, _text)(_checked(obj, dict).get(name)))
+        except (TypeError, ValueError) as err:
+            raise ValueError(f"unexpected value for {name} in API record {str(obj)[:200]}") from err
     return tuple(out)
 
 
@@ -171,8 +154,8 @@ class PermitApiReader(DataSourceReader):
                 records = None
                 if status == 200:
                     raw = (body or {}).get("results") or []
-                    records = [to_record(r) for r in raw if isinstance(r, dict)]
-                yield (run_id * 10000 + page_no, run_id, day, offset, self.page_size, status,
+                    records = [to_record(r) for r in raw]
+                yield (run_id * PAGES_PER_RUN + page_no, run_id, day, offset, self.page_size, status,
                        dt.datetime.now(dt.timezone.utc), records)
                 if status != 200 or not records:
                     break

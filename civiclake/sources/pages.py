@@ -90,10 +90,17 @@ def encode_record(records: DataFrame) -> DataFrame:
 
 
 def loadable_runs(scan: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per batch, the highest attempt whose scan reached a final page:
-    run_id, batch_id, attempt, logical_day, request_day.  Takes the output of
-    scanned_pages and the load_runs table."""
-    finished = scan.where(F.col("is_final")).select("run_id", "request_day")
+    """Per batch, the highest attempt whose scan brought records and then
+    reached a final page: run_id, batch_id, attempt, logical_day, request_day.
+    An attempt that fails at once thus leaves an earlier one in force.  Takes
+    the output of scanned_pages and the load_runs table."""
+    finished = (
+        scan.where("has_final")
+        .groupBy("run_id")
+        .agg(F.max("request_day").alias("request_day"), F.bool_or(~F.col("is_final")).alias("__records"))
+        .where("__records")
+        .drop("__records")
+    )
     attempts = finished.join(runs.select("run_id", "batch_id", "attempt", "logical_day"), "run_id")
     best = Window.partitionBy("batch_id").orderBy(F.col("attempt").desc(), F.col("run_id").desc())
     return attempts.withColumn("__r", F.row_number().over(best)).where(F.col("__r") == 1).drop("__r")

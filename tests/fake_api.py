@@ -14,7 +14,7 @@ def fetch(url: str, timeout: float):
         n = max(0, min(100, 250 - offset))
         return 200, {"results": [
             {"permitnumber": f"BP-{offset + i}", "issuedate": day, "projectvalue": "12.5", "propertyuse": ["Office"],
-             "geo_point_2d": {"lon": -123.1, "lat": 49.2}, "geom": None, "permitelapseddays": "x"}
+             "geo_point_2d": {"lon": -123.1, "lat": 49.2}, "geom": None, "permitelapseddays": None}
             for i in range(n)]}
     if day == "2024-01-02":
         _calls[url] = _calls.get(url, 0) + 1

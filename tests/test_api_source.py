@@ -1,5 +1,7 @@
 """The paged API data source against a made-up API."""
 
+import pytest
+
 from civiclake.sources.api import PermitApiSource, to_record
 
 
@@ -42,8 +44,11 @@ def test_days_spread_over_bounded_partitions(spark):
     assert df.count() == 28
 
 
-def test_record_conversion_tolerates_bad_types():
-    rec = to_record({"permitnumber": 7, "propertyuse": "Office", "geom": {"type": "Feature", "geometry": {"coordinates": [1, "x"]}}})
+def test_records_of_unexpected_types_are_errors():
+    rec = to_record({"permitnumber": 7, "geom": {"type": "Feature", "geometry": {"coordinates": [1, None]}}})
     assert rec[0] == "7"
     assert rec[11] is None
     assert rec[17] == ("Feature", ([1.0, None], None))
+    for bad in ({"propertyuse": "Office"}, {"projectvalue": "much"}, {"geom": {"geometry": {"coordinates": [1, "x"]}}}, {"geo_point_2d": [1, 2]}, "text"):
+        with pytest.raises(ValueError, match="unexpected value"):
+            to_record(bad)

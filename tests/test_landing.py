@@ -63,8 +63,8 @@ def test_stopped_run_is_not_loadable_and_later_attempt_counts(spark):
     ])
     runs = runs_df(spark, [(11, 5, "2024-11-01", 1, "stopped"), (12, 5, "2024-11-01", 2, "fetched"), (13, 5, "2024-11-01", 3, "failed")])
     chosen = pages.loadable_runs(pages.scanned_pages(landed), runs).collect()
-    assert [(r.run_id, r.batch_id) for r in chosen] == [(13, 5)]
-    assert pages.batches_from_pages(landed, runs).count() == 0
+    assert [(r.run_id, r.batch_id) for r in chosen] == [(12, 5)]
+    assert pages.batches_from_pages(landed, runs).count() == 2
 
 
 def test_empty_first_page_touches_no_sink(spark, tmp_path):
@@ -111,6 +111,29 @@ def test_archive_keeps_odd_text(spark, tmp_path):
     assert archive.read_day_archive(spark, folder).count() == len(odd)
 
 
+def test_archive_keeps_all_feeds_of_a_day(spark, tmp_path):
+    def feed(run, batch, *permits):
+        # the first page is not full, so places in the file and in the batch differ
+        landed = pages_df(spark, [
+            page(run * 10, run, 0, 200, [record(p) for p in permits[:1]], 0),
+            page(run * 10 + 1, run, 100, 200, [record(p) for p in permits[1:]], 1),
+            page(run * 10 + 2, run, 200, 200, [], 2),
+        ])
+        return landed, runs_df(spark, [(run, batch, "2024-11-01", 1, "fetched")])
+
+    folder = str(tmp_path / "archive")
+    first, second = feed(21, 6, "A", "B", "A"), feed(22, 5, "A", "C")
+    for landed, runs in (first, second, feed(23, 6, "A", "D")):
+        archive.write_day_archive(landing.archive_records(landed, runs), folder)
+    stored = archive.read_day_archive(spark, folder).orderBy("row_no").collect()
+    assert [(r._batch_id, r._seq, r.permitnumber) for r in stored] == [(5, 0, "A"), (5, 100, "C"), (6, 0, "A"), (6, 100, "D")]
+    archive.write_day_archive(landing.archive_records(*first), folder)
+    restored = landing.restore_batches(spark, folder)
+    direct = pages.batches_from_pages(*first).unionByName(pages.batches_from_pages(*second))
+    assert restored.count() == direct.count() == 4
+    assert direct.exceptAll(restored.select(direct.columns)).count() == 0
+
+
 def test_archive_roundtrip_equals_direct_load(spark, sf001):
     direct = landing.ingest_run_to_bronze_job(spark, sf001)
     restored = landing.archive_roundtrip_job(spark, sf001)
