@@ -1,11 +1,12 @@
 """Near-duplicate documents by MinHash bands and odd sketches.
 
 A document's set holds its distinct five-word shingles.  Two documents are linked
-when their sets overlap by 85 % or more, and linked documents form a group.
+when their sets overlap by a given percentage or more, and linked documents form a
+group.
 
 1. Documents with equal sets are one from here on (the one with the smallest id).
-2. MinHash bands find candidates: sets that overlap by 85 % miss all bands with a
-   probability below 1e-8.
+2. MinHash bands find candidates.  There are as many bands as it takes for sets at the
+   threshold to miss all of them with a probability of at most 1e-7.
 3. MinHash samples are folded into an odd sketch, a bitmap in which every sample
    flips one bit.  The bits that differ between two sketches estimate how many samples
    differ, most precisely where few do.  In a bucket, sketches join whatever may be
@@ -18,6 +19,7 @@ A bucket or cluster beyond a tile's size is compared tile by tile in different t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,16 +35,24 @@ from civiclake.session import new_work_folder
 
 SHINGLE = 5
 PERCENT = 85
-BANDS, ROWS = 28, 5  # (1 - 0.85**5)**28 = 7e-8 of the links at the threshold share no band
+ROWS = 5  # samples in a band
+MISSED = 1e-7  # of the links at the threshold, so many may share no band
 SKETCH_BITS = 512
-SAMPLES = BANDS * ROWS
-SEEDS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
-# Samples that differ between sets at the threshold: 15 % are expected; 6 standard
-# deviations more still count, so a sketch hardly ever hides a link.
-DIFFERING = SAMPLES * (1 - PERCENT / 100) + 6 * (SAMPLES * PERCENT / 100 * (1 - PERCENT / 100)) ** 0.5
 BUCKET_TILE, CLUSTER_TILE = 4096, 1024
 
 
+def band_count(percent: float) -> int:
+    """Bands under which at most MISSED of the sets that overlap by percent share none."""
+    return math.ceil(math.log(MISSED) / math.log1p(-(min(percent, 99) / 100) ** ROWS))
+
+
+def most_differing(percent: float) -> float:
+    """Samples that may differ between sets at the threshold: 100 - percent in a hundred
+    are expected; 6 standard deviations more still count, so a sketch hardly ever hides a link."""
+    samples, same = band_count(percent) * ROWS, percent / 100
+    return samples * (1 - same) + 6 * (samples * same * (1 - same)) ** 0.5
+
+
 def shingle_set(words: np.ndarray) -> np.ndarray:
     """Sorted hashes of the distinct shingles; all words as one if there are fewer."""
     if not len(words):
@@ -50,17 +60,18 @@ def shingle_set(words: np.ndarray) -> np.ndarray:
     return np.unique(pattern_hashes(words, tuple(range(min(SHINGLE, len(words))))))
 
 
-def min_hashes(shingles: np.ndarray) -> np.ndarray:
-    """The smallest of the set's hashes under each of SAMPLES hash functions."""
-    least = np.full(SAMPLES, np.iinfo(np.uint64).max)
+def min_hashes(shingles: np.ndarray, samples: int = band_count(PERCENT) * ROWS) -> np.ndarray:
+    """The smallest of the set's hashes under each of so many hash functions."""
+    seeds = mixed(np.arange(1, samples + 1, dtype=np.uint64)) | np.uint64(1)
+    least = np.full(samples, np.iinfo(np.uint64).max)
     for i in range(0, len(shingles), 512):
-        least = np.minimum(least, (shingles[i : i + 512, None] * SEEDS).min(axis=0))
+        least = np.minimum(least, (shingles[i : i + 512, None] * seeds).min(axis=0))
     return least
 
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """A bitmap in which each (function, smallest hash) flips one bit."""
-    bit = mixed(samples + np.arange(SAMPLES, dtype=np.uint64) * PRIME) % np.uint64(SKETCH_BITS)
+    bit = mixed(samples + np.arange(len(samples), dtype=np.uint64) * PRIME) % np.uint64(SKETCH_BITS)
     odd = np.bincount(bit.astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
@@ -83,9 +94,10 @@ class Groups:
         self.label[self.label == max(one, other)] = min(one, other)
 
 
-def describe(docs: DataFrame) -> DataFrame:
+def describe(docs: DataFrame, percent: float) -> DataFrame:
     """(doc_id, n_shingles, set_key, bands, sketch); set_key is equal for equal sets only
     (128 bits), and the last three are NULL for documents without words."""
+    n_bands = band_count(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for whole in batches for b in blocks(whole)):
@@ -98,12 +110,12 @@ def describe(docs: DataFrame) -> DataFrame:
                     for name in ("set_key", "bands", "sketch"):
                         rows[name].append(None)
                     continue
-                samples = min_hashes(s)
-                banded = np.zeros(BANDS, np.uint64)
+                samples = min_hashes(s, n_bands * ROWS)
+                banded = np.zeros(n_bands, np.uint64)
                 for r in range(ROWS):
                     banded = banded * PRIME + samples[r::ROWS]
                 rows["set_key"].append(np.array([mixed(s).sum(), mixed(s ^ PRIME).sum()], np.uint64).tobytes())
-                rows["bands"].append(mixed(banded + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+                rows["bands"].append(mixed(banded + np.arange(n_bands, dtype=np.uint64)).view(np.int64))
                 rows["sketch"].append(odd_sketch(samples).tobytes())
             kinds = {"n_shingles": pa.int64(), "set_key": pa.binary(), "bands": pa.list_(pa.int64()), "sketch": pa.binary()}
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(rows[k], t) for k, t in kinds.items())], ["doc_id", *kinds])
@@ -125,20 +137,20 @@ def tiled(rows: DataFrame, group: str, size: int) -> DataFrame:
     )
 
 
-def join_likely(ids: np.ndarray, sketches: np.ndarray, out: list) -> None:
+def join_likely(ids: np.ndarray, sketches: np.ndarray, differing: float, out: list) -> None:
     """Adds to out the pairs that join a bucket's documents into clusters of likely links."""
     groups = Groups(len(ids))
     for i in range(len(ids) - 1):
         rest = i + 1 + np.flatnonzero(groups.label[i + 1 :] != groups.label[i])
         if len(rest):
             bits = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1)
-            for j in rest[differing_samples(bits) <= DIFFERING]:
+            for j in rest[differing_samples(bits) <= differing]:
                 if groups.label[i] != groups.label[j]:
                     groups.join(i, j)
                     out.append((ids[i], ids[j]))
 
 
-def sketch_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sketch_links(batches: Iterator[pa.RecordBatch], differing: float) -> Iterator[pa.RecordBatch]:
     """join_likely for rows sorted by (bucket, tile_a, tile_b).  Most buckets have two or
     three rows, so many are done for each batch; the last one may go on in the next."""
     held: pa.Table | None = None
@@ -153,7 +165,7 @@ def sketch_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list = []
         for a, b in zip(starts, ends):
             if b <= last:
-                join_likely(ids[a:b], sketches[a:b], out)
+                join_likely(ids[a:b], sketches[a:b], differing, out)
         pairs = np.array(out, np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"]), rows.slice(last)
 
@@ -166,7 +178,7 @@ def sketch_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(held, True)[0]
 
 
-def set_links(part: pd.DataFrame) -> pd.DataFrame:
+def set_links(part: pd.DataFrame, percent: float) -> pd.DataFrame:
     """Pairs whose full sets overlap enough, as many as join the cluster's groups."""
     sets = [np.frombuffer(s, np.uint64) for s in part["shingles"]]
     ids, groups, out = part["id"].to_numpy(), Groups(len(part)), []
@@ -182,7 +194,7 @@ def set_links(part: pd.DataFrame) -> pd.DataFrame:
         mine[codes[starts[i] : starts[i + 1]]] = True
         later = starts[i + 1]
         common = np.bincount(owner[later:][mine[codes[later:]]], minlength=len(sets))
-        linked = 100 * common >= PERCENT * (size + size[i] - common)
+        linked = 100 * common >= percent * (size + size[i] - common)
         for j in np.flatnonzero(linked[i + 1 :]) + i + 1:
             if groups.label[i] != groups.label[j]:
                 groups.join(i, j)
@@ -190,8 +202,9 @@ def set_links(part: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["a", "b"]).astype("int64")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) with a row for every row of docs.
+def near_duplicates(docs: DataFrame, percent: float = PERCENT) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) with a row for every row of docs;
+    documents are linked from an overlap of percent on.
 
     component_id is the smallest doc_id of the document's group, which stays.  NULL,
     empty and blank texts are linked with nothing.  Rows that share a doc_id share its
@@ -199,7 +212,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = new_work_folder(spark, "near-dedup")
-    describe(docs).write.parquet(f"{folder}/documents")
+    describe(docs, percent).write.parquet(f"{folder}/documents")
     described = spark.read.parquet(f"{folder}/documents")
     usable = described.where("doc_id is not null and set_key is not null")
 
@@ -214,9 +227,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = in_band.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     in_band.join(shared, "bucket").write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets").join(sets.select("id", "sketch"), "id")
+    differing = most_differing(percent)
     place = ["bucket", "tile_a", "tile_b"]
     tiled(buckets, "bucket", BUCKET_TILE).select("id", "sketch", *place).repartition(*place).sortWithinPartitions(*place).mapInArrow(
-        sketch_links, "a long, b long"
+        lambda batches: sketch_links(batches, differing), "a long, b long"
     ).distinct().write.parquet(f"{folder}/likely")
     clusters = link_components(spark.read.parquet(f"{folder}/likely"))
 
@@ -232,7 +246,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     confirmed = (
         tiled(spark.read.parquet(f"{folder}/full"), "component", CLUSTER_TILE)
         .groupBy("component", "tile_a", "tile_b")
-        .applyInPandas(lambda part: set_links(part), "a long, b long")
+        .applyInPandas(lambda part: set_links(part, percent), "a long, b long")
     )
 
     # Documents with equal sets follow the one that stands for them.
@@ -244,12 +258,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, percent: float = PERCENT) -> DataFrame:
     """docs without those that are near copies of a document that stays; columns unchanged."""
-    gone = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
+    gone = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
     return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the group of near copies that it belongs to."""
-    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), 85)

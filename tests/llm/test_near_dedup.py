@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from civiclake.llm import near_dedup
-from civiclake.llm.near_dedup import differing_samples, min_hashes, near_duplicates, odd_sketch
+from civiclake.llm.near_dedup import band_count, differing_samples, drop_near_copies, min_hashes, near_duplicates, odd_sketch
 
 
 def shingles(text):
@@ -63,3 +63,14 @@ def test_sketch_estimates_differing_samples():
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_threshold_is_an_argument(spark, tmp_path):
+    words = [f"w{i}" for i in range(104)]
+    near = [*words[:50], "x", *words[51:100], "y", *words[101:]]  # shares 91 of 109 shingles, 83 %
+    spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near))], "doc_id long, text string").write.parquet(f"{tmp_path}/d")
+    docs = spark.read.parquet(f"{tmp_path}/d")
+    assert [r.doc_id for r in drop_near_copies(docs, 80).collect()] == [1]
+    assert drop_near_copies(docs, 85).count() == 2
+    for percent in (80, 85):
+        assert (1 - (percent / 100) ** 5) ** band_count(percent) <= 1e-7
