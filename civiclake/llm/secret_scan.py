@@ -27,7 +27,12 @@ SHAPES = [
 WINDOW = 20
 CLASSES = [("hexadecimal", r"^[0-9A-Fa-f]+$", 3.0), ("alphanumeric", r"^[0-9A-Za-z]+$", 3.7), ("base64", r"^[0-9A-Za-z+/_=-]+$", 3.9)]
 CANDIDATE = r"(?<![0-9A-Za-z+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[0-9A-Za-z+/_=-]{20,}"
-ALLOWED = [r"(?i)example|sample|placeholder|changeme|dummy", r"(?i)^sha(1|256|512)-", r"/.*/.*/", r"^[A-Za-z]+([-_][A-Za-z]+)+[-_]?[0-9]{0,4}$", r"(.)\1{7}"]
+# A path: three or more short parts between slashes, each of whole words and small numbers.
+# Every text can be read in one way only and repeats are possessive, so long ones take linear time.
+WORD = r"(?:(?:[A-Z]?[a-z]{1,15}(?:[A-Z][a-z]{2,15}){0,3}|[A-Z]{2,15})[0-9]{0,4}|[0-9]{1,8})"
+PART = rf"{WORD}(?:[-_=]{WORD}){{0,5}}"
+PATH = rf"^/{{0,2}}{PART}(?:/{PART}){{2,}}+/?$"
+ALLOWED = [r"(?i)example|sample|placeholder|changeme|dummy", r"(?i)^sha(1|256|512)-", PATH, r"^[A-Za-z]+([-_][A-Za-z]+)+[-_]?[0-9]{0,4}$", r"(.)\1{7}"]
 
 SPAN = "array<struct<start:long,rank:int,kind:string,end:long>>"
 
