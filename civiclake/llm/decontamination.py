@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from civiclake.llm.marks import hash_marks, marked
 from civiclake.llm.postings import blocks
-from civiclake.llm.rows import keep_rows, with_row_key
+from civiclake.llm.rows import stored_rows, with_row_key
 from civiclake.llm.word_hashes import pattern_hashes, word_hashes
 from civiclake.session import new_work_folder
 
@@ -73,14 +73,19 @@ def best_overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, in
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """keyed_contamination of docs, with row numbers that hold for this result only."""
+    return keyed_contamination(with_row_key(docs.select("doc_id", "text")), benchmark)
+
+
+def keyed_contamination(keyed: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(row_key, doc_id, item_id, start_word, n_words, n_agreeing), one row for each
-    document and the benchmark item of which it holds a passage: at least ten words, or
+    document of keyed (row_key, doc_id, text) and the benchmark item of which it holds a passage: at least ten words, or
     the whole item if it has eight or nine, of which four in five agree in place.
 
     Items of fewer than eight words, NULL and empty texts match nothing.  Rows that
     repeat are reported each; of benchmark rows that share an item_id, each can match.
     """
-    spark = docs.sparkSession
+    spark = keyed.sparkSession
     folder = new_work_folder(spark, "decontamination")
     with_row_key(benchmark_seeds(benchmark), "item").write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
@@ -106,7 +111,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     ["row_key", "doc_id", "doc_words", "hashes", "places"],
                 )
 
-    with_row_key(docs.select("doc_id", "text")).select("row_key", "doc_id", "text").mapInArrow(
+    keyed.select("row_key", "doc_id", "text").mapInArrow(
         scan, "row_key long, doc_id long, doc_words binary, hashes array<long>, places array<long>"
     ).write.parquet(f"{folder}/hits")
     hits = spark.read.parquet(f"{folder}/hits")
@@ -135,9 +140,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """docs without the rows that hold a benchmark passage; columns unchanged."""
-    found = find_contamination(docs, benchmark).select(F.col("row_key").alias("found")).distinct()
-    rows = with_row_key(docs.select()).select("row_key")
-    return keep_rows(docs, rows.join(found, F.col("row_key") == F.col("found"), "left_anti"))
+    rows = stored_rows(docs)
+    found = keyed_contamination(rows.select("row_key", "row.doc_id", "row.text"), benchmark)
+    return rows.join(found.select("row_key").distinct(), "row_key", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

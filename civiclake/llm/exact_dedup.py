@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm.marks import hash_marks, may_hold
-from civiclake.llm.rows import keep_rows, with_row_key
+from civiclake.llm.rows import stored_rows, with_row_key
 from civiclake.session import new_work_folder
 
 FIRST_DIGIT = 64
@@ -33,17 +33,23 @@ def normalised(text: Column | str) -> Column:
 
 
 def equal_text_groups(docs: DataFrame) -> DataFrame:
-    """(row_key, doc_id, keep_id, group_size, kept, text_sha256) for every row of docs.
+    """keyed_text_groups of docs, with row numbers that hold for this result only."""
+    return keyed_text_groups(with_row_key(docs.select("doc_id", "text")))
+
+
+def keyed_text_groups(keyed: DataFrame) -> DataFrame:
+    """(row_key, doc_id, keep_id, group_size, kept, text_sha256) for every row of keyed
+    (row_key, doc_id, text).
 
     Rows whose normalised texts are equal form a group, and the one with the
     largest doc_id stays; of rows that also share that doc_id, one stays.  NULL
     texts count as empty, and a NULL doc_id is smaller than any other.
     text_sha256 describes the normalised text; the grouping doesn't use it.
     """
-    spark = docs.sparkSession
+    spark = keyed.sparkSession
     folder = new_work_folder(spark, "exact-dedup")
     text = normalised("text").cast("binary")
-    rows = with_row_key(docs.select("doc_id", "text")).select("row_key", "doc_id", text.alias("rest"))
+    rows = keyed.select("row_key", "doc_id", text.alias("rest"))
     rows = rows.select("*", F.octet_length("rest").cast("long").alias("group"))
     start = F.xxhash64("group", F.substring("rest", 1, FIRST_DIGIT)).alias("start")
     repeated = hash_marks(rows.groupBy(start).count().where("count > 1"))
@@ -92,7 +98,9 @@ def equal_text_groups(docs: DataFrame) -> DataFrame:
 
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
     """docs without the rows whose text another row keeps; columns unchanged."""
-    return keep_rows(docs, equal_text_groups(docs).where("kept"))
+    rows = stored_rows(docs)
+    kept = keyed_text_groups(rows.select("row_key", "row.doc_id", "row.text")).where("kept")
+    return rows.join(kept, "row_key", "left_semi").select("row.*")
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm.postings import sums_by_row, summed, term_postings
+from civiclake.llm.postings import listed_docs, sums_by_row, summed, term_postings
 from civiclake.llm.rows import with_row_key
 from civiclake.session import new_work_folder
 
@@ -158,8 +158,9 @@ def score_texts(docs: DataFrame, vocabulary: bytes, learn: str = "learn") -> Dat
     spark = docs.sparkSession
     folder = new_work_folder(spark, "lm-scores")
     keyed = with_row_key(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")))
-    term_postings(keyed, lambda text: [*text.encode().lower().split(), END]).write.parquet(f"{folder}/postings")
-    postings = spark.read.parquet(f"{folder}/postings")
+    term_postings(keyed, lambda text: [*text.encode().lower().split(), END], list_docs=True).write.parquet(f"{folder}/postings")
+    stored = spark.read.parquet(f"{folder}/postings")
+    postings = stored.where("term is not null")
     postings.groupBy("term").agg(F.sum("learnt").alias("count")).write.parquet(f"{folder}/terms")
     terms = spark.read.parquet(f"{folder}/terms")
     size = terms.agg(F.sum("count").alias("n"), F.count_if(F.col("count") > 0).alias("v"), F.max(F.when(F.col("term") == END, F.col("count"))).alias("texts")).first()
@@ -197,7 +198,7 @@ def score_texts(docs: DataFrame, vocabulary: bytes, learn: str = "learn") -> Dat
         .mapInArrow(spread, "block long, places binary, n_tokens binary, n_known binary, base_score binary, score binary")
     )
     sums = sums_by_row(packed, {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"})
-    return keyed.select("row_key", "doc_id", "learn").join(sums, "row_key").select(
+    return listed_docs(stored).join(sums, "row_key").select(
         "doc_id", "learn", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score"
     )
 

@@ -15,10 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
 BLOCK_ROWS = 1 << 16  # a row's place in its block fits 16 bits
 HELD_OCCURRENCES = 2_000_000
+DOCS = pa.list_(pa.struct([("doc_id", pa.int64()), ("learn", pa.bool_())]))
 
 
 def blocks(batch: pa.RecordBatch, text: str = "text", most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -34,12 +36,16 @@ def blocks(batch: pa.RecordBatch, text: str = "text", most: int = BLOCK_BYTES) -
         start = stop
 
 
-def term_postings(keyed: DataFrame, split: Callable[[str], list]) -> DataFrame:
+def term_postings(keyed: DataFrame, split: Callable[[str], list], list_docs: bool = False) -> DataFrame:
     """(term, block, places, learnt) with one row for each distinct term of a block.
 
     keyed has row_key, text and learn; split gives a text's terms.  places packs
     16-bit offsets, one for each occurrence: block + offset is the row_key.
     learnt counts the occurrences in rows whose learn is true.
+
+    With list_docs, each block has one more row, without a term, whose docs list the
+    block's (doc_id, learn) in order.  listed_docs() reads them: the row_key of another
+    scan of keyed may differ.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,8 +71,34 @@ def term_postings(keyed: DataFrame, split: Callable[[str], list]) -> DataFrame:
                 ],
                 ["term", "block", "places", "learnt"],
             )
-
-    return keyed.select("row_key", "text", "learn").mapInArrow(run, "term binary, block long, places binary, learnt long")
+            if list_docs:
+                docs = pa.StructArray.from_arrays([batch.column("doc_id"), batch.column("learn")], ["doc_id", "learn"])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.nulls(1, pa.binary()),
+                        batch.column("row_key")[:1],
+                        pa.nulls(1, pa.binary()),
+                        pa.nulls(1, pa.int64()),
+                        pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
+                    ],
+                    ["term", "block", "places", "learnt", "docs"],
+                )
+
+    schema = "term binary, block long, places binary, learnt long"
+    if not list_docs:
+        return keyed.select("row_key", "text", "learn").mapInArrow(run, schema)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in run(batches):
+            yield b if "docs" in b.schema.names else b.append_column("docs", pa.nulls(b.num_rows, DOCS))
+
+    return keyed.select("row_key", "text", "learn", "doc_id").mapInArrow(listed, f"{schema}, docs array<struct<doc_id:long,learn:boolean>>")
+
+
+def listed_docs(postings: DataFrame) -> DataFrame:
+    """(row_key, doc_id, learn) of all rows behind stored postings made with list_docs."""
+    each = postings.where("term is null").select("block", F.posexplode("docs").alias("place", "doc"))
+    return each.select((F.col("block") + F.col("place")).alias("row_key"), "doc.doc_id", "doc.learn")
 
 
 def summed(batches: Iterator[tuple[pa.Array, pa.Array, list[np.ndarray]]], names: list[str]) -> Iterator[pa.RecordBatch]:

@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.session import new_work_folder
+
 
 def with_row_key(docs: DataFrame, name: str = "row_key") -> DataFrame:
     """docs with a number of its own for every row, also for rows that repeat.
 
-    Numbers follow file order, so docs should be read from a table: then a task
-    that runs again, or another read of the table, gives the same ones.
+    Numbers hold for one scan only: another one may split the files differently and
+    number the rows anew.  What is joined by row_key comes from one stored scan.
     """
     return docs.withColumn(name, F.monotonically_increasing_id())
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of docs whose row_key is in keys, with the columns of docs."""
-    name = "row_key"
-    while name in docs.columns:
-        name += "_"
-    return with_row_key(docs, name).join(keys.select(F.col("row_key").alias(name)), name, "left_semi").select(docs.columns)
+def stored_rows(docs: DataFrame) -> DataFrame:
+    """(row_key, row) for every row of docs, numbered once and written to the shared
+    work folder.  row has all columns of docs, so none can clash with row_key."""
+    folder = new_work_folder(docs.sparkSession, "rows")
+    docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
 
 def sample_rows(docs: DataFrame, rows: int) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm import decontamination, exact_dedup, language_id, near_dedup, piece_encoding
-from civiclake.llm.rows import keep_rows, with_row_key
 from civiclake.llm.vocabulary import vocabulary_file
 from civiclake.session import new_work_folder
 
@@ -18,8 +17,8 @@ from civiclake.session import new_work_folder
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters go."""
     model = language_id.train(docs)
-    found = language_id.predict_language(with_row_key(docs.select("text")), model).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return keep_rows(docs, found)
+    found = language_id.predict_language(docs.select("text", F.struct("*").alias("row")), model)
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("row.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
