@@ -25,6 +25,9 @@ ROWS_AT_ONCE = 256
 # Learning rate, its damping, and the penalties on absolute and squared weights.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.05
 PASSES = 3
+# A text whose best language scores less is in none of them.  Where more than one in a
+# hundred labelled texts kept back from training would fail, their score is the limit.
+LEAST_SCORE = 0.9
 
 
 def gram_counts(text: str) -> np.ndarray:
@@ -107,7 +110,7 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict | None:
     """A model of the languages in labelled (text, lang); rows without either are
     left out, and None comes back if nothing is left.  n-gram statistics cover all
     rows; the weights learn from a sample of at most `rows`, a tenth of which sets
-    the temperature."""
+    the temperature and least, the score from which a text counts as one of langs."""
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
     sample = sample_rows(labelled, rows).toPandas()
     if sample.empty:
@@ -118,7 +121,10 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict | None:
     x = tf_idf(list(sample["text"]), idf)
     back = np.arange(len(y)) % 10 == 9
     w = train_ftrl(x[~back], y[~back], len(langs))
-    return {"langs": langs, "idf": idf, "weights": (w / temperature(x[back] @ w, y[back])).astype(np.float32)}
+    w = (w / temperature(x[back] @ w, y[back])).astype(np.float32)
+    passed = softmax(x[back] @ w).max(axis=1)
+    least = min(LEAST_SCORE, float(np.quantile(passed, 0.01, method="lower"))) if len(passed) else 0.0
+    return {"langs": langs, "idf": idf, "weights": w, "least": least}
 
 
 def predict_language(docs: DataFrame, model: dict | None) -> DataFrame:
@@ -148,6 +154,15 @@ def predict_language(docs: DataFrame, model: dict | None) -> DataFrame:
     )
 
 
+def keep_known_languages(docs: DataFrame, model: dict | None) -> DataFrame:
+    """docs without texts that are NULL, have no letter, or are in none of the model's
+    languages; columns unchanged.  Without a model, all texts with letters stay."""
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_language(docs.select("text", F.struct("*").alias("row")), model)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= model["least"])).select("row.*")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted language of every document.  A quarter of the documents, by
     checksum of their id, is held out from training to measure accuracy on."""

@@ -7,7 +7,6 @@ shared work folder and read again, so a lost executor never repeats an earlier s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civiclake.llm import decontamination, exact_dedup, language_id, near_dedup, piece_encoding
 from civiclake.llm.vocabulary import vocabulary_file
@@ -15,10 +14,9 @@ from civiclake.session import new_work_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without letters go."""
-    model = language_id.train(docs)
-    found = language_id.predict_language(docs.select("text", F.struct("*").alias("row")), model)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("row.*")
+    """Documents in a language that the labelled ones teach, or in any if none is
+    labelled; texts without letters go."""
+    return language_id.keep_known_languages(docs, language_id.train(docs))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
