@@ -4,7 +4,7 @@ A document's set holds its distinct five-word shingles.  Two documents are linke
 when their sets overlap by a given percentage or more, and linked documents form a
 group.
 
-1. Documents with equal sets are one from here on (the one with the smallest id).
+1. Documents with equal sets are one from here on (the one with the smallest row number).
 2. MinHash bands find candidates.  There are as many bands as it takes for sets at the
    threshold to miss all of them with a probability of at most 1e-7.
 3. MinHash samples are folded into an odd sketch, a bitmap in which every sample
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm.postings import blocks
+from civiclake.llm.rows import stored_rows
 from civiclake.llm.word_hashes import PRIME, mixed, pattern_hashes, word_hashes
 from civiclake.operators.components import link_components
 from civiclake.session import new_work_folder
@@ -94,8 +95,8 @@ class Groups:
         self.label[self.label == max(one, other)] = min(one, other)
 
 
-def describe(docs: DataFrame, percent: float) -> DataFrame:
-    """(doc_id, n_shingles, set_key, bands, sketch); set_key is equal for equal sets only
+def describe(keyed: DataFrame, percent: float) -> DataFrame:
+    """(id, doc_id, n_shingles, set_key, bands, sketch); set_key is equal for equal sets only
     (128 bits), and the last three are NULL for documents without words."""
     n_bands = band_count(percent)
 
@@ -118,9 +119,9 @@ def describe(docs: DataFrame, percent: float) -> DataFrame:
                 rows["bands"].append(mixed(banded + np.arange(n_bands, dtype=np.uint64)).view(np.int64))
                 rows["sketch"].append(odd_sketch(samples).tobytes())
             kinds = {"n_shingles": pa.int64(), "set_key": pa.binary(), "bands": pa.list_(pa.int64()), "sketch": pa.binary()}
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(rows[k], t) for k, t in kinds.items())], ["doc_id", *kinds])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("doc_id"), *(pa.array(rows[k], t) for k, t in kinds.items())], ["id", "doc_id", *kinds])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary")
+    return keyed.select("id", "doc_id", "text").mapInArrow(run, "id long, doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary")
 
 
 def tiled(rows: DataFrame, group: str, size: int) -> DataFrame:
@@ -206,19 +207,26 @@ def near_duplicates(docs: DataFrame, percent: float = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) with a row for every row of docs;
     documents are linked from an overlap of percent on.
 
-    component_id is the smallest doc_id of the document's group, which stays.  NULL,
-    empty and blank texts are linked with nothing.  Rows that share a doc_id share its
-    group; rows without one have no group and stay.
+    component_id is the smallest doc_id of the document's group.  One row of each group
+    stays, the first by doc_id; rows without one come last.  NULL, empty and blank texts
+    are linked with nothing.
     """
-    spark = docs.sparkSession
+    rows = stored_rows(docs.select("doc_id", "text"))
+    return near_groups(rows.select(F.col("row_key").alias("id"), "row.*"), percent).drop("id")
+
+
+def near_groups(keyed: DataFrame, percent: float) -> DataFrame:
+    """near_duplicates with the id of each row, for stored rows (id, doc_id, text) whose
+    ids differ; doc_ids may repeat or be missing."""
+    spark = keyed.sparkSession
     folder = new_work_folder(spark, "near-dedup")
-    describe(docs, percent).write.parquet(f"{folder}/documents")
+    describe(keyed, percent).write.parquet(f"{folder}/documents")
     described = spark.read.parquet(f"{folder}/documents")
-    usable = described.where("doc_id is not null and set_key is not null")
+    usable = described.where("set_key is not null")
 
     # Equal sets: one document stands for all.
-    usable.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.min_by(F.struct("bands", "sketch"), "doc_id").alias("s")).select(
-        "id", "set_key", "s.bands", "s.sketch"
+    usable.groupBy("set_key").agg(F.min("id").alias("first"), F.min_by(F.struct("bands", "sketch"), "id").alias("s")).select(
+        F.col("first").alias("id"), "set_key", "s.bands", "s.sketch"
     ).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
@@ -241,7 +249,7 @@ def near_duplicates(docs: DataFrame, percent: float = PERCENT) -> DataFrame:
             found = [shingle_set(words[a:b]).tobytes() for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("component"), pa.array(found, pa.binary())], ["id", "component", "shingles"])
 
-    members = docs.select(F.col("doc_id").alias("id"), "text").join(clusters.withColumnRenamed("node", "id"), "id")
+    members = keyed.select("id", "text").join(clusters.withColumnRenamed("node", "id"), "id")
     members.mapInArrow(full_sets, "id long, component long, shingles binary").where(F.length("shingles") > 0).write.parquet(f"{folder}/full")
     confirmed = (
         tiled(spark.read.parquet(f"{folder}/full"), "component", CLUSTER_TILE)
@@ -250,18 +258,24 @@ def near_duplicates(docs: DataFrame, percent: float = PERCENT) -> DataFrame:
     )
 
     # Documents with equal sets follow the one that stands for them.
-    copies = usable.select("doc_id", "set_key").join(sets.select("set_key", "id"), "set_key").where("doc_id != id").select("id", "doc_id")
-    groups = link_components(confirmed.union(copies))
-    component = F.coalesce("component", "doc_id")
-    return described.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
+    copies = usable.select(F.col("id").alias("copy"), "set_key").join(sets.select("set_key", "id"), "set_key").where("copy != id").select("id", "copy")
+    groups = link_components(confirmed.union(copies)).withColumnRenamed("node", "id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")
+    first = described.select("id", "doc_id").join(groups, "id").groupBy("component").agg(F.min(order).alias("first"))
+    return described.join(groups.join(first, "component").select("id", "first"), "id", "left").select(
+        "id",
+        "doc_id",
+        "n_shingles",
+        F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        F.coalesce(F.col("first.id") == F.col("id"), F.lit(True)).alias("kept"),
     )
 
 
 def drop_near_copies(docs: DataFrame, percent: float = PERCENT) -> DataFrame:
     """docs without those that are near copies of a document that stays; columns unchanged."""
-    gone = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    rows = stored_rows(docs)
+    gone = near_groups(rows.select(F.col("row_key").alias("id"), "row.doc_id", "row.text"), percent).where("not kept")
+    return rows.join(gone.select(F.col("id").alias("row_key")), "row_key", "left_anti").select("row.*")
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

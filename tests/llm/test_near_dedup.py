@@ -74,3 +74,10 @@ def test_threshold_is_an_argument(spark, tmp_path):
     assert drop_near_copies(docs, 85).count() == 2
     for percent in (80, 85):
         assert (1 - (percent / 100) ** 5) ** band_count(percent) <= 1e-7
+
+
+def test_rows_with_repeated_or_missing_ids(spark, tmp_path):
+    rows = [(1, "a b c d e f"), (2, "A b c d e f"), (2, "another text that is like no other"), (3, "x y z"), (3, "X y z"), (None, "p q r"), (None, "P q r")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/d")
+    kept = [(r.doc_id, r.text.lower()) for r in drop_near_copies(spark.read.parquet(f"{tmp_path}/d")).collect()]
+    assert sorted(kept, key=str) == [(1, "a b c d e f"), (2, "another text that is like no other"), (3, "x y z"), (None, "p q r")]
