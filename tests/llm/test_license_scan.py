@@ -1,6 +1,11 @@
 """Own notices, inheritance from directories, and odd rows."""
 
-from civiclake.llm.license_scan import TEMPLATES, scan_licenses
+from pathlib import Path
+
+from civiclake.llm import license_scan
+from civiclake.llm.license_scan import HEADERS, TEMPLATES, scan_licenses
+
+TEXTS = {f.stem: f.read_text("utf-8") for f in (Path(license_scan.__file__).parent / "licenses").glob("*.txt")}
 
 
 def test_notices_and_inheritance(spark):
@@ -27,3 +32,21 @@ def test_every_template_finds_itself(spark):
     docs = spark.createDataFrame([(f"{k}.txt", v) for k, v in TEMPLATES.items()], "path string, text string")
     found = {r.path: r.license for r in scan_licenses(docs).collect()}
     assert {k for k in TEMPLATES if found[f"{k}.txt"] == k} >= set(TEMPLATES) - {"BSD-3-Clause"}
+
+
+def test_full_texts_headers_and_tags(spark):
+    def comment(text, mark):
+        return "".join(f"{mark} {line}\n" for line in text.split("\n")) + "\nint main() { return 0; }\n"
+
+    holder = "Copyright (c) 2019, Jane Doe and contributors\n\n"
+    files = [(f"full/{k}/LICENSE", (holder if k in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause") else "") + t, k) for k, t in TEXTS.items()]
+    files += [(f"full/{k}/src/x.c", "int x;", k) for k in TEXTS]
+    files += [(f"header/{i}.c", comment(holder + t, mark), k) for i, (k, t) in enumerate(HEADERS) for mark in ["//" if i % 2 else "#"]]
+    files += [("mit.c", "/*\n" + TEXTS["MIT"] + "*/\nint x;", "MIT"), ("bsd.py", comment(TEXTS["BSD-3-Clause"], "#"), "BSD-3-Clause")]
+    tags = {"MIT": "MIT", "Apache-2.0": "Apache-2.0", "GPL-3.0-or-later": "GPL-3.0", "GPL-2.0+": "GPL-2.0", "MIT OR Apache-2.0": "MIT OR Apache-2.0"}
+    files += [(f"tag/{i}.c", f"// SPDX-License-Identifier: {k}\nint x;", v) for i, (k, v) in enumerate(tags.items())]
+    # Made up for the test: the text below the title is that of the licence it is derived from.
+    files += [("agpl/COPYING", "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n" + TEXTS["GPL-3.0"][80:], "AGPL-3.0")]
+    files += [("prose.c", "# a comment on the licence of a driver\n" * 3, None)]
+    docs = spark.createDataFrame([(p, t) for p, t, _ in files], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(docs).collect()} == {p: k for p, _, k in files}
