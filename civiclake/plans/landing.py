@@ -79,7 +79,7 @@ def page_sequence_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """Audit of each run's pages: retries, the first gap in offsets, whether a
     final page arrived, and records repeated across pages."""
     landed = read_permit_pages(spark, folder)
-    per_run = landed.groupBy("run_id").agg(
+    per_run = pages.with_record_count(landed).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_pages"),
         F.count_distinct("page_offset").alias("__offsets"),
         F.max(pages.is_final_page().cast("int")).cast("boolean").alias("has_final"),

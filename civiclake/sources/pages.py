@@ -24,6 +24,11 @@ def is_final_page() -> Column:
     return (F.col("http_status") != 200) | (F.col("n_records") == 0)
 
 
+def with_record_count(pages: DataFrame) -> DataFrame:
+    """pages with n_records; a page without a results list has none."""
+    return pages.withColumn("n_records", F.coalesce(F.array_size("results"), F.lit(0)))
+
+
 def scanned_pages(pages: DataFrame) -> DataFrame:
     """The pages each run's scan reads, in offset order: the first-fetched
     copy of each offset (earliest fetched_at, then smallest page_id), up to
@@ -33,8 +38,7 @@ def scanned_pages(pages: DataFrame) -> DataFrame:
     partitioning, so the scan costs one shuffle.  Records are counted before
     it, so they are shuffled only for callers that go on to read them.
     """
-    counted = pages.withColumn("n_records", F.coalesce(F.array_size("results"), F.lit(0)))
-    by_run = counted.repartition("run_id")
+    by_run = with_record_count(pages).repartition("run_id")
     copies = Window.partitionBy("run_id", "page_offset").orderBy("fetched_at", "page_id")
     first_copy = by_run.withColumn("__copy", F.row_number().over(copies)).where(F.col("__copy") == 1).drop("__copy")
     run = Window.partitionBy("run_id")
