@@ -1,7 +1,7 @@
 """A set of hashes as a bitmap of fixed size that every task can hold.
 
-A hash that was put in is always found; one that wasn't is found by chance, more
-often the fuller the bitmap is.  Callers use it to leave out most rows before a
+Each hash sets two bits.  A hash that was put in is always found; one that wasn't is
+found by chance, more often the fuller the bitmap is.  Callers use it to leave out most rows before a
 shuffle and settle the rest exactly, so results don't depend on how full it is.
 """
 
@@ -16,22 +16,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 27  # 2**27 bits are 16 MB, whatever the number of hashes
+SHIFTS = (0, 27)  # where in a hash the places of its bits are read
 
 
 def marked(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the 64-bit hashes are found in the bitmap's words."""
-    slot = hashes.view(np.uint64) & np.uint64((1 << BITS) - 1)
-    return (words[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+    found = np.ones(len(hashes), bool)
+    for shift in SHIFTS:
+        slot = (hashes.view(np.uint64) >> np.uint64(shift)) & np.uint64((1 << BITS) - 1)
+        found &= (words[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+    return found
 
 
 def hash_marks(hashes: DataFrame) -> Broadcast:
     """The bitmap of a column of long hashes, sent to all executors."""
-    slot = F.col(hashes.columns[0]).bitwiseAND((1 << BITS) - 1)
+    slots = [F.shiftright(hashes.columns[0], shift).bitwiseAND((1 << BITS) - 1) for shift in SHIFTS]
     bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
-    found = hashes.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    rows = found.toPandas()
+    found = hashes.select(F.explode(F.array(*slots)).alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    rows = found.toArrow()
     words = np.zeros(1 << (BITS - 6), np.uint64)
-    words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    words[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return hashes.sparkSession.sparkContext.broadcast(words)
 
 

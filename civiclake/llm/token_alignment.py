@@ -28,7 +28,7 @@ from civiclake.llm.token_counts import PRE_TOKEN
 from civiclake.llm.vocabulary import vocabulary_file
 from civiclake.session import new_work_folder
 
-BATCH_BYTES = 1 << 20  # text aligned at a time; tokens take many times their text's memory
+BATCH_BYTES = 1 << 19  # text aligned at a time; tokens take many times their text's memory
 SEPARATORS = (",", "|", ";", "")
 
 
@@ -199,21 +199,17 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Da
     np.maximum.at(highest, pair % size, n)
     counted = spark.sparkContext.broadcast((pair, n, n == highest[pair % size]))
 
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("n_best long, count_sum long")
+    def rated(links: pa.Array) -> pa.Array:
         pair, n, best = counted.value
-        for batch in batches:
-            links = batch.column("links")
-            ends = np.concatenate([[0], np.cumsum(links.value_lengths().to_numpy())])
-            place = np.searchsorted(pair, links.flatten().to_numpy())
-            sums = [np.diff(np.concatenate([[0], np.cumsum(v[place], dtype=np.int64)])[ends]) for v in (best, n)]
-            made = [pa.array(np.diff(ends)), *map(pa.array, sums)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "n_a", "n_b")), made[0], *made, batch.column("groups")],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"],
-            )
-
-    return aligned.mapInArrow(
-        rate, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
+        ends = np.concatenate([[0], np.cumsum(links.value_lengths().to_numpy())])
+        place = np.searchsorted(pair, links.flatten().to_numpy())
+        sums = [np.concatenate([[0], np.cumsum(v[place], dtype=np.int64)])[ends] for v in (best, n)]
+        return pa.StructArray.from_arrays([pa.array(np.diff(s)) for s in sums], ["n_best", "count_sum"])
+
+    n_groups = F.size("links").cast("long")
+    return aligned.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), n_groups.alias("n_links"), rated("links").alias("rated"), "groups").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "rated.*", "groups"
     )
 
 
