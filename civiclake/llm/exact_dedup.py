@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm.marks import hash_marks, may_hold
-from civiclake.llm.rows import stored_rows, with_row_key
+from civiclake.llm.rows import stored_rows, with_row_key, without_rows
 from civiclake.session import new_work_folder
 
 FIRST_DIGIT = 64
@@ -99,8 +99,7 @@ def keyed_text_groups(keyed: DataFrame) -> DataFrame:
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
     """docs without the rows whose text another row keeps; columns unchanged."""
     rows = stored_rows(docs)
-    kept = keyed_text_groups(rows.select("row_key", "row.doc_id", "row.text")).where("kept")
-    return rows.join(kept, "row_key", "left_semi").select("row.*")
+    return without_rows(rows, keyed_text_groups(rows.select("row_key", "row.doc_id", "row.text")).where("not kept"))
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm.postings import blocks
-from civiclake.llm.rows import stored_rows
+from civiclake.llm.rows import stored_rows, without_rows
 from civiclake.llm.word_hashes import PRIME, mixed, pattern_hashes, word_hashes
 from civiclake.operators.components import link_components
 from civiclake.session import new_work_folder
@@ -275,7 +275,7 @@ def drop_near_copies(docs: DataFrame, percent: float = PERCENT) -> DataFrame:
     """docs without those that are near copies of a document that stays; columns unchanged."""
     rows = stored_rows(docs)
     gone = near_groups(rows.select(F.col("row_key").alias("id"), "row.doc_id", "row.text"), percent).where("not kept")
-    return rows.join(gone.select(F.col("id").alias("row_key")), "row_key", "left_anti").select("row.*")
+    return without_rows(rows, gone.withColumnRenamed("id", "row_key"))
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,6 +25,17 @@ def stored_rows(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(folder)
 
 
+def without_rows(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """stored_rows without those whose row_key gone has, as the columns they came with.
+
+    The list of rows that go is stored first.  Spark then knows its size and sends a short
+    one to the texts; texts only move if the list is too long for that.
+    """
+    folder = new_work_folder(rows.sparkSession, "rows-to-drop")
+    gone.select("row_key").distinct().write.parquet(folder)
+    return rows.join(rows.sparkSession.read.parquet(folder), "row_key", "left_anti").select("row.*")
+
+
 def sample_rows(docs: DataFrame, rows: int) -> DataFrame:
     """At most `rows` rows of docs, spread evenly and the same ones in every run.
 
