@@ -5,15 +5,21 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm.postings import summed, sums_by_row, term_postings
+from civiclake.llm.postings import blocks
 from civiclake.llm.rows import with_row_key
+from civiclake.session import new_work_folder
+
+BLOCK_BYTES = 4 << 20
+FREQUENT, FREQUENT_BYTES = 200_000, 64  # pre-tokens that every task holds, and how long one may be: 14 MB at most
 
 # How byte-level BPE cuts text before merging: contractions, then words, numbers
 # and other signs with at most one space before them, then white space.
@@ -57,54 +63,68 @@ def _tokenizer(definition: str):
     return t
 
 
+def _terms(texts: pa.Array, definition: str) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """(pre-tokens, counts): those of all texts in a row, and how many each text has."""
+    split = _splitter(definition)
+    found = [split(t) for t in texts.to_pylist()]
+    each = np.fromiter(map(len, found), np.int64, len(found))
+    return pa.array(chain.from_iterable(found), pa.binary(), size=int(each.sum())).dictionary_encode(), each
+
+
+def _pieces(docs: DataFrame, definition: str) -> DataFrame:
+    """(term, n, pieces): every distinct pre-token, how often it occurs, and its number of tokens."""
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b for whole in batches for b in blocks(whole, most=BLOCK_BYTES)):
+            terms, _ = _terms(batch.column("text"), definition)
+            n = np.bincount(terms.indices.to_numpy(), minlength=len(terms.dictionary))
+            yield pa.RecordBatch.from_arrays([terms.dictionary, pa.array(n)], ["term", "n"])
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _tokenizer(definition).encode_batch([t.decode() for t in batch.column("term").to_pylist()], add_special_tokens=False)
+            yield batch.append_column("pieces", pa.array([len(e.ids) for e in found], pa.int64()))
+
+    counted = docs.select("text").mapInArrow(occurrences, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return counted.mapInArrow(encoded, "term binary, n long, pieces long")
+
+
 def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 512) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit) with a row for every row of docs.
 
-    tokenizer_json is the text of a byte-level BPE definition.  Each distinct
-    pre-token is encoded once; its number of pieces then goes to every document
-    that holds it.  Strings of added tokens count as those tokens.  A NULL or
-    empty text has no bytes and no tokens; repeated rows are counted each.
-    """
-    keyed = with_row_key(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    tokenizer_json is the text of a byte-level BPE definition.  Each distinct pre-token is
+    encoded once.  Every task holds the numbers of the FREQUENT most common ones and adds
+    them up where it reads a text; only the others are joined to the documents that have
+    them, so no task gets all places of a common word.
 
-    def split(text: str) -> list[str]:
-        return _splitter(tokenizer_json)(text)
+    Strings of added tokens count as those tokens.  A NULL or empty text has no bytes and
+    no tokens; repeated rows are counted each.
+    """
+    spark = docs.sparkSession
+    folder = new_work_folder(spark, "token-counts")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    _pieces(texts, tokenizer_json).write.parquet(f"{folder}/terms")
+    terms = spark.read.parquet(f"{folder}/terms")
+    common = terms.where(F.octet_length("term") <= FREQUENT_BYTES).orderBy(F.desc("n"), "term").limit(FREQUENT).select("term", "pieces").toArrow()
+    known = spark.sparkContext.broadcast(dict(zip(common["term"].to_pylist(), common["pieces"].to_pylist())))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(tokenizer_json).encode_batch
-        known: dict[bytes, int] = {}
-
-        def values():
-            nonlocal known
-            for b in batches:
-                if not b.num_rows:
-                    continue
-                coded = b.column("term").dictionary_encode()
-                terms = coded.dictionary.to_pylist()
-                new = [t for t in terms if t not in known]
-                known |= zip(new, (len(e.ids) for e in encode([t.decode() for t in new], add_special_tokens=False)))
-                pieces = np.array([known[t] for t in terms], np.int64)[coded.indices.to_numpy()]
-                known = {terms[-1]: known[terms[-1]]}  # rows are sorted: only the last term can go on
-                yield b.column("block"), b.column("places"), [pieces]
-
-        yield from summed(values(), ["n_tokens"])
-
-    packed = (
-        term_postings(keyed.withColumn("learn", F.lit(False)), split)
-        .select("term", "block", "places")
-        .repartition("term")
-        .sortWithinPartitions("term")
-        .mapInArrow(count, "block long, places binary, n_tokens binary")
-    )
-    counts = sums_by_row(packed, {"n_tokens": "long"})
-    rows = keyed.select("row_key", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_tokens"))
-    none = F.lit(None).cast("long")
-    return (
-        rows.unionByName(counts.select("row_key", none.alias("doc_id"), none.alias("n_bytes"), "n_tokens"))
-        .groupBy("row_key")
-        .agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
-        .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
-    )
+        for batch in (b for whole in batches for b in blocks(whole, most=BLOCK_BYTES)):
+            terms, each = _terms(batch.column("text"), tokenizer_json)
+            code, ends = terms.indices.to_numpy(), np.concatenate([[0], np.cumsum(each)])
+            pieces = np.fromiter((known.value.get(t, -1) for t in terms.dictionary.to_pylist()), np.int64, len(terms.dictionary))[code]
+            total = np.diff(np.concatenate([[0], np.cumsum(np.maximum(pieces, 0))])[ends])
+            rest = np.flatnonzero(pieces < 0)
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rest, ends).astype(np.int32)), terms.dictionary.take(pa.array(code[rest])))
+            size = pc.binary_length(batch.column("text")).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("row_key"), batch.column("doc_id"), size, pa.array(total), lists], ["row_key", "doc_id", "n_bytes", "n_common", "rest"])
+
+    with_row_key(texts).mapInArrow(count, "row_key long, doc_id long, n_bytes long, n_common long, rest array<binary>").write.parquet(f"{folder}/documents")
+    rows = spark.read.parquet(f"{folder}/documents")
+    others = rows.select("row_key", F.explode("rest").alias("term")).groupBy("row_key", "term").agg(F.count("*").alias("times"))
+    added = others.join(terms, "term").groupBy("row_key").agg(F.sum(F.col("times") * F.col("pieces")).alias("n_others"))
+    n_tokens = F.col("n_common") + F.coalesce("n_others", F.lit(0))
+    return rows.join(added, "row_key", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

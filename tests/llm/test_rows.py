@@ -3,8 +3,9 @@
 from itertools import count
 
 import pytest
+from tokenizers import Tokenizer
 
-from civiclake.llm import decontamination, exact_dedup, lm_scoring
+from civiclake.llm import decontamination, exact_dedup, lm_scoring, repeated_passages, token_counts
 from civiclake.llm.vocabulary import vocabulary_file
 
 
@@ -47,3 +48,19 @@ def test_scores(resplit):
     with open(vocabulary_file("piece_bpe_32k.model"), "rb") as f:
         scored = lm_scoring.score_texts(docs.selectExpr("doc_id", "text", "doc_id < 30 as learn"), f.read()).collect()
     assert sorted((r.doc_id, r.learn, r.n_known) for r in scored) == [(i, i < 30, 21 if i < 30 else 1) for i in range(60)]
+
+
+def test_token_counts(resplit, monkeypatch):
+    rows, docs = resplit
+    monkeypatch.setattr(token_counts, "FREQUENT", 5)
+    with open(vocabulary_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    counted = token_counts.count_tokens(docs, definition).collect()
+    whole = Tokenizer.from_str(definition)
+    assert sorted((r.doc_id, r.n_bytes, r.n_tokens) for r in counted) == [(i, len(t), len(whole.encode(t).ids)) for i, t, _ in rows]
+
+
+def test_repeated_passages(resplit):
+    rows, docs = resplit
+    cut = repeated_passages.drop_repeated_passages(docs.selectExpr("doc_id", "repeat(text, 2) as text")).collect()
+    assert sorted((r.doc_id, r.n_bytes, len(r.kept)) for r in cut) == [(i, 2 * len(t), 0) for i, t, _ in rows]
