@@ -17,13 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 8 << 20  # a term costs a row in each block, so postings take large ones
+WORK_BYTES = 2 << 20  # arrays over a text's words or bytes take many times its memory
 BLOCK_ROWS = 1 << 16  # a row's place in its block fits 16 bits
 HELD_OCCURRENCES = 2_000_000
 DOCS = pa.list_(pa.struct([("doc_id", pa.int64()), ("learn", pa.bool_())]))
 
 
-def blocks(batch: pa.RecordBatch, text: str = "text", most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def blocks(batch: pa.RecordBatch, text: str = "text", most: int = WORK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of about `most` bytes of text each (a longer text has its own slice)."""
     size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends = np.cumsum(size)
@@ -49,7 +50,7 @@ def term_postings(keyed: DataFrame, split: Callable[[str], list], list_docs: boo
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(blocks(b) for b in batches):
+        for batch in chain.from_iterable(blocks(b, most=BLOCK_BYTES) for b in batches):
             terms = [split(t or "") for t in batch.column("text").to_pylist()]
             each = np.fromiter(map(len, terms), np.int64, len(terms))
             coded = pa.array(chain.from_iterable(terms), pa.binary(), size=int(each.sum())).dictionary_encode()

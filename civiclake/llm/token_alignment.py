@@ -172,14 +172,16 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Da
     """
     spark = docs.sparkSession
     folder = new_work_folder(spark, "token-alignment")
-    kinds = {"n_a": pa.int64(), "n_b": pa.int64(), "groups": pa.string(), "links": pa.list_(pa.int64())}
+    side_a, side_b, *_ = _sides(tokenizer_json, piece_model)
+    narrow = len(side_a.bytes) * len(side_b.bytes) < 2**31  # most pairs of vocabularies need half the memory
+    kinds = {"n_a": pa.int64(), "n_b": pa.int64(), "groups": pa.string(), "links": pa.list_(pa.int32() if narrow else pa.int64())}
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for whole in batches for b in blocks(whole, most=BATCH_BYTES)):
             found = align_texts([t or "" for t in batch.column("text").to_pylist()], tokenizer_json, piece_model)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(found[n], t) for n, t in kinds.items())], ["doc_id", *kinds])
 
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, "doc_id long, n_a long, n_b long, groups string, links array<long>").write.option(
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, f"doc_id long, n_a long, n_b long, groups string, links array<{'int' if narrow else 'long'}>").write.option(
         "compression", "zstd"
     ).parquet(folder)
     aligned = spark.read.parquet(folder)
@@ -193,7 +195,7 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Da
         yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(total)], ["pair", "n"])
 
     pairs = aligned.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas().sort_values("pair")
-    size = len(_sides(tokenizer_json, piece_model)[1].bytes)
+    size = len(side_b.bytes)
     pair, n = pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
     highest = np.zeros(size, np.int64)
     np.maximum.at(highest, pair % size, n)

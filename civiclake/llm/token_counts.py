@@ -18,8 +18,7 @@ from civiclake.llm.postings import blocks
 from civiclake.llm.rows import with_row_key
 from civiclake.session import new_work_folder
 
-BLOCK_BYTES = 4 << 20
-FREQUENT, FREQUENT_BYTES = 200_000, 64  # pre-tokens that every task holds, and how long one may be: 14 MB at most
+FREQUENT, FREQUENT_BYTES = 500_000, 64  # most pre-tokens that every task holds, and how long one may be: 36 MB at most
 
 # How byte-level BPE cuts text before merging: contractions, then words, numbers
 # and other signs with at most one space before them, then white space.
@@ -75,7 +74,7 @@ def _pieces(docs: DataFrame, definition: str) -> DataFrame:
     """(term, n, pieces): every distinct pre-token, how often it occurs, and its number of tokens."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b for whole in batches for b in blocks(whole, most=BLOCK_BYTES)):
+        for batch in (b for whole in batches for b in blocks(whole)):
             terms, _ = _terms(batch.column("text"), definition)
             n = np.bincount(terms.indices.to_numpy(), minlength=len(terms.dictionary))
             yield pa.RecordBatch.from_arrays([terms.dictionary, pa.array(n)], ["term", "n"])
@@ -93,8 +92,8 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 512) -> Data
     """(doc_id, n_bytes, n_tokens, over_limit) with a row for every row of docs.
 
     tokenizer_json is the text of a byte-level BPE definition.  Each distinct pre-token is
-    encoded once.  Every task holds the numbers of the FREQUENT most common ones and adds
-    them up where it reads a text; only the others are joined to the documents that have
+    encoded once.  Every task holds the numbers of the common ones, of which each makes up
+    at least one in FREQUENT of all pre-tokens, so that they can't be more; it adds them up where it reads a text; only the others are joined to the documents that have
     them, so no task gets all places of a common word.
 
     Strings of added tokens count as those tokens.  A NULL or empty text has no bytes and
@@ -105,11 +104,12 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 512) -> Data
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     _pieces(texts, tokenizer_json).write.parquet(f"{folder}/terms")
     terms = spark.read.parquet(f"{folder}/terms")
-    common = terms.where(F.octet_length("term") <= FREQUENT_BYTES).orderBy(F.desc("n"), "term").limit(FREQUENT).select("term", "pieces").toArrow()
+    total = terms.agg(F.sum("n")).first()[0] or 0
+    common = terms.where((F.octet_length("term") <= FREQUENT_BYTES) & (F.col("n") * FREQUENT >= total)).select("term", "pieces").toArrow()
     known = spark.sparkContext.broadcast(dict(zip(common["term"].to_pylist(), common["pieces"].to_pylist())))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b for whole in batches for b in blocks(whole, most=BLOCK_BYTES)):
+        for batch in (b for whole in batches for b in blocks(whole)):
             terms, each = _terms(batch.column("text"), tokenizer_json)
             code, ends = terms.indices.to_numpy(), np.concatenate([[0], np.cumsum(each)])
             pieces = np.fromiter((known.value.get(t, -1) for t in terms.dictionary.to_pylist()), np.int64, len(terms.dictionary))[code]
