@@ -17,7 +17,7 @@ from civiclake.functions.lists import (
     split_tokens,
     strip_array_syntax,
 )
-from civiclake.functions.locations import is_valid_json, nested_to_json
+from civiclake.functions.locations import is_valid_json, json_point, nested_to_json
 from civiclake.functions.text import (
     UNKNOWN,
     clean_label,
@@ -42,6 +42,7 @@ __all__ = [
     "is_blank",
     "is_valid_date_text",
     "is_valid_json",
+    "json_point",
     "literal_elements",
     "local_date",
     "lookup_label",

@@ -30,3 +30,17 @@ def is_valid_json(c: Column | str) -> Column:
     in_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
     return c.isNull() | (in_array.isNotNull() & in_object.isNotNull())
+
+
+_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+
+
+def json_point(c: Column | str) -> Column:
+    """A struct of lon and lat from the text of a JSON object in which both are numbers;
+    NULL for any other text."""
+    v = F.try_parse_json(_col(c))
+    fields = {n: F.try_variant_get(v, f"$.{n}", "double") for n in ("lon", "lat")}
+    usable = F.schema_of_variant(v).startswith("OBJECT")
+    for name, value in fields.items():
+        usable = usable & value.isNotNull() & F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant")).rlike(_NUMERIC)
+    return F.when(usable, F.struct(*(value.alias(n) for n, value in fields.items())))

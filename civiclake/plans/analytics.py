@@ -10,6 +10,8 @@ from civiclake.functions import (
     clean_label,
     clean_party_name,
     dimension_label,
+    json_point,
+    local_date,
     month_start,
     parse_date_text,
     parse_iso_date,
@@ -19,7 +21,8 @@ from civiclake.operators import top_k, top_k_per_group
 from civiclake.operators.components import connected_components
 from civiclake.plans import silver
 from civiclake.plans import sqltext as _q
-from civiclake.sources.tables import read_permit_records
+from civiclake.plans.validation import valid_rows
+from civiclake.sources.tables import read_load_runs, read_permit_records
 
 UNKNOWN = "Unknown"
 
@@ -220,22 +223,74 @@ def high_value_permits_per_area_job(spark: SparkSession, folder: str) -> DataFra
     )
 
 
-_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-
-
 def permit_point_grid_job(spark: SparkSession, folder: str) -> DataFrame:
     """Permit density and value on a 0.01-degree grid of the stored points."""
-    cur = _current(spark, folder).withColumn("__v", F.try_parse_json("geo_point_2d"))
-    lon = F.try_variant_get("__v", "$.lon", "double")
-    lat = F.try_variant_get("__v", "$.lat", "double")
-    numeric = F.schema_of_variant(F.variant_get("__v", "$.lon", "variant")).rlike(_NUMERIC) & F.schema_of_variant(
-        F.variant_get("__v", "$.lat", "variant")
-    ).rlike(_NUMERIC)
-    obj = F.schema_of_variant("__v").startswith("OBJECT")
-    points = cur.where(F.col("__v").isNotNull() & obj).where(numeric & lon.isNotNull() & lat.isNotNull())
-    return points.groupBy(
-        F.floor(lon * 100).cast("long").alias("cell_x"), F.floor(lat * 100).cast("long").alias("cell_y")
-    ).agg(F.count(F.lit(1)).alias("permits"), F.sum("projectvalue").alias("total_value"))
+    points = _current(spark, folder).withColumn("__p", json_point("geo_point_2d")).where("__p is not null")
+    cell = {name: F.floor(F.col(f"__p.{axis}") * 100).cast("long").alias(name) for name, axis in (("cell_x", "lon"), ("cell_y", "lat"))}
+    return points.groupBy(*cell.values()).agg(F.count(F.lit(1)).alias("permits"), F.sum("projectvalue").alias("total_value"))
+
+
+def description_terms(text: Column | str) -> Column:
+    """The distinct lower-case words of a text and the pairs of words that follow each other.
+    Words are runs of letters and decimal digits, accents kept."""
+    words = F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), F.lower)
+    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
+    return F.array_distinct(F.concat(words, pairs))
+
+
+def term_trends(permits: DataFrame) -> DataFrame:
+    """(issue_year, term, permits, share): how many of a year's permits mention each term."""
+    dated = permits.where(F.col("issue_date").isNotNull()).select(F.year("issue_date").alias("issue_year"), "projectdescription")
+    found = dated.select("issue_year", F.explode(description_terms("projectdescription")).alias("term"))
+    counted = found.groupBy("issue_year", "term").agg(F.count("*").alias("permits"))
+    years = dated.groupBy("issue_year").agg(F.count("*").alias("__all"))
+    return counted.join(years, "issue_year").select("issue_year", "term", "permits", (F.col("permits") / F.col("__all")).alias("share"))
+
+
+def description_term_trends_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Permits per issue year that mention each word or two-word phrase, to follow what people build."""
+    return term_trends(current_permits(read_permit_records(spark, folder)))
+
+
+def load_months(bronze: DataFrame, runs: DataFrame) -> DataFrame:
+    """(_batch_id, load_month) of every raw batch: the local month of its first successful
+    load, or of its issue day if the run log has none."""
+    loaded = runs.where(F.col("status") == "success").groupBy("batch_id").agg(F.min("triggered_at").alias("__at"))
+    issued = F.try_to_date(F.floor(F.col("_batch_id") / 1000).cast("string"), "yyyyMMdd")
+    return bronze.select("_batch_id").distinct().join(loaded, F.col("_batch_id") == F.col("batch_id"), "left").select(
+        "_batch_id", month_start(F.coalesce(local_date("__at"), issued)).alias("load_month")
+    )
+
+
+def summary_vintages(bronze: DataFrame, runs: DataFrame) -> DataFrame:
+    """(as_of, issue_month, permits, total_value): the figures of each issue month as they
+    stood after each month of loads.
+
+    The best version that each load month brings of a permit is found first.  The one in
+    force changes only where a month brings a better one, so every choice holds for a span
+    of months.  Choices are added up by issue month and span before months are listed, so
+    permits are never repeated for each month.
+    """
+    months = load_months(bronze, runs)
+    # Undated versions count as latest; ties go to the earliest load and position.
+    order = F.struct(
+        F.col("issue_date").isNotNull().alias("dated"), (-F.unix_date("issue_date")).alias("day"), "_batch_id", "_seq", month_start("issue_date").alias("issue_month"), "projectvalue"
+    )
+    typed = valid_rows(bronze).where("permitnumber is not null").withColumn("issue_date", parse_date_text("issuedate"))
+    monthly = typed.join(months, "_batch_id").groupBy("permitnumber", "load_month").agg(F.min(order).alias("best"))
+    by_month = Window.partitionBy("permitnumber").orderBy("load_month")
+    spans = monthly.select(
+        F.min("best").over(by_month).alias("best"), F.col("load_month").alias("first"), F.lead("load_month").over(by_month).alias("until")
+    )
+    added = spans.where("best.dated").groupBy("best.issue_month", "first", "until").agg(F.count("*").alias("permits"), F.sum("best.projectvalue").alias("value"))
+    as_of = months.select(F.col("load_month").alias("as_of")).distinct()
+    held = (F.col("as_of") >= F.col("first")) & (F.col("until").isNull() | (F.col("as_of") < F.col("until")))
+    return added.join(F.broadcast(as_of), held).groupBy("as_of", "issue_month").agg(F.sum("permits").alias("permits"), F.sum("value").alias("total_value"))
+
+
+def summary_vintages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each issue month's permits and value as they stood after each month of loads."""
+    return summary_vintages(read_permit_records(spark, folder), read_load_runs(spark, folder))
 
 
 def approx_distinct_applicants_monthly_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from civiclake.operators import new_rows
 from civiclake.plans import silver
 from civiclake.plans import sqltext as _q
+from civiclake.plans.table_tests import table_tests
 from civiclake.plans.validation import quarantine
 from civiclake.schemas import FACT_SCHEMA
 from civiclake.session import new_work_folder, run_concurrently
-from civiclake.sources.tables import read_permit_records, read_stored_labels, read_stored_permits
+from civiclake.sources.pages import batches_from_pages
+from civiclake.sources.tables import read_load_runs, read_permit_pages, read_permit_records, read_stored_labels, read_stored_permits
 from civiclake.sources.warehouse import Warehouse
 
 SUMMARY_VIEW = "monthly_permits_summary"
@@ -94,20 +96,48 @@ def build_silver(
     return written
 
 
-def publish_summary(wh: Warehouse, view: str = SUMMARY_VIEW) -> DataFrame:
+def register_views(wh: Warehouse, view: str = SUMMARY_VIEW) -> None:
     """Register the monthly summary, and each silver table under its own name,
-    as views for SQL users.
+    as views of this session.
 
     The views are SQL over the table folders, so each query of one reads the
-    tables as they are then, later loads included.  The tables' names stand
-    for the warehouse published last; each summary keeps its own warehouse.
+    tables as they are then, later loads included: once per warehouse is enough.
+    The tables' names stand for the warehouse published last; each summary
+    keeps its own warehouse.
     """
-    tables = {t: wh.table_sql(t, wh.table(t).columns) for t in silver.SILVER_TABLES}
-    for name, query in {**tables, view: silver.monthly_summary_sql(tables)}.items():
-        wh.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    tables = {t: wh.table_sql(t, silver.TABLE_COLUMNS[t]) for t in silver.SILVER_TABLES}
+    run_concurrently([lambda t=t, q=q: wh.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {t} AS {q}") for t, q in tables.items()])
+    tables = {t: tables[t] for t in silver.SUMMARY_TABLES}
+    wh.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {silver.monthly_summary_sql(tables)}")
+    wh.published = True
+
+
+def publish_summary(wh: Warehouse, view: str = SUMMARY_VIEW) -> DataFrame:
+    """register_views, and the summary as it is read through its view."""
+    register_views(wh, view)
     return wh.spark.table(view)
 
 
+def publish_warehouse(wh: Warehouse, tables_in: str = "silver", summary_in: str = "gold") -> None:
+    """Publish the ten silver tables and the monthly summary under lasting SQL names.
+
+    The names are views in two schemas of the session's catalog; with a metastore they
+    outlive the session and serve other ones.  They show every later load without being
+    published again.  Tables that begin with rows of another system can't be published
+    this way, as those rows are known to this session only.
+    """
+    seeded = sorted(set(wh.seeds) & set(silver.SILVER_TABLES))
+    if seeded:
+        raise ValueError(f"tables with rows from outside the warehouse can't be published: {', '.join(seeded)}")
+    for schema in (tables_in, summary_in):
+        wh.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    for table in silver.SILVER_TABLES:
+        wh.spark.sql(f"CREATE OR REPLACE VIEW {tables_in}.{table} AS {wh.table_sql(table, silver.TABLE_COLUMNS[table])}")
+    named = {t: f"SELECT * FROM {tables_in}.{t}" for t in silver.SUMMARY_TABLES}
+    wh.spark.sql(f"CREATE OR REPLACE VIEW {summary_in}.{SUMMARY_VIEW} AS {silver.monthly_summary_sql(named)}")
+    wh.published = True
+
+
 def stored_label_seeds(labels: DataFrame) -> dict[str, DataFrame]:
     """Split stored label rows into the five label and token dimensions."""
     seeds = {}
@@ -239,10 +269,48 @@ def monthly_permits_summary_clean_job(spark: SparkSession, folder: str) -> DataF
     return publish_summary(wh, view="monthly_permits_summary_clean")
 
 
+def published_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Permits and value per issue month as the published summary shows them before and
+    after loading all landed batches: a full build is published once, under names in the
+    schemas silver and gold, and queried by name both times."""
+    wh, _ = full_build_warehouse(spark, folder)
+    publish_warehouse(wh)
+    by_month = f"""
+        SELECT issue_month, sum(issue_permits) AS permits, sum(total_project_value) AS value
+        FROM gold.{SUMMARY_VIEW} GROUP BY issue_month"""
+    before_path = f"{wh.root}/reports/before"
+    spark.sql(by_month).write.parquet(before_path)  # the view will show other figures after the load
+    batches = batches_from_pages(read_permit_pages(spark, folder), read_load_runs(spark, folder))
+    wh.load_batches(batches)
+    build_silver(wh, wh.bronze(), new_load_id())
+    before, after = spark.read.parquet(before_path).alias("b"), spark.sql(by_month).alias("a")
+    zero = F.lit(0).cast("long")
+    return before.join(after, F.col("b.issue_month").eqNullSafe(F.col("a.issue_month")), "full_outer").select(
+        F.coalesce("b.issue_month", "a.issue_month").alias("issue_month"),
+        F.coalesce("b.permits", zero).alias("permits_before"),
+        F.coalesce("a.permits", zero).alias("permits_after"),
+        F.col("b.value").alias("value_before"),
+        F.col("a.value").alias("value_after"),
+    )
+
+
+def silver_table_tests_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Test a full build's tables against their declared keys and references, as a check before analysts use them."""
+    wh, _ = full_build_warehouse(spark, folder)
+    return table_tests({t: wh.table(t) for t in silver.SILVER_TABLES})
+
+
+def clean_mode_models_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every permit of a clean-mode full build with the names behind its keys: no key has
+    two dimension rows and none is missing, so each permit is one row."""
+    wh, _ = full_build_warehouse(spark, folder, silver.CLEAN)
+    return silver.described_permits({t: wh.table(t) for t in silver.SILVER_TABLES})
+
+
 def silver_full_build_job(spark: SparkSession, folder: str) -> DataFrame:
     """Full build of all silver tables; one row per table with its row count."""
     wh, load_id = full_build_warehouse(spark, folder)
-    publish_summary(wh)
+    register_views(wh)
     counts = run_concurrently([lambda t=t: wh.rows_in_load(t, load_id) for t in silver.SILVER_TABLES])
     return spark.createDataFrame(list(zip(silver.SILVER_TABLES, counts)), "table_name string, row_count long")
 
@@ -252,7 +320,7 @@ def silver_incremental_build_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = incremental_warehouse(spark, folder)
     load_id = new_load_id()
     build_silver(wh, wh.bronze(), load_id)
-    publish_summary(wh)
+    register_views(wh)
     counts = run_concurrently([lambda t=t: wh.rows_in_load(t, load_id) for t in silver.SILVER_TABLES])
     return spark.createDataFrame(list(zip(silver.SILVER_TABLES, counts)), "table_name string, rows_added long")
 

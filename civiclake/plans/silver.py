@@ -10,6 +10,8 @@ rows may share a description, are consulted when the fact is built.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +65,13 @@ PARTY_DIMENSIONS = {
 DIMENSION_TABLES = list(LABEL_DIMENSIONS) + list(PARTY_DIMENSIONS) + list(TOKEN_DIMENSIONS)
 SILVER_TABLES = DIMENSION_TABLES + list(BRIDGES) + ["fact_building_permits"]
 
+TABLE_COLUMNS = {
+    **{t: [key, "description"] for t, (_, key, _) in {**LABEL_DIMENSIONS, **TOKEN_DIMENSIONS}.items()},
+    **{t: [key, "description", "address"] for t, key in PARTY_DIMENSIONS.items()},
+    **{t: ["id", "id_permit", key] for t, (_, key) in BRIDGES.items()},
+    "fact_building_permits": FACT_COLUMNS,
+}
+
 # Natural key of each silver table for insert-only loading.
 NATURAL_KEYS = {
     **{t: ["description"] for t in DIMENSION_TABLES},
@@ -107,14 +116,21 @@ def token_dimension(bronze: DataFrame, column: str, key: str, mode: str = FAITHF
 
 def bridge(bronze: DataFrame, column: str, key: str, mode: str = FAITHFUL) -> DataFrame:
     """Distinct (permit, token) pairs over every version of every permit."""
-    pairs = bronze.select(
-        F.col("permitnumber").alias("id_permit"), F.explode(list_tokens(column, mode)).alias("token")
-    ).distinct()
-    return pairs.select(
-        surrogate_key("id_permit", surrogate_key("token")).alias("id"),
-        "id_permit",
-        surrogate_key("token").alias(key),
-    )
+    return _keyed_pairs(_permit_tokens(bronze, column, mode).distinct(), key)
+
+
+def bridge_by_batch(bronze: DataFrame, column: str, key: str) -> DataFrame:
+    """The bridge's pairs with the first batch that has them (first_batch_id)."""
+    pairs = _permit_tokens(bronze, column, FAITHFUL, "_batch_id").groupBy("id_permit", "token").agg(F.min("_batch_id").alias("first_batch_id"))
+    return _keyed_pairs(pairs, key, "first_batch_id")
+
+
+def _permit_tokens(bronze: DataFrame, column: str, mode: str, *extra: str) -> DataFrame:
+    return bronze.select(F.col("permitnumber").alias("id_permit"), F.explode(list_tokens(column, mode)).alias("token"), *extra)
+
+
+def _keyed_pairs(pairs: DataFrame, key: str, *extra: str) -> DataFrame:
+    return pairs.select(surrogate_key("id_permit", surrogate_key("token")).alias("id"), "id_permit", surrogate_key("token").alias(key), *extra)
 
 
 def applicant_dimension(bronze: DataFrame, mode: str = FAITHFUL) -> DataFrame:
@@ -256,9 +272,9 @@ def contractor_lookup_name(column: str = "buildingcontractor", mode: str = FAITH
     return default_null(clean_label(column))
 
 
-def fact_candidates(current: DataFrame, mode: str = FAITHFUL) -> DataFrame:
+def fact_candidates(current: DataFrame, mode: str = FAITHFUL, extra: Sequence[str] = ()) -> DataFrame:
     """Typed fact columns of each permit's current version, with the party
-    names still unresolved (__applicant, __contractor)."""
+    names still unresolved (__applicant, __contractor) and extra columns as they are."""
     return current.select(
         F.col("permitnumber").alias("id_permit"),
         parse_date_text("permitnumbercreateddate").alias("created_at_date"),
@@ -273,6 +289,7 @@ def fact_candidates(current: DataFrame, mode: str = FAITHFUL) -> DataFrame:
         applicant_lookup_name().alias("__applicant"),
         contractor_lookup_name(mode=mode).alias("__contractor"),
         _label_key("geolocalarea", mode).alias("id_geo_local_area"),
+        *extra,
     )
 
 
@@ -355,11 +372,14 @@ def full_build(bronze: DataFrame, mode: str = FAITHFUL) -> dict[str, DataFrame]:
     return out
 
 
+SUMMARY_TABLES = ["fact_building_permits", "dim_work_type", "dim_geo_local_area", *BRIDGES, *TOKEN_DIMENSIONS]
+
+
 def monthly_summary_sql(tables: dict[str, str]) -> str:
     """Count, total and mean project value by issue month, work type,
     property-use list, use-category list and local area.
 
-    tables gives a query for each silver table.  Each bridge is folded to one
+    tables gives a query for each silver table in SUMMARY_TABLES.  Each bridge is folded to one
     row per permit before it meets the fact, so many-to-many rows never
     multiply the measures; both are folded in one aggregation, so rows move by
     permit once for both lists.  Every fact row counts once, duplicates
@@ -389,3 +409,26 @@ LEFT JOIN dim_geo_local_area USING (id_geo_local_area)
 LEFT JOIN permit_lists USING (id_permit)
 GROUP BY ALL
 """
+
+
+def described_permits(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every fact row with the descriptions and addresses behind its keys, and the permit's
+    distinct uses in order.  Each key must have one dimension row, as in a clean-mode build.
+    Uses are NULL for a permit that has none and for the permit without a number."""
+    tagged = None
+    for (table, (_, key)), (dimension, name) in zip(BRIDGES.items(), (("dim_property_use", "property_uses"), ("dim_use_category", "use_categories"))):
+        uses = tables[table].join(tables[dimension], key).select("id_permit", F.lit(name).alias("kind"), "description")
+        tagged = uses if tagged is None else tagged.unionByName(uses)
+    lists = {n: F.sort_array(F.collect_set(F.when(F.col("kind") == n, F.col("description")))) for n in ("property_uses", "use_categories")}
+    uses = tagged.where("id_permit is not null").groupBy("id_permit").agg(*(F.when(F.size(v) > 0, v).alias(n) for n, v in lists.items()))
+    out = tables["fact_building_permits"].select("id_permit", "issue_date", "project_value", *(TABLE_COLUMNS[t][0] for t in [*LABEL_DIMENSIONS, *PARTY_DIMENSIONS]))
+    names = dict(zip(LABEL_DIMENSIONS, ("work_type", "permit_category", "local_area"))) | dict(zip(PARTY_DIMENSIONS, ("applicant", "building_contractor")))
+    for table, name in names.items():
+        dimension = tables[table].withColumnRenamed("description", name)
+        if table in PARTY_DIMENSIONS:
+            dimension = dimension.withColumnRenamed("address", f"{name}_address")
+        out = out.join(dimension, TABLE_COLUMNS[table][0], "left")
+    parties = [c for n in ("applicant", "building_contractor") for c in (n, f"{n}_address")]
+    return out.join(uses, "id_permit", "left").select(
+        "id_permit", "issue_date", "project_value", "work_type", "permit_category", "local_area", *parties, *lists
+    )

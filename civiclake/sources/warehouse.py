@@ -10,6 +10,9 @@ Layout under one root folder (a shared, cluster-visible path):
   sub-folder.  A re-run of the same load overwrites only its own folder.
 * ``control/loaded_runs`` - run ids marked done after all tables were
   written.
+* ``control/replaced_loads`` - which load folders others have replaced.  One
+  file is added for each replacement, so a reader sees the old folders or the
+  new ones, never both.  Files of replaced loads stay until someone removes them.
 
 A warehouse may start from seed tables (for example rows stored by an
 earlier system); seeds are read-only and are unioned with what the
@@ -19,26 +22,34 @@ warehouse writes itself.
 from __future__ import annotations
 
 from hashlib import md5
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civiclake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 
 LOAD_COLUMN = "load"
+MERGED = "merged-"  # begins the names of folders that count only once they are listed
 
 # A batch is written by tasks of at most this many records each, so one very
 # large batch is spread over several writers instead of one.
 RECORDS_PER_WRITE_TASK = 1_000_000
 
 
+def load_batch_id() -> Column:
+    """The batch that a load folder made by append_loads is for; NULL for other loads."""
+    return F.nullif(F.regexp_extract(F.col(LOAD_COLUMN).cast("string"), r"^batch(\d+)$", 1), F.lit("")).cast("long")
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, seeds: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
+        self.published = False  # whether views over the tables exist; they need no refresh
 
     # -- paths -------------------------------------------------------------
     def bronze_path(self) -> str:
@@ -50,6 +61,18 @@ class Warehouse:
     def control_path(self, table: str) -> str:
         return f"{self.root}/control/{table}"
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    def _folders(self, pattern: str) -> list[str]:
+        """Names of the folders or files that match the pattern (file-system metadata)."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(pattern)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(st.getPath().getParent().getName() + "/" + st.getPath().getName() for st in fs.globStatus(p) or [])
+
     # -- raw table ---------------------------------------------------------
     def _own_bronze(self) -> DataFrame | None:
         try:
@@ -61,13 +84,7 @@ class Warehouse:
     def own_batch_ids(self) -> list[int]:
         """Batch ids this warehouse loaded, from the raw table's partition
         folders (file-system metadata; one entry per loaded batch)."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.bronze_path())
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.bronze_path()}/_batch_id=*")) or []
-        return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in statuses)
+        return sorted(int(name.split("=", 1)[1]) for name in self._folders(f"{self.bronze_path()}/_batch_id=*"))
 
     def bronze(self) -> DataFrame:
         """The raw table: seed rows of batches not reloaded here, plus every
@@ -99,13 +116,21 @@ class Warehouse:
         )
 
     # -- silver tables -----------------------------------------------------
-    def _own_silver(self, table: str, schema: StructType | None, exclude_load: str | None = None) -> DataFrame | None:
+    def stored_loads(self, table: str) -> DataFrame | None:
+        """The rows of every load that readers see, with the name of the load."""
         try:
             df = self.spark.read.option("basePath", self.silver_path(table)).parquet(self.silver_path(table))
         except AnalysisException:
             return None
         if LOAD_COLUMN not in df.columns:
             return None
+        hidden = self._hidden_loads(table)
+        return df.where(~F.col(LOAD_COLUMN).cast("string").isin(hidden)) if hidden else df
+
+    def _own_silver(self, table: str, schema: StructType | None, exclude_load: str | None = None) -> DataFrame | None:
+        df = self.stored_loads(table)
+        if df is None:
+            return None
         if exclude_load is not None:
             df = df.where(F.col(LOAD_COLUMN).cast("string") != F.lit(exclude_load))
         cols = [c for c in df.columns if c != LOAD_COLUMN]
@@ -129,15 +154,88 @@ class Warehouse:
 
     def table_sql(self, table: str, columns: list[str]) -> str:
         """A query of the table's stored rows.  It names the table's folder, so
-        every run of it also reads loads written after the text was made."""
+        every run of it also reads loads written after the text was made, and
+        leaves out loads that were replaced by then."""
         names = ", ".join(columns)
-        query = f"SELECT {names} FROM parquet.`{self.silver_path(table)}`"
+        # Loads count unless they are listed as replaced, merged ones only if they are listed as live.
+        listed = f"""SELECT collect_set(folder) FROM (
+            SELECT split(value, ' ')[1] AS folder FROM text.`{self._replaced_path()}` WHERE startswith(value, '{table} ')
+            GROUP BY folder HAVING bool_and(endswith(value, ' live')) = startswith(folder, '{MERGED}'))"""
+        query = f"SELECT {names} FROM parquet.`{self.silver_path(table)}` WHERE array_contains(({listed}), {LOAD_COLUMN}) = startswith({LOAD_COLUMN}, '{MERGED}')"
+        if not self._exists(self._replaced_path()):
+            self._list_replaced([])
         if table in self.seeds:
             seed = f"seed_{table}_{md5(self.root.encode()).hexdigest()[:12]}"
             self.seeds[table].createOrReplaceTempView(seed)
             query += f" UNION ALL SELECT {names} FROM {seed}"
         return query
 
+    # -- replacing loads ---------------------------------------------------
+    def _replaced_path(self) -> str:
+        return self.control_path("replaced_loads")
+
+    def _list_replaced(self, rows: list[tuple[str, str, bool]]) -> None:
+        """Add (table, folder, live) as lines of one file, which appears whole or not at all.
+        Plain text has no schema to look up, so views that read it are quick to plan."""
+        lines = [(f"{table} {folder} {'live' if live else 'replaced'}",) for table, folder, live in rows]
+        self.spark.createDataFrame(lines, "value string").coalesce(1).write.text(f"{self._replaced_path()}/change={uuid4().hex}")
+
+    def _hidden_loads(self, table: str) -> list[str]:
+        """Load folders of the table that readers must leave out: replaced ones, and
+        merged ones that are not complete."""
+        merged = {name.split("=", 1)[1] for name in self._folders(f"{self.silver_path(table)}/{LOAD_COLUMN}={MERGED}*")}
+        if not merged and not self._exists(self._replaced_path()):
+            return []
+        lines = self.spark.read.text(self._replaced_path()).where(F.col("value").startswith(f"{table} ")).collect() if self._exists(self._replaced_path()) else []
+        entries = [line.value.split(" ")[1:] for line in lines]  # one for each load ever replaced
+        return sorted({f for f, state in entries if state == "replaced"} | (merged - {f for f, state in entries if state == "live"}))
+
+    def finished_loads(self, table: str) -> list[str]:
+        """Loads of the table that have ended and that readers see."""
+        hidden = set(self._hidden_loads(table))
+        ended = (name.split("/")[0].split("=", 1)[1] for name in self._folders(f"{self.silver_path(table)}/{LOAD_COLUMN}=*/_SUCCESS"))
+        return sorted(load for load in ended if load not in hidden)
+
+    def mark_finished(self, table: str, loads: list[str]) -> None:
+        """Mark load folders as ended that one job wrote together."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for load in loads:
+            p = jvm.org.apache.hadoop.fs.Path(f"{self.silver_path(table)}/{LOAD_COLUMN}={load}/_SUCCESS")
+            p.getFileSystem(conf).create(p).close()
+
+    def replace_loads(self, table: str, replaced: dict[str, str], rows: DataFrame | None = None) -> None:
+        """Put new folders in the place of finished loads, all at once for readers.
+
+        replaced maps each load to the name of the group that it goes into; each group gives
+        one folder.  Its rows are those of its loads, or `rows` if given (for one group).
+        New folders count only once they are complete and, where rows are just moved, hold
+        the same rows as the loads they replace.  An attempt that is cut short leaves
+        folders that no reader sees; the next one starts anew.
+        """
+        if not replaced:
+            return
+        run = uuid4().hex[:12]
+        folders = {group: f"{MERGED}{group}-{run}" for group in set(replaced.values())}
+        path = self.silver_path(table)
+        stored = self.spark.read.option("basePath", path).parquet(*[f"{path}/{LOAD_COLUMN}={load}" for load in replaced])
+        target = self.spark.createDataFrame([(load, folders[group]) for load, group in replaced.items()], "old string, folder string")
+        moved = stored.withColumn("old", F.col(LOAD_COLUMN).cast("string")).drop(LOAD_COLUMN).join(F.broadcast(target), "old").drop("old")
+        columns = [c for c in moved.columns if c != "folder"]
+        new = moved if rows is None else rows.select(*columns).withColumn("folder", F.lit(next(iter(folders.values()))))
+        new.withColumnRenamed("folder", LOAD_COLUMN).hint("rebalance", LOAD_COLUMN).write.mode("append").partitionBy(LOAD_COLUMN).parquet(path)
+        if rows is None:
+            written = self.spark.read.option("basePath", path).parquet(*[f"{path}/{LOAD_COLUMN}={f}" for f in folders.values()]).withColumnRenamed(LOAD_COLUMN, "folder")
+
+            def digest(df: DataFrame) -> DataFrame:
+                row = F.xxhash64(*columns).cast("decimal(38,0)")
+                return df.groupBy("folder").agg(F.count("*").alias("n"), F.sum(row).alias("hash"))
+
+            if digest(moved).exceptAll(digest(written)).count():
+                raise RuntimeError(f"merged folders of {table} differ from the loads they were to replace")
+        self.mark_finished(table, list(folders.values()))
+        self._list_replaced([(table, f, True) for f in folders.values()] + [(table, load, False) for load in replaced])
+
     def table_without_seed(self, table: str, schema: StructType | None = None) -> DataFrame | None:
         """Only the rows this warehouse's own loads wrote."""
         return self._own_silver(table, schema)
@@ -149,6 +247,12 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(path)
         return path
 
+    def append_loads(self, table: str, rows: DataFrame, batch_column: str) -> None:
+        """Write rows as one load per batch, all in one job, for a table without loads."""
+        named = rows.withColumn(LOAD_COLUMN, F.concat(F.lit("batch"), batch_column)).drop(batch_column)
+        named.hint("rebalance", LOAD_COLUMN).write.partitionBy(LOAD_COLUMN).parquet(self.silver_path(table))
+        self.mark_finished(table, [name.split("=", 1)[1] for name in self._folders(f"{self.silver_path(table)}/{LOAD_COLUMN}=*")])
+
     def load_rows(self, table: str, load_id: str, schema: StructType | None = None) -> DataFrame:
         """The rows one load wrote to a table."""
         path = f"{self.silver_path(table)}/{LOAD_COLUMN}={load_id}"
