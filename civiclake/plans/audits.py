@@ -26,9 +26,6 @@ from civiclake.functions import (
 from civiclake.operators import first_per_group, new_rows
 from civiclake.plans import silver
 from civiclake.plans import sqltext as _q
-from civiclake.plans.build import DIM_APPLICANT_SQL as _APP
-from civiclake.plans.build import DIM_BUILDING_CONTRACTORS_SQL as _CON
-from civiclake.plans.build import FACT_BUILDING_PERMITS_SQL as _FACT
 from civiclake.plans.build import QUARANTINE_TABLE, new_load_id, stored_label_seeds
 from civiclake.plans.validation import cast_failures, quarantine, valid_rows
 from civiclake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SOURCE_COLUMNS
@@ -687,22 +684,6 @@ from s join cur c on c.permitnumber = s.id_permit
 where s.issue_date is distinct from c.issue_date or s.project_value is distinct from c.projectvalue
 """
 
-DIMENSION_KEY_COLLISIONS_SQL = f"""
-with app as ({_APP}), con as ({_CON}), fact as ({_FACT}),
-a as (select id_applicant as key, min(description) as description, count(*) as n_rows,
-             count(distinct address) as n_addresses from app group by 1 having count(*) > 1),
-c as (select id_building_contractor as key, min(description) as description, count(*) as n_rows,
-             count(distinct address) as n_addresses from con group by 1 having count(*) > 1),
-fa as (select id_applicant as key, count(distinct id_permit) + max(case when id_permit is null then 1 else 0 end) as fp
-       from fact group by 1),
-fc as (select id_building_contractor as key, count(distinct id_permit) + max(case when id_permit is null then 1 else 0 end) as fp
-       from fact group by 1)
-select 'applicant' as dimension, a.key, a.description, a.n_rows, a.n_addresses, coalesce(fa.fp, 0) as fact_permits
-from a left join fa using (key)
-union all
-select 'contractor', c.key, c.description, c.n_rows, c.n_addresses, coalesce(fc.fp, 0) from c left join fc using (key)
-"""
-
 ISSUE_DAY_FILTER_SQL = f"""
 select permitnumber, issuedate, projectvalue, _batch_id, _seq from permit_records
 where issuedate = (select max(issuedate) from permit_records where {_q.parse_iso('issuedate')} is not null)
@@ -718,15 +699,6 @@ select r.permitnumber, r._batch_id, r._seq, r.d as issue_date, r.versions, b.dis
 from r join b on b.permitnumber is not distinct from r.permitnumber where r.k = 1
 """
 
-BEST_APPLICANT_RECORD_SQL = f"""
-select n as clean_name, _batch_id, _seq, applicantaddress as raw_address from (
-  select {_q.party_name('applicant')} as n, _batch_id, _seq, applicantaddress,
-         row_number() over (partition by {_q.party_name('applicant')}
-           order by case when applicantaddress is not null and applicantaddress <> '' then 0 else 1 end,
-                    issuedate desc nulls first, _batch_id, _seq) as k
-  from permit_records) where k = 1
-"""
-
 BEST_CONTRACTOR_RECORD_SQL = """
 select buildingcontractor as raw_name, _batch_id, _seq, buildingcontractoraddress as raw_address from (
   select *, row_number() over (partition by buildingcontractor

@@ -356,20 +356,7 @@ DIM_USE_CATEGORY_SQL = _token_dimension_sql("specificusecategory", "id_use_categ
 DIM_PERMITS_PROPERTY_USE_SQL = _bridge_sql("propertyuse", "id_property_use")
 DIM_PERMITS_USE_CATEGORY_SQL = _bridge_sql("specificusecategory", "id_use_category")
 
-_APPLICANT_CTE = f"""
-    select {_q.md5('description')} as id_applicant, description, address from (
-      select case when n is null or n = '' then 'Unknown' else n end as description,
-             coalesce({_q.clean_label('applicantaddress')}, 'Unknown') as address
-      from (
-        select {_q.party_name('applicant')} as n, applicantaddress,
-          row_number() over (partition by {_q.party_name('applicant')}
-            order by case when applicantaddress is not null and applicantaddress <> '' then 0 else 1 end,
-                     issuedate desc nulls first, _batch_id, _seq) as rn
-        from permit_records
-      ) where rn = 1
-    )
-"""
-_CONTRACTOR_CTE = f"""
+DIM_BUILDING_CONTRACTORS_SQL = f"""
     select distinct {_q.md5('description')} as id_building_contractor, description, address from (
       select coalesce({_q.clean_label('buildingcontractor')}, 'Unknown') as description,
              coalesce({_q.clean_label('buildingcontractoraddress')}, 'Unknown') as address
@@ -382,37 +369,3 @@ _CONTRACTOR_CTE = f"""
       ) where rn = 1
     )
 """
-DIM_APPLICANT_SQL = _APPLICANT_CTE
-DIM_BUILDING_CONTRACTORS_SQL = _CONTRACTOR_CTE
-
-
-def _label_key_sql(column: str) -> str:
-    lk = _q.lookup_label(column)
-    return f"case when {lk} <> '' then md5({lk}) end"
-
-
-FACT_BUILDING_PERMITS_SQL = f"""
-with cur as ({_q.current_permits(where_permit_not_null=False)}),
-app as ({_APPLICANT_CTE}),
-con as ({_CONTRACTOR_CTE}),
-f as (
-  select permitnumber as id_permit,
-         {_q.parse_date('permitnumbercreateddate')} as created_at_date,
-         issue_date, cast(projectvalue as double) as project_value,
-         coalesce(address, 'Unknown') as address, coalesce(projectdescription, 'Unknown') as description,
-         geom, geo_point_2d,
-         {_label_key_sql('typeofwork')} as id_work_type,
-         {_label_key_sql('permitcategory')} as id_permit_category,
-         case when {_q.party_name('applicant')} is null or {_q.party_name('applicant')} = '' then 'Unknown'
-              else {_q.party_name('applicant')} end as applicant,
-         coalesce({_q.clean_label('buildingcontractor')}, 'Unknown') as contractor,
-         {_label_key_sql('geolocalarea')} as id_geo_local_area
-  from cur
-)
-select f.id_permit, f.created_at_date, f.issue_date, f.project_value, f.address, f.description,
-       f.geom, f.geo_point_2d, f.id_work_type, f.id_permit_category, app.id_applicant,
-       con.id_building_contractor, f.id_geo_local_area
-from f
-left join app on app.description = f.applicant
-left join con on con.description = f.contractor
-"""

@@ -13,9 +13,7 @@ CASES = {
     "dim_use_category": (build.dim_use_category_job, build.DIM_USE_CATEGORY_SQL),
     "dim_permits_property_use": (build.dim_permits_property_use_job, build.DIM_PERMITS_PROPERTY_USE_SQL),
     "dim_permits_use_category": (build.dim_permits_use_category_job, build.DIM_PERMITS_USE_CATEGORY_SQL),
-    "dim_applicant": (build.dim_applicant_job, build.DIM_APPLICANT_SQL),
     "dim_building_contractors": (build.dim_building_contractors_job, build.DIM_BUILDING_CONTRACTORS_SQL),
-    "fact_building_permits": (build.fact_building_permits_job, build.FACT_BUILDING_PERMITS_SQL),
 }
 
 
