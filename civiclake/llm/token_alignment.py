@@ -158,20 +158,17 @@ def align_texts(texts: list[str], definition: str, model: bytes) -> dict[str, li
     return out
 
 
-def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
-    """(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups) for every row of docs.
+def token_groups(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
+    """(doc_id, n_a, n_b, groups, links) for every row of docs.
 
     a is a byte-level BPE tokenizer, given the text after a space; b a SentencePiece model,
     which adds that space.  Strings of special tokens are plain text.  groups lists the ids of
     both sides: 'a1,a2|b1;a3|b2,b3' are two groups.  Each group has one link, between its last
-    tokens; the count of a link is how often the corpus links the same two ids.  n_best counts
-    the links whose count is the highest of their b id, and count_sum adds up the counts.
+    tokens: the two ids as one number, a * (size of b's vocabulary) + b.
 
     NULL and empty texts, and those that a tokenizer does not keep byte for byte (b takes
-    U+2581 for a space), have no tokens: zeros and ''.  Rows that repeat count each.
+    U+2581 for a space), have no tokens: zeros, '' and no links.  Rows that repeat count each.
     """
-    spark = docs.sparkSession
-    folder = new_work_folder(spark, "token-alignment")
     side_a, side_b, *_ = _sides(tokenizer_json, piece_model)
     narrow = len(side_a.bytes) * len(side_b.bytes) < 2**31  # most pairs of vocabularies need half the memory
     kinds = {"n_a": pa.int64(), "n_b": pa.int64(), "groups": pa.string(), "links": pa.list_(pa.int32() if narrow else pa.int64())}
@@ -181,9 +178,20 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Da
             found = align_texts([t or "" for t in batch.column("text").to_pylist()], tokenizer_json, piece_model)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(found[n], t) for n, t in kinds.items())], ["doc_id", *kinds])
 
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, f"doc_id long, n_a long, n_b long, groups string, links array<{'int' if narrow else 'long'}>").write.option(
-        "compression", "zstd"
-    ).parquet(folder)
+    schema = f"doc_id long, n_a long, n_b long, groups string, links array<{'int' if narrow else 'long'}>"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, schema)
+
+
+def with_link_counts(groups: DataFrame, size: int) -> DataFrame:
+    """groups with n_groups, n_links, n_best and count_sum instead of links; other columns stay.
+
+    size is that of b's vocabulary.  The count of a link is how often the whole table links the
+    same two ids.  n_best counts the links whose count is the highest of their b id, and
+    count_sum adds up the counts.  The table is stored once: leave out what isn't needed.
+    """
+    spark = groups.sparkSession
+    folder = new_work_folder(spark, "token-alignment")
+    groups.write.option("compression", "zstd").parquet(folder)
     aligned = spark.read.parquet(folder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +203,6 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Da
         yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(total)], ["pair", "n"])
 
     pairs = aligned.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas().sort_values("pair")
-    size = len(side_b.bytes)
     pair, n = pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
     highest = np.zeros(size, np.int64)
     np.maximum.at(highest, pair % size, n)
@@ -210,15 +217,22 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Da
         return pa.StructArray.from_arrays([pa.array(np.diff(s)) for s in sums], ["n_best", "count_sum"])
 
     n_groups = F.size("links").cast("long")
-    return aligned.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), n_groups.alias("n_links"), rated("links").alias("rated"), "groups").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "rated.*", "groups"
-    )
+    kept = [c for c in groups.columns if c != "links"]
+    return aligned.select(*kept, n_groups.alias("n_groups"), n_groups.alias("n_links"), rated("links").alias("rated")).select(*kept, "n_groups", "n_links", "rated.*")
+
+
+def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
+    """(doc_id, n_a, n_b, groups, n_groups, n_links, n_best, count_sum) for every row of docs:
+    token_groups, and how well the corpus supports their links (with_link_counts)."""
+    return with_link_counts(token_groups(docs, tokenizer_json, piece_model), len(_sides(tokenizer_json, piece_model)[1].bytes))
 
 
 def document_token_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of the 50k byte-level and the 32k piece vocabulary line up in every
     document, with a digest of the groups."""
     with open(vocabulary_file("byte_bpe_50k.json", tokenizer_dir), encoding="utf-8") as a, open(vocabulary_file("piece_bpe_32k.model", tokenizer_dir), "rb") as b:
-        found = align_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), a.read(), b.read())
+        definition, model = a.read(), b.read()
+    groups = token_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), definition, model)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return found.select("*", digest.alias("groups_sha256")).drop("groups")
+    found = with_link_counts(groups.select("doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links"), len(_sides(definition, model)[1].bytes))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -57,7 +57,7 @@ def test_alignment_matches_a_plain_walk(spark):
     for i, gs in enumerate(groups):
         links = [(x[-1], y[-1]) for x, y in gs]
         shown = ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in gs)
-        want.append((i, sum(len(x) for x, _ in gs), sum(len(y) for _, y in gs), len(gs), len(gs), sum(count[p] == highest[p[1]] for p in links), sum(count[p] for p in links), shown))
+        want.append((i, sum(len(x) for x, _ in gs), sum(len(y) for _, y in gs), shown, len(gs), len(gs), sum(count[p] == highest[p[1]] for p in links), sum(count[p] for p in links)))
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, groups string").repartition(3)
     with open(path_a) as f, open(path_b, "rb") as g:
         got = align_tokens(docs, f.read(), g.read()).collect()
