@@ -29,6 +29,10 @@ def link_components(links: DataFrame) -> DataFrame:
     folder = new_work_folder(spark, "components")
     a, b = links.columns[:2]
     one_way = links.select(F.col(a).alias("node"), F.col(b).alias("nb")).dropna()
+    # Links are worked out once and stored: a second evaluation may pick others that join
+    # the same groups, and each link must be there in both directions.
+    one_way.write.parquet(f"{folder}/given")
+    one_way = spark.read.parquet(f"{folder}/given")
     one_way.unionByName(one_way.select(F.col("nb").alias("node"), F.col("node").alias("nb"))).distinct().write.parquet(
         f"{folder}/links"
     )

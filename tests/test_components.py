@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from civiclake.operators.components import connected_components, link_components
@@ -29,3 +31,29 @@ def test_long_chain(spark, order):
     df = spark.createDataFrame(chain(ids) + [(None, 3), (500, 500)], "a long, b long")
     got = {r.node: r.component for r in link_components(df).collect()}
     assert got == {**{i: 0 for i in range(300)}, 500: 500}
+
+
+def test_links_that_change_when_computed_again(spark):
+    """Links may come from a function that joins each group by other pairs every time."""
+
+    def joined_at_random(batches):
+        rng = np.random.default_rng()
+        for part in batches:
+            order = rng.permutation(part["id"].to_numpy())
+            yield pd.DataFrame({"a": order[:-1], "b": order[1:]})
+
+    links = spark.range(0, 60, 1, 1).mapInPandas(joined_at_random, "a long, b long")
+    found = {r.node: r.component for r in link_components(links).collect()}
+    assert found == dict.fromkeys(range(60), 0)
+
+
+def test_each_link_is_computed_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for part in batches:
+            calls.add(len(part))
+            yield pd.DataFrame({"a": part["id"], "b": part["id"] + 1})
+
+    link_components(spark.range(0, 5, 1, 1).mapInPandas(counted, "a long, b long")).count()
+    assert calls.value == 5
