@@ -71,7 +71,22 @@ def _optional(convert):
     return lambda v: None if v is None else convert(v)
 
 
-_text, _float, _int = _optional(str), _optional(float), _optional(int)
+def _plain(v, *kinds):
+    """v, which must be of one of the given types; true and false are no numbers."""
+    if isinstance(v, bool) or not isinstance(v, kinds):
+        raise TypeError(f"unexpected {type(v).__name__}")
+    return v
+
+
+def _whole(v):
+    if int(v) != float(v):
+        raise ValueError("expected a whole number")
+    return int(v)
+
+
+_text = _optional(lambda v: str(_plain(v, str, int, float)))
+_float = _optional(lambda v: float(_plain(v, str, int, float)))
+_int = _optional(lambda v: _whole(_plain(v, int, float)))
 _texts = _optional(lambda v: [_text(x) for x in _checked(v, list)])
 _geometry = _optional(
     lambda v: (_optional(lambda c: [_float(x) for x in _checked(c, list)])(_checked(v, dict).get("coordinates")), _text(v.get("type")))
