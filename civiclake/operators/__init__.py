@@ -3,6 +3,6 @@ broadcast joins, ordered aggregation and connected components."""
 
 from civiclake.operators.incremental import new_rows
 from civiclake.operators.joins import broadcast_if_small
-from civiclake.operators.ranking import first_per_group, top_k, top_k_per_group
+from civiclake.operators.ranking import first_per_group, first_turn_per_key, top_k, top_k_per_group
 
-__all__ = ["broadcast_if_small", "first_per_group", "new_rows", "top_k", "top_k_per_group"]
+__all__ = ["broadcast_if_small", "first_per_group", "first_turn_per_key", "new_rows", "top_k", "top_k_per_group"]
