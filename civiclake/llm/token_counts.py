@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm.postings import blocks
-from civiclake.llm.rows import with_row_key
 from civiclake.session import new_work_folder
 
 FREQUENT, FREQUENT_BYTES = 500_000, 64  # most pre-tokens that every task holds, and how long one may be: 36 MB at most
+ENCODED_AT_ONCE = 10_000  # the tokenizer keeps far more of a pre-token than its length
 
 # How byte-level BPE cuts text before merging: contractions, then words, numbers
 # and other signs with at most one space before them, then white space.
@@ -70,8 +70,18 @@ def _terms(texts: pa.Array, definition: str) -> tuple[pa.DictionaryArray, np.nda
     return pa.array(chain.from_iterable(found), pa.binary(), size=int(each.sum())).dictionary_encode(), each
 
 
-def _pieces(docs: DataFrame, definition: str) -> DataFrame:
-    """(term, n, pieces): every distinct pre-token, how often it occurs, and its number of tokens."""
+def _pieces(terms: list[bytes], definition: str) -> np.ndarray:
+    """Number of tokens of each pre-token, encoded a few at a time."""
+    found = np.empty(len(terms), np.int64)
+    for i in range(0, len(terms), ENCODED_AT_ONCE):
+        some = _tokenizer(definition).encode_batch_fast([t.decode() for t in terms[i : i + ENCODED_AT_ONCE]], add_special_tokens=False)
+        found[i : i + len(some)] = [len(e) for e in some]
+    return found
+
+
+def _common_pieces(texts: DataFrame, definition: str) -> dict[bytes, int]:
+    """Numbers of tokens of the common pre-tokens: of each, short ones that make up at least
+    one in FREQUENT of all pre-tokens, so that there can't be more of them."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for whole in batches for b in blocks(whole)):
@@ -81,50 +91,43 @@ def _pieces(docs: DataFrame, definition: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _tokenizer(definition).encode_batch([t.decode() for t in batch.column("term").to_pylist()], add_special_tokens=False)
-            yield batch.append_column("pieces", pa.array([len(e.ids) for e in found], pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("term"), pa.array(_pieces(batch.column("term").to_pylist(), definition))], ["term", "pieces"])
 
-    counted = docs.select("text").mapInArrow(occurrences, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    return counted.mapInArrow(encoded, "term binary, n long, pieces long")
+    spark, folder = texts.sparkSession, new_work_folder(texts.sparkSession, "token-counts")
+    texts.select("text").mapInArrow(occurrences, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n")).write.parquet(folder)
+    counted = spark.read.parquet(folder)
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    common = counted.where((F.octet_length("term") <= FREQUENT_BYTES) & (F.col("n") * FREQUENT >= total)).select("term")
+    found = common.mapInArrow(encoded, "term binary, pieces long").toArrow()
+    return dict(zip(found["term"].to_pylist(), found["pieces"].to_pylist()))
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 512) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit) with a row for every row of docs.
 
-    tokenizer_json is the text of a byte-level BPE definition.  Each distinct pre-token is
-    encoded once.  Every task holds the numbers of the common ones, of which each makes up
-    at least one in FREQUENT of all pre-tokens, so that they can't be more; it adds them up where it reads a text; only the others are joined to the documents that have
-    them, so no task gets all places of a common word.
+    tokenizer_json is the text of a byte-level BPE definition.  Common pre-tokens are encoded
+    once, and every task holds their numbers.  The others are encoded where a text is read,
+    once for each block of texts, so neither texts nor their words are stored or moved.
 
     Strings of added tokens count as those tokens.  A NULL or empty text has no bytes and
     no tokens; repeated rows are counted each.
     """
-    spark = docs.sparkSession
-    folder = new_work_folder(spark, "token-counts")
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    _pieces(texts, tokenizer_json).write.parquet(f"{folder}/terms")
-    terms = spark.read.parquet(f"{folder}/terms")
-    total = terms.agg(F.sum("n")).first()[0] or 0
-    common = terms.where((F.octet_length("term") <= FREQUENT_BYTES) & (F.col("n") * FREQUENT >= total)).select("term", "pieces").toArrow()
-    known = spark.sparkContext.broadcast(dict(zip(common["term"].to_pylist(), common["pieces"].to_pylist())))
+    known = docs.sparkSession.sparkContext.broadcast(_common_pieces(texts, tokenizer_json))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for whole in batches for b in blocks(whole)):
-            terms, each = _terms(batch.column("text"), tokenizer_json)
-            code, ends = terms.indices.to_numpy(), np.concatenate([[0], np.cumsum(each)])
-            pieces = np.fromiter((known.value.get(t, -1) for t in terms.dictionary.to_pylist()), np.int64, len(terms.dictionary))[code]
-            total = np.diff(np.concatenate([[0], np.cumsum(np.maximum(pieces, 0))])[ends])
-            rest = np.flatnonzero(pieces < 0)
-            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rest, ends).astype(np.int32)), terms.dictionary.take(pa.array(code[rest])))
+            found, each = _terms(batch.column("text"), tokenizer_json)
+            terms = found.dictionary.to_pylist()
+            pieces = np.fromiter((known.value.get(t, -1) for t in terms), np.int64, len(terms))
+            rare = np.flatnonzero(pieces < 0)
+            pieces[rare] = _pieces([terms[i] for i in rare], tokenizer_json)
+            sums = np.concatenate([[0], np.cumsum(pieces[found.indices.to_numpy()])])
+            n_tokens = np.diff(sums[np.concatenate([[0], np.cumsum(each)])])
             size = pc.binary_length(batch.column("text")).cast(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("row_key"), batch.column("doc_id"), size, pa.array(total), lists], ["row_key", "doc_id", "n_bytes", "n_common", "rest"])
-
-    with_row_key(texts).mapInArrow(count, "row_key long, doc_id long, n_bytes long, n_common long, rest array<binary>").write.parquet(f"{folder}/documents")
-    rows = spark.read.parquet(f"{folder}/documents")
-    others = rows.select("row_key", F.explode("rest").alias("term")).groupBy("row_key", "term").agg(F.count("*").alias("times"))
-    added = others.join(terms, "term").groupBy("row_key").agg(F.sum(F.col("times") * F.col("pieces")).alias("n_others"))
-    n_tokens = F.col("n_common") + F.coalesce("n_others", F.lit(0))
-    return rows.join(added, "row_key", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), size, pa.array(n_tokens)], ["doc_id", "n_bytes", "n_tokens"])
+
+    return texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long").withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

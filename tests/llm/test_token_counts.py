@@ -25,3 +25,9 @@ def test_counts_match_whole_text_encoding(spark, tmp_path):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert count_tokens(docs, open(vocabulary_file("byte_bpe_50k.json")).read()).count() == 0
+
+
+def test_neither_texts_nor_words_are_moved(spark):
+    docs = spark.range(20).selectExpr("id as doc_id", "concat('word', id, ' other', id * 7) as text")
+    counted = count_tokens(docs, open(vocabulary_file("byte_bpe_50k.json")).read())
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
