@@ -43,10 +43,10 @@ def compact(wh: Warehouse, table: str) -> list[str]:
 def stored_by_batch(wh: Warehouse, bronze: DataFrame) -> list[str]:
     """Fill the growing tables with one folder per raw batch, as daily loads from the first day
     on would have left them.  Returns the tables."""
-    wh.append_loads("fact_building_permits", replayed_fact(bronze).select(*FACT_COLUMNS, "first_batch_id"), "first_batch_id")
-    for table, (column, key) in silver.BRIDGES.items():
-        wh.append_loads(table, silver.bridge_by_batch(bronze, column, key), "first_batch_id")
-    return ["fact_building_permits", *silver.BRIDGES]
+    rows = {"fact_building_permits": replayed_fact(bronze).select(*FACT_COLUMNS, "first_batch_id")}
+    rows |= {table: silver.bridge_by_batch(bronze, column, key) for table, (column, key) in silver.BRIDGES.items()}
+    run_concurrently([lambda t=t: wh.append_loads(t, rows[t], "first_batch_id") for t in rows])
+    return list(rows)
 
 
 def silver_table_compaction_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,17 @@ def test_closed_months_become_one_folder(spark, tmp_path):
     assert compact(wh, TABLE) == ["202401"] and _ids(wh) == sorted([*before, "g"])
 
 
+def test_loads_of_a_history_are_listed_as_ended(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.append_loads(TABLE, _rows(spark, *"abc").selectExpr("*", "20240100000 + ascii(id) as day"), "day")
+    loads = [f"batch{20240100000 + ord(c)}" for c in "abc"]
+    assert wh.finished_loads(TABLE) == loads
+    assert not list((tmp_path / "wh" / "silver" / TABLE).glob("load=*/_SUCCESS"))
+    # A load that is being written anew has not ended.
+    (tmp_path / "wh" / "silver" / TABLE / f"load={loads[0]}" / "_temporary").mkdir()
+    assert wh.finished_loads(TABLE) == loads[1:]
+
+
 def test_a_merge_cut_short_is_not_seen(spark, tmp_path, monkeypatch):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     for load, i in (("batch20240101000", "a"), ("batch20240102000", "b"), ("batch20240201000", "c")):
