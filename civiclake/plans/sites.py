@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.functions import dimension_label, json_point
 from civiclake.operators.nearest import nearby, nearest
 from civiclake.plans.analytics import current_permits
+from civiclake.session import stored
 from civiclake.sources.tables import read_permit_records
 
 SAME_SITE_M = 50
@@ -16,14 +17,16 @@ SAME_SITE_M = 50
 def with_location(rows: DataFrame) -> DataFrame:
     """rows with lon and lat of their point, both NULL if it lies outside the globe's range."""
     p = json_point("geo_point_2d")
-    valid = p["lon"].between(-180, 180) & p["lat"].between(-90, 90)
-    return rows.withColumn("__p", F.when(valid, p)).select(*rows.columns, "__p.lon", "__p.lat")
+    point = F.struct(p["lon"].alias("__lon"), p["lat"].alias("__lat"))
+    valid = F.col("__lon").between(-180, 180) & F.col("__lat").between(-90, 90)
+    # inline reads each text once, not once for every use of its numbers.
+    return rows.select(*rows.columns, F.inline(F.array(point))).select(*rows.columns, F.when(valid, F.col("__lon")).alias("lon"), F.when(valid, F.col("__lat")).alias("lat"))
 
 
 def fill_missing_area(permits: DataFrame) -> DataFrame:
     """(permitnumber, local_area, donor_permit, distance_m) for every located permit without a
     local area: the area of the nearest permit that has one, by whole metres, ties by number."""
-    placed = permits.where("lon is not null").select("permitnumber", "lon", "lat", dimension_label("geolocalarea").alias("area"))
+    placed = stored(permits.where("lon is not null").select("permitnumber", "lon", "lat", dimension_label("geolocalarea").alias("area")), "placed")
     missing, donors = placed.where("area = 'Unknown'"), placed.where("area != 'Unknown'")
     found = nearest(missing, donors, F.struct("permitnumber", "area"))
     return missing.select("permitnumber", "lon", "lat").join(found, ["lon", "lat"], "left").select(

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from civiclake.operators.nearest import distance_m
+from civiclake.operators.nearest import candidates, distance_m
 from civiclake.plans.sites import demolition_followup, fill_missing_area, with_location
 
 PERMIT = "permitnumber string, geolocalarea string, typeofwork string, projectvalue double, issue_date date, geo_point_2d string"
@@ -70,6 +70,14 @@ def test_points_must_be_numbers_within_range(spark):
     assert [(x.lon, x.lat) for x in got] == [(None, None)] * 7 + [(1.0, 2.0), (-0.5, 90.0)]
 
 
+def test_few_points_are_compared_in_a_dense_town(spark):
+    step = 2e-5  # about two metres
+    town = spark.range(10_000).selectExpr(f"-123 + id div 100 * {step} as lon", f"49 + id % 100 * {step} as lat", "id")
+    asked = town.where("id % 1000 = 555").selectExpr("lon + 1e-6 as lon", "lat")
+    pairs = candidates(asked, town, F.col("id")).groupBy("lon", "lat").count().collect()
+    assert len(pairs) == 10 and max(p["count"] for p in pairs) < 300
+
+
 def test_distances(spark):
     away = distance_m(F.lit(0.0), F.lit(0.0), F.lit(180.0), F.lit(0.0))
     assert spark.range(1).select(away).first()[0] == round(math.pi * 6_371_000)
